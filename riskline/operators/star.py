@@ -25,14 +25,16 @@ def loan_status(is_default: Column | str) -> Column:
     return F.when(c == 1, F.lit("Default")).otherwise(F.lit("Approved"))
 
 
-def prepare(current: DataFrame, salt: str) -> DataFrame:
+def prepare(current: DataFrame, salt: str | None) -> DataFrame:
     """Current applications with ``customer_id``, an imputed whole age and employment
-    type filled in; raw personal columns are dropped here."""
+    type filled in; raw personal columns are dropped here.  Without a salt (rows that
+    are only scored, never stored) ``customer_id`` is null."""
     imputed = impute_with_median(current, "age")
+    customer = pseudonym("nik", salt) if salt else F.lit(None).cast("string")
     return imputed.select(
         "row_seq",
         "application_id",
-        pseudonym("nik", salt).alias("customer_id"),
+        customer.alias("customer_id"),
         whole_age("age").alias("age"),
         "income_annual",
         F.coalesce("employment_type", F.lit(UNKNOWN_EMPLOYMENT)).alias("employment_type"),
