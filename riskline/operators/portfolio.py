@@ -114,25 +114,30 @@ def default_mob(reports: DataFrame, current: DataFrame) -> DataFrame:
     return first.withColumn("default_mob", mob.cast("int"))
 
 
-def vintage_curve(current: DataFrame, mobs: DataFrame, max_mob: int = 4, as_of=None) -> DataFrame:
-    """Cumulative default rate per cohort for months on book 1..max_mob.
+def cohort_sizes(current: DataFrame) -> DataFrame:
+    return with_cohort(current.select("application_date")).groupBy("cohort_month").agg(
+        F.count("*").alias("cohort_size"))
 
-    ``mobs`` holds (application_id, default_mob).  Defaults are counted per
-    (cohort, default_mob) cell before the grid is built, so the window that accumulates
-    them runs over at most max_mob rows per cohort.
-    """
+
+def default_counts(current: DataFrame, mobs: DataFrame, max_mob: int = 4) -> DataFrame:
+    """(cohort_month, mob, defaults): defaulted applications per cohort and months on
+    book at default, for mob 1..max_mob."""
     apps = with_cohort(current.select("application_id", "application_date"))
-    sizes = apps.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    defaulted = (
+    return (
         apps.join(mobs.select("application_id", "default_mob"), "application_id")
         .where(F.col("default_mob") <= max_mob)
         .groupBy("cohort_month", F.col("default_mob").alias("mob"))
-        .agg(F.count("*").alias("_new"))
+        .agg(F.count("*").alias("defaults"))
     )
+
+
+def vintage_from_counts(sizes: DataFrame, counts: DataFrame, max_mob: int = 4, as_of=None) -> DataFrame:
+    """Cumulative default rates from cohort sizes and (cohort, mob, defaults) counts.
+    The accumulating window is partitioned by cohort and runs over max_mob rows each."""
     grid = sizes.withColumn("mob", F.explode(F.sequence(F.lit(1), F.lit(max_mob))))
     w = Window.partitionBy("cohort_month").orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
-    cells = grid.join(defaulted, ["cohort_month", "mob"], "left").withColumn(
-        "defaulted", F.sum(F.coalesce("_new", F.lit(0))).over(w).cast("long")
+    cells = grid.join(counts.select("cohort_month", "mob", "defaults"), ["cohort_month", "mob"], "left").withColumn(
+        "defaulted", F.sum(F.coalesce("defaults", F.lit(0))).over(w).cast("long")
     )
     out = cells.withColumn("cum_default_rate", F.col("defaulted") / F.col("cohort_size"))
     if as_of is not None:
@@ -143,3 +148,12 @@ def vintage_curve(current: DataFrame, mobs: DataFrame, max_mob: int = 4, as_of=N
             "cum_default_rate": F.when(~open_cell, F.col("cum_default_rate")),
         })
     return out.select("cohort_month", F.col("mob").cast("int"), "cohort_size", "defaulted", "cum_default_rate")
+
+
+def vintage_curve(current: DataFrame, mobs: DataFrame, max_mob: int = 4, as_of=None) -> DataFrame:
+    """Cumulative default rate per cohort for months on book 1..max_mob.
+
+    ``mobs`` holds (application_id, default_mob).  With ``as_of``, cells whose calendar
+    month (cohort month plus mob months) ends after it are null: not yet observable.
+    """
+    return vintage_from_counts(cohort_sizes(current), default_counts(current, mobs, max_mob), max_mob, as_of)
