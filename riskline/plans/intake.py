@@ -35,7 +35,9 @@ FROM cur c JOIN (SELECT application_id, count(DISTINCT row_seq) AS versions
 
 def validate_raw_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct received row, valid or quarantined, with all reasons that apply."""
-    rows = validate_rows(feeds.distinct_rows(spark, tables_dir))
+    rows = validate_rows(feeds.distinct_rows(
+        spark, tables_dir, "application_id", "nik", "age", "income_annual", "bureau_score",
+        "number_of_existing_loans", "past_due_days_max", "loan_amount", "interest_rate", "loan_term_months"))
     return rows.select("row_seq", "application_id", "valid", "reasons")
 
 
@@ -105,7 +107,7 @@ FROM cur"""
 def pseudonymize_ids(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Salted SHA-256 customer key for every distinct received row."""
     salt = resolve_salt(salt)
-    rows = feeds.distinct_rows(spark, tables_dir)
+    rows = feeds.distinct_rows(spark, tables_dir, "nik")
     return rows.select("row_seq", pseudonym("nik", salt).alias("customer_id"))
 
 
@@ -116,7 +118,7 @@ FROM loan_applications"""
 
 def mask_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked applicant name for every distinct received row."""
-    rows = feeds.distinct_rows(spark, tables_dir)
+    rows = feeds.distinct_rows(spark, tables_dir, "name")
     return rows.select("row_seq", mask_name("name").alias("name_masked"))
 
 
@@ -127,7 +129,7 @@ SELECT DISTINCT row_seq, """ + sql_mask_name("name") + """ AS name_masked FROM l
 def mask_emails(spark: SparkSession, tables_dir: str,
                 placeholder: str = DEFAULT_EMAIL_PLACEHOLDER) -> DataFrame:
     """Masked e-mail address for every distinct received row."""
-    rows = feeds.distinct_rows(spark, tables_dir)
+    rows = feeds.distinct_rows(spark, tables_dir, "email")
     return rows.select("row_seq", mask_email("email", placeholder).alias("email_masked"))
 
 
@@ -139,7 +141,7 @@ def anonymize_table(spark: SparkSession, tables_dir: str, salt: str | None = Non
                     email_placeholder: str = DEFAULT_EMAIL_PLACEHOLDER) -> DataFrame:
     """The raw feed with nik hashed into customer_id and name and e-mail masked."""
     salt = resolve_salt(salt)
-    rows = anonymize(feeds.distinct_rows(spark, tables_dir), salt, email_placeholder)
+    rows = anonymize(feeds.distinct_rows(spark, tables_dir, "nik", "name", "email"), salt, email_placeholder)
     return rows.select("row_seq", "customer_id", "name", "email")
 
 

@@ -24,7 +24,6 @@ from riskline.session import job_dir
 from riskline.sources import feeds
 from riskline.sources.warehouse import TableStore
 
-SETTINGS = fr.ForestSettings()
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,49 +69,57 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.class_weights(train, "label")
 
 
-def _model_dir(spark: SparkSession, tables_dir: str, seed: int) -> str:
-    return job_dir(spark, "models", tables_dir, str(seed), repr(SETTINGS))
+def _model_dir(spark: SparkSession, tables_dir: str, settings: fr.ForestSettings) -> str:
+    return job_dir(spark, "models", tables_dir, repr(settings))
 
 
-def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42) -> fr.FittedForest:
-    """Fit the weighted forest on the training split and save it."""
+def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
+                 settings: fr.ForestSettings | None = None) -> fr.FittedForest:
+    """Fit the weighted forest on the training split (split and forest use ``seed``)
+    and save it with its category vocabulary."""
+    settings = settings or fr.ForestSettings(seed=seed)
     rows = split_rows(spark, tables_dir, seed)
     enc = encoding_for(rows)
     train = rows.where(F.col("split") == "train")
     weights = fx.class_weights(train, "label").select("label", "weight")
     train = train.join(F.broadcast(weights), "label").withColumn("label", F.col("label").cast("double"))
-    fitted = fr.fit(train.persist(), enc, fr.ForestSettings(seed=seed))
-    fitted.save(_model_dir(spark, tables_dir, seed))
+    fitted = fr.fit(train.persist(), enc, settings)
+    fitted.save(_model_dir(spark, tables_dir, settings))
     train.unpersist()
     return fitted
 
 
-def fitted_forest(spark: SparkSession, tables_dir: str, seed: int = 42) -> fr.FittedForest:
-    """The saved forest for this input folder and seed, trained first when absent."""
-    path = _model_dir(spark, tables_dir, seed)
+def fitted_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
+                  settings: fr.ForestSettings | None = None) -> fr.FittedForest:
+    """The saved forest for this input folder and settings, trained first when absent."""
+    settings = settings or fr.ForestSettings(seed=seed)
+    path = _model_dir(spark, tables_dir, settings)
     try:
         return fr.FittedForest.load(spark, path)
     except (AnalysisException, Exception) as err:  # no saved model yet
         if "Path does not exist" not in str(err) and "does not exist" not in str(err):
             raise
-    return train_forest(spark, tables_dir, seed)
+    return train_forest(spark, tables_dir, seed, settings)
 
 
-def forest_train(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def forest_train(spark: SparkSession, tables_dir: str, seed: int = 42,
+                 settings: fr.ForestSettings | None = None) -> DataFrame:
     """Fit and save the forest; one row per tree with its depth and node count."""
-    fitted = train_forest(spark, tables_dir, seed)
+    fitted = train_forest(spark, tables_dir, seed, settings)
     return spark.createDataFrame(fitted.trees(), "tree_index int, depth int, num_nodes int")
 
 
-def test_predictions(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    fitted = fitted_forest(spark, tables_dir, seed)
+def test_predictions(spark: SparkSession, tables_dir: str, seed: int = 42,
+                     settings: fr.ForestSettings | None = None) -> DataFrame:
+    fitted = fitted_forest(spark, tables_dir, seed, settings)
     test = split_rows(spark, tables_dir, seed).where(F.col("split") == "test")
     return fitted.predict(test)
 
 
-def forest_predict(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def forest_predict(spark: SparkSession, tables_dir: str, seed: int = 42,
+                   settings: fr.ForestSettings | None = None) -> DataFrame:
     """Default probability and predicted class of every test row."""
-    return test_predictions(spark, tables_dir, seed).select("application_id", "label", "probability", "prediction")
+    return test_predictions(spark, tables_dir, seed, settings).select("application_id", "label", "probability", "prediction")
 
 
 def scorecard_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,11 +168,12 @@ def _quality_of(scored: DataFrame, score: str, prediction: str) -> DataFrame:
     )
 
 
-def model_vs_scorecard(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def model_vs_scorecard(spark: SparkSession, tables_dir: str, seed: int = 42,
+                       settings: fr.ForestSettings | None = None) -> DataFrame:
     """The forest and the scorecard on the same test rows: AUC, recall and precision."""
     pd = scoring.probability_of_default(
         scoring.risk_score("past_due_days_max", "bureau_score", "number_of_existing_loans"))
-    preds = test_predictions(spark, tables_dir, seed).withColumn("pd", pd).where(F.col("pd").isNotNull())
+    preds = test_predictions(spark, tables_dir, seed, settings).withColumn("pd", pd).where(F.col("pd").isNotNull())
     preds = preds.withColumn("card_prediction", (F.col("pd") > 0.45).cast("int")).persist()
     forest = _quality_of(preds, "probability", "prediction").select(F.lit("forest").alias("model"), "*")
     card = _quality_of(preds, "pd", "card_prediction").select(F.lit("scorecard").alias("model"), "*")
@@ -173,12 +181,12 @@ def model_vs_scorecard(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = 42,
-                       target_dir: str | None = None) -> DataFrame:
+                       target_dir: str | None = None, settings: fr.ForestSettings | None = None) -> DataFrame:
     """Train, save, predict the test split and publish its quality metrics.
 
     Errors propagate: a failed step fails the job instead of being logged and ignored.
     """
-    fitted = train_forest(spark, tables_dir, seed)
+    fitted = train_forest(spark, tables_dir, seed, settings)
     test = split_rows(spark, tables_dir, seed).where(F.col("split") == "test")
     preds = fitted.predict(test).select("label", "probability", "prediction").persist()
     auc = metrics.roc_auc(preds, "probability").select("auc", "positives", "negatives")
@@ -198,11 +206,12 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = 42,
     return store.read("model_metrics")
 
 
-def forest_score_portfolio(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def forest_score_portfolio(spark: SparkSession, tables_dir: str, seed: int = 42,
+                           settings: fr.ForestSettings | None = None) -> DataFrame:
     """Score every current application with the forest, then decide and price with the
     forest's probability.  Feed rows are conformed as the warehouse load conforms them
     (money in cents, whole imputed ages, 'Unknown' employment) before encoding."""
-    fitted = fitted_forest(spark, tables_dir, seed)
+    fitted = fitted_forest(spark, tables_dir, seed, settings)
     cur = current_versions(feeds.applications(spark, tables_dir))
     income = cur.select("application_id", F.col("income_annual").alias("_income"))
     rows = typed(star.prepare(cur, None)).join(income, "application_id")

@@ -18,7 +18,7 @@ _REQ_SCORE = q.score("past_due_days", "bureau_score", "existing_loans")
 
 def risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unclamped scorecard value of every distinct request."""
-    req = feeds.distinct_requests(spark, tables_dir)
+    req = feeds.distinct_requests(spark, tables_dir, "past_due_days", "bureau_score", "existing_loans")
     return req.select("request_id", scoring.risk_score("past_due_days", "bureau_score", "existing_loans").alias("score"))
 
 
@@ -34,7 +34,8 @@ PROBABILITY_OF_DEFAULT_SQL = _REQ + f"\nSELECT request_id, {q.pd(_REQ_SCORE)} AS
 
 
 def _assessed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    req = feeds.distinct_requests(spark, tables_dir)
+    req = feeds.distinct_requests(spark, tables_dir, "past_due_days", "bureau_score", "existing_loans",
+                                  "income_annual")
     return uw.assess(req, "past_due_days", "bureau_score", "existing_loans", "income_annual")
 
 
@@ -60,7 +61,7 @@ FROM req"""
 
 def risk_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three additive scorecard terms per distinct request, one row each."""
-    req = feeds.distinct_requests(spark, tables_dir)
+    req = feeds.distinct_requests(spark, tables_dir, "past_due_days", "bureau_score", "existing_loans")
     wide = req.select("request_id", *[c.alias(n) for n, c in
                                       uw.contributions("past_due_days", "bureau_score", "existing_loans").items()])
     return uw.to_factor_rows(wide, ["request_id"])
@@ -79,7 +80,7 @@ RISK_CONTRIBUTIONS_SQL = _REQ + "\n" + "\nUNION ALL\n".join(
 def baseline_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's terms and their deviation from the term at the population mean
     profile of the credit-history dimension."""
-    req = feeds.distinct_requests(spark, tables_dir)
+    req = feeds.distinct_requests(spark, tables_dir, "past_due_days", "bureau_score", "existing_loans")
     credit = feeds.read_table(spark, tables_dir, "dim_credit_history")
     means = credit.agg(
         F.avg("past_due_days_max").alias("mean_days"),
@@ -124,7 +125,7 @@ m AS (SELECT avg(past_due_days_max) AS d, avg(bureau_score) AS b, avg(number_of_
 
 def validate_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing or out-of-range form inputs of every distinct request."""
-    req = feeds.distinct_requests(spark, tables_dir)
+    req = feeds.distinct_requests(spark, tables_dir, *[f for f, _, _ in uw.REQUEST_RANGES])
     return uw.validate_requests(req).select("request_id", "valid", "reasons")
 
 
@@ -145,7 +146,8 @@ SELECT request_id, len({_REQ_REASONS}) = 0 AS valid, {_REQ_REASONS} AS reasons F
 
 def underwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full assessment of every distinct request in one row."""
-    return uw.underwrite_requests(feeds.distinct_requests(spark, tables_dir))
+    fields = [f for f, _, _ in uw.REQUEST_RANGES]
+    return uw.underwrite_requests(feeds.distinct_requests(spark, tables_dir, *fields))
 
 
 def _gate(expr: str) -> str:
@@ -222,7 +224,7 @@ FROM a GROUP BY risk_tier"""
 
 def application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable application id 'APP-<yyyyMM of submission>-<request_id, 4+ digits>'."""
-    req = feeds.distinct_requests(spark, tables_dir)
+    req = feeds.distinct_requests(spark, tables_dir, "submitted_at")
     app_id = F.format_string("APP-%s-%04d", F.date_format("submitted_at", "yyyyMM"), F.col("request_id"))
     return req.select("request_id", app_id.alias("application_id"))
 

@@ -52,16 +52,20 @@ def star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, Da
     return tuple(read_table(spark, tables_dir, t) for t in schemas.STAR_TABLES)
 
 
-def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assessment requests with exact double submissions removed.  Rows sharing a
-    request_id are identical copies, so a hash aggregate on all columns drops them with
-    map-side combining."""
-    return requests(spark, tables_dir).distinct()
-
-
-def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Received application rows with exact re-sends (same row_seq) removed."""
-    return applications(spark, tables_dir).distinct()
+def distinct_requests(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Assessment requests with exact double submissions removed, keeping ``columns``
+    (default: all).  Rows sharing a request_id are identical copies, so projecting
+    first and then a hash aggregate on the kept columns (with map-side combining)
+    leaves one row per request while shuffling only what the job reads."""
+    df = requests(spark, tables_dir)
+    return (df.select("request_id", *[c for c in columns if c != "request_id"]) if columns else df).distinct()
+
+
+def distinct_rows(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Received application rows with exact re-sends (same row_seq) removed, keeping
+    ``columns`` (default: all)."""
+    df = applications(spark, tables_dir)
+    return (df.select("row_seq", *[c for c in columns if c != "row_seq"]) if columns else df).distinct()
 
 
 __all__ = ["table_path", "read_table", "applications", "defaults", "requests", "star",
