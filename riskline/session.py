@@ -16,29 +16,39 @@ from pyspark.sql import SparkSession
 from riskline.settings import SALT_ENV_VAR
 
 
+LOCAL_ROOT_KEY = "spark.riskline.localWorkRoot"
+
+
 def work_root(spark: SparkSession) -> str:
-    """Root folder for written tables, models, stream checkpoints and RDD checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Root folder for written tables, models, stream checkpoints and RDD checkpoints:
+    the session's ``spark.checkpoint.dir``.  Only when that is unset and the master is
+    local does the job create a folder of its own (and remember it in the session)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_KEY, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage reachable "
                 "from every executor"
             )
         root = tempfile.mkdtemp(prefix="riskline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(LOCAL_ROOT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+NAMESPACE_KEY = "spark.riskline.namespace"
+
+
 def job_dir(spark: SparkSession, job: str, *scope: str) -> str:
-    """A stable folder for one job and input, e.g. the warehouse built from a folder."""
+    """A stable folder for one job and input, e.g. the warehouse built from a folder.
+
+    ``spark.riskline.namespace`` (optional) separates environments or runs that share
+    one checkpoint root, so that, say, a staging run never resumes a production stream.
+    """
     digest = hashlib.sha256("\x1f".join(scope).encode("utf-8")).hexdigest()[:16] if scope else "default"
-    return f"{work_root(spark)}/riskline/{job}/{digest}"
+    namespace = spark.conf.get(NAMESPACE_KEY, None) or "default"
+    return f"{work_root(spark)}/riskline/{namespace}/{job}/{digest}"
 
 
 def resolve_salt(salt: str | None) -> str:

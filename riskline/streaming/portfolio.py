@@ -2,23 +2,22 @@
 a feed with late and corrected versions, and vintage curves over default reports.
 
 Corrections and earlier default dates change rows already counted, which a plain
-streaming aggregate cannot retract.  The streams therefore keep, per key, the version
-currently counted (``applyInPandasWithState``, one small state row per application)
-and emit signed deltas: -1 for the version that stops counting, +1 for the one that
-starts.  A streaming aggregate sums the deltas per report cell, and each micro-batch
-publishes the complete, current report.  Money deltas are summed as decimals so a
-retraction cancels exactly.
+streaming aggregate cannot retract.  The streams therefore keep, per application, the
+short list of its versions in the state store (a native update-mode aggregate; rows
+are tagged with their micro-batch timestamp).  For every application touched by a
+micro-batch, the version counted now and the one counted before that batch give exact
+signed deltas (-1 / +1), which are folded into a small totals table per report cell.
+Everything stays in native Spark expressions, the work per batch grows with the batch
+and not with the history, and money deltas are summed as decimals so that a retraction
+cancels exactly.  Totals record the last batch they include, so a replayed batch is
+not applied twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskline.operators import portfolio as pf
 from riskline.operators import views
@@ -71,62 +70,89 @@ def stream_portfolio_kpis(spark: SparkSession, tables_dir: str, work_dir: str |
     return result
 
 
-# ---------------------------------------------------------------- cohort originations
-_VERSION_STATE = "ing long, seq long, cohort string, amount double, dflt int"
-_VERSION_DELTA = "cohort string, sign int, amount double, dflt int"
-
-
-def _track_current_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest (ingested_at, row_seq) version of one application; emit -1/+1
-    deltas when a newer version replaces the one counted."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["ing", "seq"]).iloc[-1]
-    new = (int(best["ing"]), int(best["seq"]), str(best["cohort"]),
-           None if pd.isna(best["amount"]) else float(best["amount"]), int(best["dflt"]))
-    deltas = []
-    if state.exists:
-        old = state.get
-        if (new[0], new[1]) <= (old[0], old[1]):
-            return
-        deltas.append((old[2], -1, old[3], old[4]))
-    deltas.append((new[2], 1, new[3], new[4]))
-    state.update(new)
-    yield pd.DataFrame(deltas, columns=["cohort", "sign", "amount", "dflt"])
-
-
-def cohort_deltas(feed: DataFrame) -> DataFrame:
-    versions = feed.select(
-        "application_id",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         F.col("ingested_at")).alias("ing"),
-        F.col("row_seq").alias("seq"),
-        F.date_format(F.trunc("application_date", "month"), "yyyy-MM-dd").alias("cohort"),
-        F.col("loan_amount").alias("amount"),
-        F.when(F.col("is_default") == 1, 1).otherwise(0).alias("dflt"),
-    )
-    return versions.groupBy("application_id").applyInPandasWithState(
-        _track_current_version, _VERSION_DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+# ---------------------------------------------------------------- shared delta logic
+def _versions_by(df: DataFrame, key: str, fields: dict) -> DataFrame:
+    """Per key, the list of its version records, each tagged with the timestamp of the
+    micro-batch it arrived in (``current_timestamp`` is constant within a batch and
+    recorded in the offset log, so a replayed batch gets the same tag)."""
+    tagged = df.select(key, F.struct(F.current_timestamp().alias("t"),
+                                     *[c.alias(n) for n, c in fields.items()]).alias("_version"))
+    return tagged.groupBy(key).agg(F.collect_list("_version").alias("versions"))
 
 
-def start_cohort_originations(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                              refresh: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    deltas = cohort_deltas(feed_stream(spark, source, "loan_applications", max_files_per_trigger))
-    sums = deltas.groupBy("cohort").agg(
-        F.sum("sign").alias("loans"),
-        F.sum(F.col("sign") * F.col("amount").cast(EXACT)).alias("_exposure"),
-        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("_amounts"),
-        F.sum(F.col("sign") * F.col("dflt")).alias("defaults"),
+def _changes(updated: DataFrame, order: list[str], payload: list[str], pick) -> DataFrame:
+    """(sign, version fields) rows: +1 for the version counted after this batch and -1
+    for the one counted before it, for every key in ``updated`` whose counted version
+    changed.  ``pick`` is ``F.array_max`` (latest wins) or ``F.array_min`` (earliest)."""
+    now = F.array_max(F.transform("versions", lambda v: v["t"]))
+
+    def ranked(v):
+        return F.struct(*[v[c].alias(c) for c in order + payload])
+
+    new = pick(F.transform("versions", ranked))
+    old = pick(F.transform(F.filter("versions", lambda v: v["t"] < now), ranked))
+    same = F.struct(*[old[c] for c in order]) == F.struct(*[new[c] for c in order])
+    moves = F.array(
+        F.struct(F.lit(1).alias("sign"), new.alias("v")),
+        F.struct(F.lit(-1).alias("sign"), old.alias("v")),
     )
-    report = sums.where(F.col("loans") > 0).select(
-        F.col("cohort").cast("date").alias("cohort_month"),
+    changed = updated.select(F.when(old.isNull() | ~same, moves).alias("moves"))
+    return changed.select(F.explode("moves").alias("m")).where(F.col("m.v").isNotNull()).select(
+        "m.sign", *[F.col(f"m.v.{c}").alias(c) for c in payload])
+
+
+def _fold(store: TableStore, batch_id: int, deltas: DataFrame, keys: list[str], sums: dict,
+          report) -> None:
+    """Add this batch's deltas to the stored totals and publish totals, progress and
+    the report together.  A batch at or below the recorded progress is skipped."""
+    spark = deltas.sparkSession
+    progress = store.read("progress")
+    if progress is not None and progress.first()["batch_id"] >= batch_id:
+        return
+    batch_sums = deltas.groupBy(*keys).agg(*[expr.alias(n) for n, expr in sums.items()])
+    previous = store.read("totals")
+    merged = batch_sums if previous is None else previous.unionByName(batch_sums)
+    totals = merged.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in sums])
+    done = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+    store.publish([("totals", totals), ("progress", done), ("report", report(store, totals))])
+
+
+# ---------------------------------------------------------------- cohort originations
+def _cohort_sums() -> dict:
+    return {
+        "loans": F.sum("sign"),
+        "exposure": F.sum(F.col("sign") * F.col("amount").cast(EXACT)),
+        "amounts": F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)),
+        "defaults": F.sum(F.col("sign") * F.col("dflt")),
+    }
+
+
+def _cohort_report(store: TableStore, totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("loans") > 0).select(
+        "cohort_month",
         F.col("loans").cast("long").alias("loans"),
-        F.when(F.col("_amounts") > 0, F.col("_exposure").cast("double")).alias("exposure"),
+        F.when(F.col("amounts") > 0, F.col("exposure").cast("double")).alias("exposure"),
         F.col("defaults").cast("long").alias("defaults"),
         (F.col("defaults") / F.col("loans")).alias("default_rate"),
     )
-    writer = (report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish_batch(store, "cohort_originations")))
+
+
+def start_cohort_originations(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
+                              refresh: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    use_rocksdb_state(spark)
+    feed = feed_stream(spark, source, "loan_applications", max_files_per_trigger)
+    versions = _versions_by(feed, "application_id", {
+        "ing": F.col("ingested_at"), "seq": F.col("row_seq"),
+        "cohort_month": F.trunc("application_date", "month"), "amount": F.col("loan_amount"),
+        "dflt": F.when(F.col("is_default") == 1, 1).otherwise(0),
+    })
+
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        deltas = _changes(updated, ["ing", "seq"], ["cohort_month", "amount", "dflt"], F.array_max)
+        _fold(store, batch_id, deltas, ["cohort_month"], _cohort_sums(), _cohort_report)
+
+    writer = (versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(sink))
     return finish(with_trigger(writer, refresh).start(), refresh)
 
 
@@ -136,57 +162,38 @@ def stream_cohort_originations(spark: SparkSession, tables_dir: str, work_dir: s
     base = work_dir or job_dir(spark, "stream_cohort_originations", tables_dir)
     store = TableStore(spark, f"{base}/result")
     start_cohort_originations(spark, tables_dir, store, f"{base}/checkpoint", None, max_files_per_trigger)
-    return store.read("cohort_originations")
+    report = store.read("report")
+    if report is None:
+        return pf.cohort_originations(feeds.applications(spark, tables_dir).limit(0))
+    return report
 
 
 # ---------------------------------------------------------------- vintage curve
-_MOB_STATE = "dd int, cohort string, mob int"
-_MOB_DELTA = "cohort string, mob int, sign int"
-
-
-def _track_first_default(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest counting default date of one application; emit -1/+1 deltas
-    when an earlier report moves its months on book."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values("dd").iloc[0]
-    new = (int(best["dd"]), str(best["cohort"]), int(best["mob"]))
-    deltas = []
-    if state.exists:
-        old = state.get
-        if new[0] >= old[0]:
-            return
-        deltas.append((old[1], old[2], -1))
-    deltas.append((new[1], new[2], 1))
-    state.update(new)
-    yield pd.DataFrame(deltas, columns=["cohort", "mob", "sign"])
-
-
 def start_vintage_curve(spark: SparkSession, current: DataFrame, source: str, store: TableStore,
                         checkpoint: str, max_mob: int = 4, refresh: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Default reports stream in and are matched to the (static, checkpointed) current
-    applications; repeated, late and superseded reports are absorbed by the state."""
+    applications; repeated, late and superseded reports are absorbed by the state: the
+    earliest counting default date of each application decides its months on book."""
     use_rocksdb_state(spark)
     apps = current.select("application_id", "application_date")
     reports = feed_stream(spark, source, "loan_defaults", max_files_per_trigger)
     counting = reports.join(apps, "application_id").where(F.col("default_date") >= F.col("application_date"))
     mob = F.greatest(pf.months_between_calendar("default_date", "application_date"), F.lit(1))
-    keyed = counting.select(
-        "application_id",
-        F.datediff("default_date", F.lit("1970-01-01").cast("date")).alias("dd"),
-        F.date_format(F.trunc("application_date", "month"), "yyyy-MM-dd").alias("cohort"),
-        mob.cast("int").alias("mob"),
-    )
-    deltas = keyed.groupBy("application_id").applyInPandasWithState(
-        _track_first_default, _MOB_DELTA, _MOB_STATE, "append", GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("cohort", "mob").agg(F.sum("sign").alias("defaults"))
+    versions = _versions_by(counting, "application_id", {
+        "dd": F.col("default_date"), "cohort_month": F.trunc("application_date", "month"),
+        "mob": mob.cast("int"),
+    })
     sizes = pf.cohort_sizes(current)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        cells = batch.select(F.col("cohort").cast("date").alias("cohort_month"), "mob", "defaults")
-        store.publish([("vintage_curve", pf.vintage_from_counts(sizes, cells, max_mob))])
+    def report(store: TableStore, totals: DataFrame) -> DataFrame:
+        return pf.vintage_from_counts(sizes, totals, max_mob)
+
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        deltas = _changes(updated, ["dd"], ["cohort_month", "mob"], F.array_min)
+        _fold(store, batch_id, deltas, ["cohort_month", "mob"], {"defaults": F.sum("sign")}, report)
 
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = (versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
     return finish(with_trigger(writer, refresh).start(), refresh)
 
@@ -196,11 +203,12 @@ def stream_vintage_curve(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Process the default reports available now; return the vintage curves."""
     base = work_dir or job_dir(spark, "stream_vintage_curve", tables_dir)
     work_root(spark)
-    current = current_versions(feeds.applications(spark, tables_dir)).checkpoint(eager=True)
+    current = current_versions(feeds.applications(spark, tables_dir)).select(
+        "application_id", "application_date").checkpoint(eager=True)
     store = TableStore(spark, f"{base}/result")
     start_vintage_curve(spark, current, tables_dir, store, f"{base}/checkpoint", max_mob, None,
                         max_files_per_trigger)
-    result = store.read("vintage_curve")
+    result = store.read("report")
     if result is None:  # no report ever arrived: every cohort at zero
         empty = spark.createDataFrame([], "cohort_month date, mob int, defaults long")
         return pf.vintage_from_counts(pf.cohort_sizes(current), empty, max_mob)

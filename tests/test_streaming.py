@@ -62,7 +62,7 @@ def test_stream_cohort_originations_with_corrections(spark, tables, scratch):
     for i, c in enumerate(chunks):
         arrive(c, inbox, "loan_applications", i)
         sp.start_cohort_originations(spark, inbox, store, ck, max_files_per_trigger=1)
-    got = store.read("cohort_originations").collect()
+    got = store.read("report").collect()
     want = portfolio.cohort_originations(spark, tables).collect()
     assert diff(got, want) is None
 
@@ -77,7 +77,7 @@ def test_stream_vintage_with_late_and_repeated_reports(spark, tables, scratch):
     for i, c in enumerate(chunks):
         arrive(c, inbox, "loan_defaults", i)
         sp.start_vintage_curve(spark, current, inbox, store, ck, max_files_per_trigger=1)
-    got = store.read("vintage_curve").collect()
+    got = store.read("report").collect()
     want = portfolio.vintage_curve(spark, tables).collect()
     assert diff(got, want) is None
 
