@@ -26,6 +26,10 @@ class ForestSettings:
     max_depth: int = 8
     seed: int = 42
     feature_subset: str = "sqrt"
+    # Memory for split statistics per pass: more nodes per pass means fewer passes over
+    # the data for deep trees.  Node-id caching avoids re-walking trees every pass.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 def build_pipeline(encoding: Encoding, settings: ForestSettings) -> Pipeline:
@@ -37,7 +41,8 @@ def build_pipeline(encoding: Encoding, settings: ForestSettings) -> Pipeline:
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", weightCol="weight",
         numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed,
-        featureSubsetStrategy=settings.feature_subset, probabilityCol="probability_vector",
+        featureSubsetStrategy=settings.feature_subset, maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=settings.cache_node_ids, probabilityCol="probability_vector",
         rawPredictionCol="raw_prediction", predictionCol="forest_prediction",
     )
     return Pipeline(stages=[imputer, assembler, forest])

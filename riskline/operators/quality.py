@@ -142,3 +142,17 @@ def pii_leaks(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         out = grid.withColumn("leaked_values", F.lit(0))
     return out.select("pii_kind", "table_name",
                       F.coalesce(F.col("leaked_values"), F.lit(0)).cast("long").alias("leaked_values"))
+
+
+def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every declared rule and every foreign key of the star as one result, so a
+    validation gate runs one job: (table_name, rule, column_name, violations) with
+    'foreign_key' rows counting child rows whose non-null key has no parent."""
+    fk = foreign_key_orphans(tables).groupBy("relation").agg(F.sum("child_rows").alias("violations"))
+    fk_rows = fk.select(
+        F.split("relation", r"\.").getItem(0).alias("table_name"),
+        F.lit("foreign_key").alias("rule"),
+        F.split("relation", r"\.").getItem(1).alias("column_name"),
+        F.col("violations").cast("long"),
+    )
+    return constraint_violations(tables).unionByName(fk_rows)

@@ -42,13 +42,23 @@ def build_star_load(spark: SparkSession, tables_dir: str, salt: str | None = Non
     return loading.split_star(prepared, _load_time(feed, load_time))
 
 
-def validate_star(load: loading.StarLoad) -> None:
-    """Raise before anything is written when the built tables break a declared rule."""
-    problems = quality.constraint_violations(load.star()).where(F.col("violations") > 0).collect()
-    problems += loading.load_violations(load.star()).where(F.col("violations") > 0).collect()
+def validate_star(tables: dict[str, DataFrame]) -> None:
+    """Raise when star tables break a declared rule (keys, required values, widths,
+    foreign keys)."""
+    problems = quality.star_violations(tables).where(F.col("violations") > 0).collect()
     if problems:
         detail = "; ".join(", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in problems)
-        raise ValueError(f"star load rejected, nothing written: {detail}")
+        raise ValueError(f"star load rejected, previous load kept: {detail}")
+
+
+def publish_validated(store: TableStore, load: loading.StarLoad) -> str:
+    """Stage the load, validate what was written (cheap columnar reads instead of
+    recomputing the build), and commit only when it passes.  Until the commit,
+    readers keep seeing the previous load."""
+    load_id = store.stage(load.tables())
+    validate_star({name: store.read_staged(name, load_id) for name, _ in load.tables() if name != "quarantine"})
+    store.commit(load_id, [name for name, _ in load.tables()])
+    return load_id
 
 
 def etl_load_star(spark: SparkSession, tables_dir: str, salt: str | None = None,
@@ -60,9 +70,8 @@ def etl_load_star(spark: SparkSession, tables_dir: str, salt: str | None = None,
     load or the new one.  Returns (table_name, row_count) of the written tables.
     """
     load = build_star_load(spark, tables_dir, salt, load_time)
-    validate_star(load)
     store = TableStore(spark, target_dir or job_dir(spark, "warehouse", tables_dir))
-    store.publish(load.tables())
+    publish_validated(store, load)
     return store.row_counts(LOAD_TABLES)
 
 

@@ -55,17 +55,30 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table, load))
 
-    def publish(self, tables: list[tuple[str, DataFrame]]) -> str:
-        """Write ``tables`` in the given order, then commit them together."""
+    def stage(self, tables: list[tuple[str, DataFrame]]) -> str:
+        """Write ``tables`` in the given order into a new load that readers do not see
+        until it is committed."""
         load_id = new_load_id()
         for name, df in tables:
             df.write.mode("errorifexists").parquet(self.path(name, load_id))
+        return load_id
+
+    def read_staged(self, table: str, load_id: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table, load_id))
+
+    def commit(self, load_id: str, names: list[str]) -> None:
+        """Make a staged load the current one (one small record, written last)."""
         record = self.spark.range(1).select(
             F.lit(load_id).alias("load_id"),
-            F.lit(",".join(name for name, _ in tables)).alias("tables"),
+            F.lit(",".join(names)).alias("tables"),
             F.localtimestamp().alias("committed_at"),
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/{load_id}")
+
+    def publish(self, tables: list[tuple[str, DataFrame]]) -> str:
+        """Write ``tables`` in the given order, then commit them together."""
+        load_id = self.stage(tables)
+        self.commit(load_id, [name for name, _ in tables])
         return load_id
 
     def row_counts(self, names: list[str]) -> DataFrame:

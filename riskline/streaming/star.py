@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline import schemas
 from riskline.operators import loading, star
 from riskline.operators.intake import current_versions
-from riskline.plans.warehouse import LOAD_TABLES, validate_star
+from riskline.plans.warehouse import LOAD_TABLES, publish_validated
 from riskline.session import job_dir, resolve_salt
 from riskline.sources.warehouse import TableStore
 from riskline.streaming.common import feed_stream, finish, with_trigger
@@ -37,9 +37,7 @@ def start_load_star(spark: SparkSession, source: str, store: TableStore, log_dir
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir}/{batch_id:012d}")
-        load = rebuild_star(spark, log_dir, salt)
-        validate_star(load)
-        store.publish(load.tables())
+        publish_validated(store, rebuild_star(spark, log_dir, salt))
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return finish(with_trigger(writer, refresh).start(), refresh)
