@@ -112,9 +112,12 @@ def stratified_split(rows: DataFrame, label: str = "label", seed: int = 42,
     The hash covers every column, so the split does not depend on partitioning or row
     order; ranks come from the bucketed ordinal, not a window over one class.
     """
+    from riskline.session import work_root
+    work_root(rows.sparkSession)
     hashed = rows.withColumn("_split_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
-    ranked = ordinal(hashed, ["_split_key"], name="_split_rank", groups=[label])
-    sizes = rows.groupBy(label).agg(F.count("*").alias("_n"))
+    hashed = hashed.checkpoint(eager=True)
+    ranked = ordinal(hashed, ["_split_key"], name="_split_rank", groups=[label], materialize=False)
+    sizes = hashed.groupBy(label).agg(F.count("*").alias("_n"))
     test_rows = F.round(F.lit(test_share) * F.col("_n"))
     return (
         ranked.join(F.broadcast(sizes), label)

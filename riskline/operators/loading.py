@@ -61,13 +61,14 @@ def split_star(prepared_typed: DataFrame, load_time: Column) -> StarLoad:
     """Split typed, prepared applications into the star and a quarantine.
 
     Credit keys are numbered 1..n over the loadable rows in row_seq order; facts take
-    the key of the credit row built from the same application.
+    the key of the credit row built from the same application.  ``prepared_typed``
+    should be materialized (the load checkpoints it), as it is read several times.
     """
     marked = prepared_typed.withColumn("_reasons", quarantine_reasons())
     loadable = marked.where(F.size("_reasons") == 0).drop("_reasons")
     quarantine = marked.where(F.size("_reasons") > 0).select(
         "row_seq", "application_id", F.col("_reasons").alias("reasons"))
-    keyed = ordinal(loadable, ["row_seq"], name="credit_history_id")
+    keyed = ordinal(loadable, ["row_seq"], name="credit_history_id", materialize=False)
     customers = star.customers(loadable).withColumn("created_at", load_time)
     credit = keyed.select(
         "credit_history_id", "customer_id", "bureau_score", "number_of_existing_loans",

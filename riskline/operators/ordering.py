@@ -44,6 +44,7 @@ def running_totals(
     totals: dict[str, Column],
     groups: Sequence[str] = (),
     buckets: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add, for each name in ``totals``, the running sum of its column over rows ordered
     by ``order_by`` (within each group), current row included.
@@ -51,9 +52,18 @@ def running_totals(
     The first ``order_by`` column must be numeric; further columns only break ties.
     Rows with equal order keys are summed in an arbitrary but complete order, so use a
     unique key when the running total must be the same on every run.
+
+    The input is read three times (quantiles, bucket sizes, numbering); unless it is
+    already materialized, it is checkpointed once to the shared checkpoint folder so
+    that an expensive upstream plan runs only once.
     """
     groups = list(groups)
-    staged = _with_buckets(df.withColumns(totals), F.col(order_by[0]), buckets)
+    source = df.withColumns(totals)
+    if materialize:
+        from riskline.session import work_root
+        work_root(df.sparkSession)
+        source = source.checkpoint(eager=True)
+    staged = _with_buckets(source, F.col(order_by[0]), buckets)
     sizes = staged.groupBy(*groups, _BUCKET).agg(
         *[F.sum(name).alias(f"_size_{name}") for name in totals]
     )
@@ -79,6 +89,7 @@ def ordinal(
     name: str = "ordinal",
     groups: Sequence[str] = (),
     buckets: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """1-based position of each row in ``order_by`` order (within each group)."""
-    return running_totals(df, order_by, {name: F.lit(1).cast("long")}, groups, buckets)
+    return running_totals(df, order_by, {name: F.lit(1).cast("long")}, groups, buckets, materialize)

@@ -119,29 +119,25 @@ def pii_leaks(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         F.struct(F.lit(k).alias("pii_kind"), strip_ws(k).alias("value")) for k in PII_KINDS
     ])).alias("p")).select("p.*").where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     spark = raw.sparkSession
-    found = []
+    per_table = []
     for table in schemas.STAR_TABLES:
         df = tables[table]
         text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        if not text_cols:
-            continue
-        values = (df.select(F.explode(F.array(*[strip_ws(c) for c in text_cols])).alias("value"))
-                  .where(F.col("value").isNotNull()).distinct())
-        hits = raw_values.join(values, "value").groupBy("pii_kind").agg(
-            F.count("*").alias("leaked_values"))
-        found.append(hits.withColumn("table_name", F.lit(table)))
+        if text_cols:
+            per_table.append(df.select(F.lit(table).alias("table_name"),
+                                       F.explode(F.array(*[strip_ws(c) for c in text_cols])).alias("value")))
     grid = spark.createDataFrame(
         [(k, t) for k in PII_KINDS for t in schemas.STAR_TABLES], "pii_kind string, table_name string")
-    out = grid
-    if found:
-        union = found[0]
-        for f in found[1:]:
-            union = union.unionByName(f)
-        out = grid.join(union, ["pii_kind", "table_name"], "left")
-    else:
-        out = grid.withColumn("leaked_values", F.lit(0))
-    return out.select("pii_kind", "table_name",
-                      F.coalesce(F.col("leaked_values"), F.lit(0)).cast("long").alias("leaked_values"))
+    if not per_table:
+        return grid.withColumn("leaked_values", F.lit(0).cast("long"))
+    stored = per_table[0]
+    for p in per_table[1:]:
+        stored = stored.unionByName(p)
+    stored = stored.where(F.col("value").isNotNull()).distinct()
+    hits = raw_values.join(stored, "value").groupBy("pii_kind", "table_name").agg(
+        F.count("*").alias("leaked_values"))
+    return grid.join(hits, ["pii_kind", "table_name"], "left").select(
+        "pii_kind", "table_name", F.coalesce(F.col("leaked_values"), F.lit(0)).cast("long").alias("leaked_values"))
 
 
 def star_violations(tables: dict[str, DataFrame]) -> DataFrame:

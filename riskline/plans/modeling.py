@@ -78,14 +78,16 @@ def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
     """Fit the weighted forest on the training split (split and forest use ``seed``)
     and save it with its category vocabulary."""
     settings = settings or fr.ForestSettings(seed=seed)
-    rows = split_rows(spark, tables_dir, seed)
-    enc = encoding_for(rows)
-    train = rows.where(F.col("split") == "train")
-    weights = fx.class_weights(train, "label").select("label", "weight")
-    train = train.join(F.broadcast(weights), "label").withColumn("label", F.col("label").cast("double"))
-    fitted = fr.fit(train.persist(), enc, settings)
+    rows = split_rows(spark, tables_dir, seed).persist()
+    try:
+        enc = encoding_for(rows)
+        train = rows.where(F.col("split") == "train")
+        weights = fx.class_weights(train, "label").select("label", "weight")
+        train = train.join(F.broadcast(weights), "label").withColumn("label", F.col("label").cast("double"))
+        fitted = fr.fit(train, enc, settings)
+    finally:
+        rows.unpersist()
     fitted.save(_model_dir(spark, tables_dir, settings))
-    train.unpersist()
     return fitted
 
 

@@ -76,10 +76,8 @@ SELECT row_seq, row_number() OVER (ORDER BY row_seq) AS credit_history_id FROM c
 
 def attach_credit_keys(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Each loan fact with the surrogate key of the credit row of the same application."""
-    prepared = prepared_applications(spark, tables_dir, salt)
-    keys = star.with_credit_keys(prepared.select("row_seq"))
-    facts = prepared.select("row_seq", "application_id", "customer_id")
-    return facts.join(keys, "row_seq", "left").select("application_id", "customer_id", "credit_history_id")
+    facts = prepared_applications(spark, tables_dir, salt).select("row_seq", "application_id", "customer_id")
+    return star.with_credit_keys(facts).select("application_id", "customer_id", "credit_history_id")
 
 
 ATTACH_CREDIT_KEYS_SQL = _PREPARED + """
