@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskline.functions.text import WS_RUN, _c, strip_ws
+from riskline.functions.text import WS_RUN, strip_ws
 from riskline.settings import INVALID_EMAIL_MARKER, UNKNOWN_NAME
 
 
@@ -58,5 +58,3 @@ def mask_email(col: Column | str, placeholder: str) -> Column:
         .otherwise(F.concat(mask_word(local), domain))
     )
 
-
-__all__ = ["pseudonym", "mask_word", "mask_name", "mask_email", "_c"]

@@ -23,35 +23,45 @@ def _rule_rows(table: str) -> list[tuple[str, str]]:
     return rows
 
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, column_name, violations) for every declared check, zeros kept."""
-    parts = []
-    for table in schemas.STAR_TABLES:
-        df = tables[table]
-        counts = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in schemas.NOT_NULL[table]]
-        counts += [
-            F.count_if(F.char_length(F.col(c)) > width).alias(f"max_length:{c}")
-            for c, width in schemas.MAX_LENGTH[table]
-        ]
-        per_rule = df.agg(*counts)
-        pk = schemas.PRIMARY_KEYS[table]
-        dup = (
-            df.where(F.col(pk).isNotNull()).groupBy(pk).count()
-            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(f"unique:{pk}"))
-        )
-        wide = per_rule.crossJoin(dup)
-        stack = F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                     F.col(f"`{rule}:{col}`").cast("long").alias("violations"))
-            for rule, col in _rule_rows(table)
-        ])
-        parts.append(wide.select(F.lit(table).alias("table_name"), F.inline(stack)))
+def _table_checks(df: DataFrame, table: str) -> DataFrame:
+    """One row for ``table``: its row count and the violation count of every rule.
+    One scan for the null and width rules (and the row count) plus one aggregate per
+    primary key for repeats."""
+    counts = [F.count("*").alias("row_count")]
+    counts += [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in schemas.NOT_NULL[table]]
+    counts += [
+        F.count_if(F.char_length(F.col(c)) > width).alias(f"max_length:{c}")
+        for c, width in schemas.MAX_LENGTH[table]
+    ]
+    pk = schemas.PRIMARY_KEYS[table]
+    dup = (
+        df.where(F.col(pk).isNotNull()).groupBy(pk).count()
+        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(f"unique:{pk}"))
+    )
+    return df.agg(*counts).crossJoin(dup)
+
+
+def _stack_rules(wide: DataFrame, table: str) -> DataFrame:
+    stack = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                 F.col(f"`{rule}:{col}`").cast("long").alias("violations"))
+        for rule, col in _rule_rows(table)
+    ])
+    return wide.select(F.lit(table).alias("table_name"), F.inline(stack))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rule, column_name, violations) for every declared check, zeros kept."""
+    return _union([_stack_rules(_table_checks(tables[t], t), t) for t in schemas.STAR_TABLES])
+
+
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """(relation, key_value, child_rows) for non-null child keys without a parent."""
     parts = []
@@ -61,10 +71,7 @@ def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
         orphans = keys.join(parents, ccol, "left_anti")
         parts.append(orphans.select(F.lit(relation).alias("relation"),
                                     F.col(ccol).cast("string").alias("key_value"), "child_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 def orphan_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -91,21 +98,15 @@ def orphan_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [tables[t].agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-             for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, constraint violations and orphaned rows per table, with a pass flag."""
-    violations = constraint_violations(tables).groupBy("table_name").agg(
-        F.sum("violations").alias("constraint_violations"))
-    report = (row_counts({t: tables[t] for t in schemas.STAR_TABLES})
-              .join(violations, "table_name").join(orphan_row_counts(tables), "table_name"))
+    parts = []
+    for t in schemas.STAR_TABLES:
+        wide = _table_checks(tables[t], t)
+        total = sum((F.col(f"`{rule}:{col}`") for rule, col in _rule_rows(t)), F.lit(0))
+        parts.append(wide.select(F.lit(t).alias("table_name"), "row_count",
+                                 total.cast("long").alias("constraint_violations")))
+    report = _union(parts).join(orphan_row_counts(tables), "table_name")
     return report.withColumn("ok", (F.col("constraint_violations") == 0) & (F.col("orphan_rows") == 0))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskline.operators import portfolio as pf
 from riskline.operators import views
@@ -144,5 +143,3 @@ counted AS (
   FROM cells)
 SELECT cohort_month, mob, cohort_size, defaulted, defaulted / cohort_size AS cum_default_rate FROM counted"""
 
-
-__all__ = ["F"]

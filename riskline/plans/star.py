@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskline.operators import star
 from riskline.operators.ordering import ordinal
@@ -84,5 +83,3 @@ ATTACH_CREDIT_KEYS_SQL = _PREPARED + """
 SELECT application_id, customer_id, row_number() OVER (ORDER BY row_seq) AS credit_history_id
 FROM prep"""
 
-
-__all__ = ["F"]

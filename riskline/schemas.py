@@ -7,7 +7,6 @@ producer that changes a column type fails the read instead of silently changing
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -150,5 +149,3 @@ FOREIGN_KEYS = (
     ("fact_loan_applications.credit_history_id", "fact_loan_applications", "credit_history_id",
      "dim_credit_history", "credit_history_id"),
 )
-
-__all__ = [name for name in dir() if name.isupper()] + ["BooleanType"]

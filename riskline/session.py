@@ -45,10 +45,14 @@ def job_dir(spark: SparkSession, job: str, *scope: str) -> str:
 
     ``spark.riskline.namespace`` (optional) separates environments or runs that share
     one checkpoint root, so that, say, a staging run never resumes a production stream.
+    The package version is part of the path: a release that changes a stream's state
+    layout starts from fresh checkpoints instead of misreading old ones.
     """
+    from riskline import __version__
+
     digest = hashlib.sha256("\x1f".join(scope).encode("utf-8")).hexdigest()[:16] if scope else "default"
     namespace = spark.conf.get(NAMESPACE_KEY, None) or "default"
-    return f"{work_root(spark)}/riskline/{namespace}/{job}/{digest}"
+    return f"{work_root(spark)}/riskline/{namespace}/v{__version__}/{job}/{digest}"
 
 
 def resolve_salt(salt: str | None) -> str:

@@ -7,7 +7,6 @@ application feed is read as null, because a NaN income or amount means "not give
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskline import schemas
 from riskline.functions.text import nan_to_null
@@ -67,6 +66,3 @@ def distinct_rows(spark: SparkSession, tables_dir: str, *columns: str) -> DataFr
     df = applications(spark, tables_dir)
     return (df.select("row_seq", *[c for c in columns if c != "row_seq"]) if columns else df).distinct()
 
-
-__all__ = ["table_path", "read_table", "applications", "defaults", "requests", "star",
-           "distinct_requests", "distinct_rows", "F"]

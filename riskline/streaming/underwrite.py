@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskline import schemas
 from riskline.operators.underwriting import underwrite_requests
 from riskline.session import job_dir
 from riskline.streaming.common import feed_stream, finish, use_rocksdb_state, with_trigger
@@ -45,5 +44,3 @@ def stream_underwrite(spark: SparkSession, tables_dir: str, work_dir: str | None
                      max_files_per_trigger=max_files_per_trigger)
     return spark.read.schema(ASSESSMENT).parquet(f"{base}/output")
 
-
-__all__ = ["stream_underwrite", "start_underwrite", "ASSESSMENT", "schemas"]
