@@ -57,6 +57,20 @@ def quarantine_reasons() -> Column:
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(r)) for c, r in REQUIRED]))
 
 
+def loadable_facts(current: DataFrame, salt: str) -> DataFrame:
+    """Loadable current applications with the fact columns only: pseudonymised and
+    typed, without the age imputation that only the customer dimension needs."""
+    from riskline.functions.privacy import pseudonym
+
+    rows = current.select(
+        "row_seq", "application_id", pseudonym("nik", salt).alias("customer_id"),
+        to_money("income_annual").alias("income_annual"), to_money("loan_amount").alias("loan_amount"),
+        to_rate("interest_rate").alias("interest_rate"), F.col("loan_term_months").cast("int"),
+        "loan_purpose", "application_date", "is_default",
+    )
+    return rows.where(F.size(quarantine_reasons()) == 0)
+
+
 def split_star(prepared_typed: DataFrame, load_time: Column) -> StarLoad:
     """Split typed, prepared applications into the star and a quarantine.
 

@@ -61,6 +61,17 @@ def publish_validated(store: TableStore, load: loading.StarLoad) -> str:
     return load_id
 
 
+def create_warehouse(spark: SparkSession, target_dir: str) -> bool:
+    """Create the empty star tables (and quarantine) at ``target_dir`` unless a load
+    exists there already; existing data is left alone."""
+    return TableStore(spark, target_dir).create_if_absent({
+        "dim_customers": schemas.DIM_CUSTOMERS,
+        "dim_credit_history": schemas.DIM_CREDIT_HISTORY,
+        "fact_loan_applications": schemas.FACT_LOAN_APPLICATIONS,
+        "quarantine": schemas.QUARANTINE,
+    })
+
+
 def etl_load_star(spark: SparkSession, tables_dir: str, salt: str | None = None,
                   target_dir: str | None = None, load_time=None) -> DataFrame:
     """Load the raw feed into the pseudonymised star as a full replacement.
@@ -78,10 +89,7 @@ def etl_load_star(spark: SparkSession, tables_dir: str, salt: str | None = None,
 def flagship_portfolio_summary(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """From the raw feed: how many loans are loaded, what share defaulted (by count),
     and the average loan amount in cents.  Nothing is written."""
-    salt = resolve_salt(salt)
-    feed = feeds.applications(spark, tables_dir)
-    prepared = loading.typed(star.prepare(current_versions(feed), salt))
-    loadable = prepared.where(F.size(loading.quarantine_reasons()) == 0)
+    loadable = loading.loadable_facts(current_versions(feeds.applications(spark, tables_dir)), resolve_salt(salt))
     return pf.kpis(loadable.select("loan_amount", "is_default"))
 
 
@@ -129,9 +137,8 @@ def merge_star_incremental(spark: SparkSession, tables_dir: str, salt: str | Non
     if base is None:
         base = feeds.read_table(spark, tables_dir, "fact_loan_applications").select(
             "application_id", F.lit("existing").alias("origin"), "loan_amount", "loan_status", "is_default")
-    feed = feeds.applications(spark, tables_dir)
-    prepared = loading.typed(star.prepare(current_versions(feed), salt))
-    updates = prepared.where(F.size(loading.quarantine_reasons()) == 0).select(
+    loadable = loading.loadable_facts(current_versions(feeds.applications(spark, tables_dir)), salt)
+    updates = loadable.select(
         "application_id", F.lit("feed").alias("origin"), "loan_amount",
         star.loan_status("is_default").alias("loan_status"), "is_default")
     merged = merge_facts(base.select(*cols), updates)

@@ -81,6 +81,14 @@ class TableStore:
         self.commit(load_id, [name for name, _ in tables])
         return load_id
 
+    def create_if_absent(self, schemas: dict) -> bool:
+        """Publish empty tables with the given schemas when nothing was ever committed;
+        leave an existing load alone.  Returns True when the tables were created."""
+        if self.current_load() is not None:
+            return False
+        self.publish([(name, self.spark.createDataFrame([], schema)) for name, schema in schemas.items()])
+        return True
+
     def row_counts(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) of the committed tables; 0 when nothing is committed."""
         load = self.current_load()

@@ -94,3 +94,14 @@ def test_integrity_report_flags_dirty_star(spark, data_dir):
     rows = quality.star_integrity_report(spark, os.path.join(data_dir, "odd")).collect()
     assert {r["table_name"] for r in rows} == {"dim_customers", "dim_credit_history", "fact_loan_applications"}
     assert all(r["ok"] == (r["constraint_violations"] == 0 and r["orphan_rows"] == 0) for r in rows)
+
+
+def test_create_warehouse_leaves_existing_load_alone(spark, data_dir, scratch):
+    target = os.path.join(scratch, "wh")
+    assert warehouse.create_warehouse(spark, target) is True
+    store = TableStore(spark, target)
+    assert store.read("fact_loan_applications").count() == 0
+    assert store.read("dim_customers").schema["income_annual"].dataType.simpleString() == "decimal(15,2)"
+    warehouse.etl_load_star(spark, os.path.join(data_dir, "sf0.001"), SALT, target)
+    assert warehouse.create_warehouse(spark, target) is False
+    assert store.read("fact_loan_applications").count() > 0
