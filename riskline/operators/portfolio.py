@@ -114,31 +114,36 @@ def default_mob(reports: DataFrame, current: DataFrame) -> DataFrame:
     return first.withColumn("default_mob", mob.cast("int"))
 
 
-def cohort_sizes(current: DataFrame) -> DataFrame:
-    return with_cohort(current.select("application_date")).groupBy("cohort_month").agg(
+def cohort_sizes(current: DataFrame, segments: tuple[str, ...] = ()) -> DataFrame:
+    return with_cohort(current.select("application_date", *segments)).groupBy("cohort_month", *segments).agg(
         F.count("*").alias("cohort_size"))
 
 
-def default_counts(current: DataFrame, mobs: DataFrame, max_mob: int = 4) -> DataFrame:
-    """(cohort_month, mob, defaults): defaulted applications per cohort and months on
-    book at default, for mob 1..max_mob."""
-    apps = with_cohort(current.select("application_id", "application_date"))
+def default_counts(current: DataFrame, mobs: DataFrame, max_mob: int = 4,
+                   segments: tuple[str, ...] = ()) -> DataFrame:
+    """(cohort_month, [segments], mob, defaults): defaulted applications per cohort
+    and months on book at default, for mob 1..max_mob."""
+    apps = with_cohort(current.select("application_id", "application_date", *segments))
     return (
         apps.join(mobs.select("application_id", "default_mob"), "application_id")
         .where(F.col("default_mob") <= max_mob)
-        .groupBy("cohort_month", F.col("default_mob").alias("mob"))
+        .groupBy("cohort_month", *segments, F.col("default_mob").alias("mob"))
         .agg(F.count("*").alias("defaults"))
     )
 
 
-def vintage_from_counts(sizes: DataFrame, counts: DataFrame, max_mob: int = 4, as_of=None) -> DataFrame:
-    """Cumulative default rates from cohort sizes and (cohort, mob, defaults) counts.
-    The accumulating window is partitioned by cohort and runs over max_mob rows each."""
-    grid = sizes.withColumn("mob", F.explode(F.sequence(F.lit(1), F.lit(max_mob))))
-    w = Window.partitionBy("cohort_month").orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
-    cells = grid.join(counts.select("cohort_month", "mob", "defaults"), ["cohort_month", "mob"], "left").withColumn(
-        "defaulted", F.sum(F.coalesce("defaults", F.lit(0))).over(w).cast("long")
-    )
+def vintage_from_counts(sizes: DataFrame, counts: DataFrame, max_mob: int = 4, as_of=None,
+                        segments: tuple[str, ...] = ()) -> DataFrame:
+    """Cumulative default rates from cohort sizes and (cohort, [segments], mob, defaults)
+    counts.  The accumulating window is partitioned by cohort (and segment) and runs
+    over max_mob rows each.  Segments match null-safely: a null segment is a segment."""
+    keys = ["cohort_month", *segments]
+    grid = sizes.withColumn("mob", F.explode(F.sequence(F.lit(1), F.lit(max_mob)))).alias("g")
+    found = counts.select(*keys, "mob", "defaults").alias("c")
+    on = [F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys + ["mob"]]
+    cells = grid.join(found, on, "left").select("g.*", F.col("c.defaults").alias("defaults"))
+    w = Window.partitionBy(*keys).orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumn("defaulted", F.sum(F.coalesce("defaults", F.lit(0))).over(w).cast("long"))
     out = cells.withColumn("cum_default_rate", F.col("defaulted") / F.col("cohort_size"))
     if as_of is not None:
         cell_end = F.last_day(F.add_months("cohort_month", F.col("mob")))
@@ -147,7 +152,8 @@ def vintage_from_counts(sizes: DataFrame, counts: DataFrame, max_mob: int = 4, a
             "defaulted": F.when(~open_cell, F.col("defaulted")),
             "cum_default_rate": F.when(~open_cell, F.col("cum_default_rate")),
         })
-    return out.select("cohort_month", F.col("mob").cast("int"), "cohort_size", "defaulted", "cum_default_rate")
+    return out.select("cohort_month", *segments, F.col("mob").cast("int"), "cohort_size", "defaulted",
+                      "cum_default_rate")
 
 
 def vintage_curve(current: DataFrame, mobs: DataFrame, max_mob: int = 4, as_of=None) -> DataFrame:
@@ -157,3 +163,10 @@ def vintage_curve(current: DataFrame, mobs: DataFrame, max_mob: int = 4, as_of=N
     month (cohort month plus mob months) ends after it are null: not yet observable.
     """
     return vintage_from_counts(cohort_sizes(current), default_counts(current, mobs, max_mob), max_mob, as_of)
+
+
+def segmented_vintage_curve(current: DataFrame, mobs: DataFrame, segments: tuple[str, ...],
+                            max_mob: int = 4, as_of=None) -> DataFrame:
+    """The vintage curve per cohort and segment (for example the intake channel)."""
+    return vintage_from_counts(cohort_sizes(current, segments), default_counts(current, mobs, max_mob, segments),
+                               max_mob, as_of, segments)

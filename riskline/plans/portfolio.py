@@ -143,3 +143,24 @@ counted AS (
   FROM cells)
 SELECT cohort_month, mob, cohort_size, defaulted, defaulted / cohort_size AS cum_default_rate FROM counted"""
 
+
+
+def vintage_curve_by_channel(spark: SparkSession, tables_dir: str, max_mob: int = 4, as_of=None) -> DataFrame:
+    """Cumulative default rate per monthly cohort and intake channel, mob 1..max_mob."""
+    cur = current_applications(spark, tables_dir)
+    mobs = pf.default_mob(feeds.defaults(spark, tables_dir), cur)
+    return pf.segmented_vintage_curve(cur, mobs, ("channel",), max_mob, as_of)
+
+
+VINTAGE_CURVE_BY_CHANNEL_SQL = _MOB + """,
+c AS (SELECT application_id, channel, CAST(date_trunc('month', application_date) AS DATE) AS cohort_month FROM cur),
+cells AS (SELECT cohort_month, channel, mob FROM (SELECT DISTINCT cohort_month, channel FROM c), range(1, 5) t(mob)),
+counted AS (
+  SELECT cells.cohort_month, cells.channel, CAST(cells.mob AS INT) AS mob,
+    (SELECT count(*) FROM c WHERE c.cohort_month = cells.cohort_month
+       AND c.channel IS NOT DISTINCT FROM cells.channel) AS cohort_size,
+    (SELECT count(*) FROM c JOIN mobs USING (application_id)
+      WHERE c.cohort_month = cells.cohort_month AND c.channel IS NOT DISTINCT FROM cells.channel
+        AND mobs.default_mob <= cells.mob) AS defaulted
+  FROM cells)
+SELECT cohort_month, channel, mob, cohort_size, defaulted, defaulted / cohort_size AS cum_default_rate FROM counted"""

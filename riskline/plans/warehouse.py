@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskline import schemas
 from riskline.operators import loading, portfolio as pf, quality, star, views
+from riskline.functions.money import to_money, to_rate
+from riskline.functions.text import blank_to_null
 from riskline.operators.intake import current_versions
 from riskline.plans import reference_sql as _q
 from riskline.plans import star as _sql_star
@@ -93,6 +95,34 @@ def flagship_portfolio_summary(spark: SparkSession, tables_dir: str, salt: str |
     return pf.kpis(loadable.select("loan_amount", "is_default"))
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current applications the star load quarantines, per cohort month and reason:
+    (cohort_month, reason, applications).  An application with two reasons counts
+    under both.  Needs no salt: a customer key is missing exactly when the national ID
+    is null or blank."""
+    cur = current_versions(feeds.applications(spark, tables_dir))
+    rows = cur.select(
+        F.trunc("application_date", "month").alias("cohort_month"),
+        blank_to_null("nik").alias("customer_id"),
+        to_money("income_annual").alias("income_annual"), to_money("loan_amount").alias("loan_amount"),
+        to_rate("interest_rate").alias("interest_rate"), "loan_term_months",
+    )
+    reasons = rows.select("cohort_month", F.explode(loading.quarantine_reasons()).alias("reason"))
+    return reasons.groupBy("cohort_month", "reason").agg(F.count("*").alias("applications"))
+
+
+QUARANTINE_REPORT_SQL = _q.CURRENT + """,
+r AS (
+  SELECT CAST(date_trunc('month', application_date) AS DATE) AS cohort_month, unnest(list_filter([
+    CASE WHEN nik IS NULL OR """ + _q.trim("nik") + """ = '' THEN 'customer_id_missing' END,
+    CASE WHEN income_annual IS NULL THEN 'income_missing' END,
+    CASE WHEN loan_amount IS NULL THEN 'loan_amount_missing' END,
+    CASE WHEN interest_rate IS NULL THEN 'interest_rate_missing' END,
+    CASE WHEN loan_term_months IS NULL THEN 'loan_term_missing' END], lambda x: x IS NOT NULL)) AS reason
+  FROM cur)
+SELECT cohort_month, reason, count(*) AS applications FROM r GROUP BY ALL"""
+
+
 def truncate_reload(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replace the target warehouse with the given star tables, all or nothing.
 
