@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ class StarLoad:
     credit: DataFrame
     fact: DataFrame
     quarantine: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop intermediate results kept in executor storage while staging."""
+        for df in self.cached:
+            df.unpersist()
 
     def tables(self) -> list[tuple[str, DataFrame]]:
         """Tables in load order: parents before children, quarantine last."""
@@ -82,7 +88,8 @@ def split_star(prepared_typed: DataFrame, load_time: Column) -> StarLoad:
     loadable = marked.where(F.size("_reasons") == 0).drop("_reasons")
     quarantine = marked.where(F.size("_reasons") > 0).select(
         "row_seq", "application_id", F.col("_reasons").alias("reasons"))
-    keyed = ordinal(loadable, ["row_seq"], name="credit_history_id", materialize=False)
+    # Credit rows and facts both read the keyed rows: keep them for the load.
+    keyed = ordinal(loadable, ["row_seq"], name="credit_history_id", materialize=False).persist()
     customers = star.customers(loadable).withColumn("created_at", load_time)
     credit = keyed.select(
         "credit_history_id", "customer_id", "bureau_score", "number_of_existing_loans",
@@ -97,6 +104,7 @@ def split_star(prepared_typed: DataFrame, load_time: Column) -> StarLoad:
         credit,
         fact,
         quarantine,
+        [keyed],
     )
 
 

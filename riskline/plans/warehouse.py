@@ -57,7 +57,10 @@ def publish_validated(store: TableStore, load: loading.StarLoad) -> str:
     """Stage the load, validate what was written (cheap columnar reads instead of
     recomputing the build), and commit only when it passes.  Until the commit,
     readers keep seeing the previous load."""
-    load_id = store.stage(load.tables())
+    try:
+        load_id = store.stage(load.tables())
+    finally:
+        load.release()
     validate_star({name: store.read_staged(name, load_id) for name, _ in load.tables() if name != "quarantine"})
     store.commit(load_id, [name for name, _ in load.tables()])
     return load_id
