@@ -35,8 +35,12 @@ def score_distribution(view: DataFrame) -> DataFrame:
 
 
 def _bin_start(col: str, width) -> F.Column:
-    w = F.lit(width).cast("decimal(25,2)")
-    return (F.floor(F.col(col).cast("decimal(25,2)") / w) * w).cast("decimal(25,2)")
+    """Start of the bin of width ``width`` holding the value, by exact integer floor
+    division on cents (a decimal quotient could be rounded to a coarser scale)."""
+    cents = (F.col(col).cast("decimal(25,2)") * 100).cast("long")
+    step = F.lit(int(round(float(width) * 100))).cast("long")
+    k = (cents - F.pmod(cents, step)) / step
+    return (k.cast("long") * step).cast("decimal(27,0)") / 100
 
 
 def income_loan_profile(view: DataFrame, income_bin_width=10_000_000, loan_bin_width=5_000_000) -> DataFrame:
@@ -45,8 +49,8 @@ def income_loan_profile(view: DataFrame, income_bin_width=10_000_000, loan_bin_w
         F.col("income_annual").isNotNull() & F.col("loan_amount").isNotNull() & F.col("is_default").isNotNull()
     )
     return rows.groupBy(
-        _bin_start("income_annual", income_bin_width).alias("income_bin_start"),
-        _bin_start("loan_amount", loan_bin_width).alias("loan_bin_start"),
+        _bin_start("income_annual", income_bin_width).cast("decimal(25,2)").alias("income_bin_start"),
+        _bin_start("loan_amount", loan_bin_width).cast("decimal(25,2)").alias("loan_bin_start"),
         F.col("is_default"),
     ).agg(F.count("*").alias("applications"))
 

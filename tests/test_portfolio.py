@@ -43,3 +43,14 @@ def test_default_mob(spark, app, default, mob):
                                     "application_id string, default_date date")
     rows = pf.default_mob(reports, current).collect()
     assert [(r["application_id"], r["default_mob"]) for r in rows] == [("A", mob)]
+
+
+def test_income_loan_bins_are_exact_at_boundaries(spark):
+    from decimal import Decimal
+    rows = [(Decimal("10000000.00"), Decimal("4999999.99"), 0), (Decimal("9999999.99"), Decimal("-0.01"), 1),
+            (Decimal("29999999.99"), Decimal("5000000.00"), 0)]
+    df = spark.createDataFrame(rows, "income_annual decimal(15,2), loan_amount decimal(15,2), is_default int")
+    got = {(r["income_bin_start"], r["loan_bin_start"], r["is_default"])
+           for r in pf.income_loan_profile(df, 3_000_000, 5_000_000).collect()}
+    assert got == {(Decimal("9000000.00"), Decimal("0.00"), 0), (Decimal("9000000.00"), Decimal("-5000000.00"), 1),
+                   (Decimal("27000000.00"), Decimal("5000000.00"), 0)}
