@@ -91,16 +91,21 @@ def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
     return fitted
 
 
+def _saved(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(f"{path}/levels").schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def fitted_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
                   settings: fr.ForestSettings | None = None) -> fr.FittedForest:
     """The saved forest for this input folder and settings, trained first when absent."""
     settings = settings or fr.ForestSettings(seed=seed)
     path = _model_dir(spark, tables_dir, settings)
-    try:
+    if _saved(spark, path):
         return fr.FittedForest.load(spark, path)
-    except (AnalysisException, Exception) as err:  # no saved model yet
-        if "Path does not exist" not in str(err) and "does not exist" not in str(err):
-            raise
     return train_forest(spark, tables_dir, seed, settings)
 
 

@@ -67,3 +67,17 @@ def test_portfolio_scoring_uses_forest_probability(spark, data_dir):
     assert auc["auc"] >= 0.80
     bad = scored.where((F.col("pd") > 0.45) & (F.col("decision") != "REJECTED"))
     assert bad.count() == 0
+
+
+def test_train_and_evaluate_reports_consistent_metrics(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.1")
+    metrics = {r["metric"]: r["value"] for r in
+               modeling.train_and_evaluate(spark, folder, target_dir=os.path.join(scratch, "m"), settings=SMALL).collect()}
+    assert set(metrics) == {"roc_auc", "precision_1", "recall_1", "f1_1", "accuracy", "test_rows", "test_defaults"}
+    balance = {(r["split"], r["label"]): r["rows"] for r in modeling.class_balance(spark, folder).collect()}
+    assert metrics["test_rows"] == balance[("test", 0)] + balance[("test", 1)]
+    assert metrics["test_defaults"] == balance[("test", 1)]
+    assert 0.83 <= metrics["roc_auc"] <= 0.93
+    assert metrics["recall_1"] >= 0.70 and metrics["precision_1"] >= 0.75
+    p, r = metrics["precision_1"], metrics["recall_1"]
+    assert abs(metrics["f1_1"] - 2 * p * r / (p + r)) < 1e-12
