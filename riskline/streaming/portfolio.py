@@ -104,7 +104,9 @@ def _changes(updated: DataFrame, order: list[str], payload: list[str], pick) ->
 def _fold(store: TableStore, batch_id: int, deltas: DataFrame, keys: list[str], sums: dict,
           report) -> None:
     """Add this batch's deltas to the stored totals and publish totals, progress and
-    the report together.  A batch at or below the recorded progress is skipped."""
+    the report together.  A batch at or below the recorded progress is skipped.  The
+    totals hold one row per report cell (cohort, or cohort and mob), so rereading them
+    each batch costs little."""
     spark = deltas.sparkSession
     progress = store.read("progress")
     if progress is not None and progress.first()["batch_id"] >= batch_id:
@@ -148,8 +150,12 @@ def start_cohort_originations(spark: SparkSession, source: str, store: TableStor
     })
 
     def sink(updated: DataFrame, batch_id: int) -> None:
-        deltas = _changes(updated, ["ing", "seq"], ["cohort_month", "amount", "dflt"], F.array_max)
-        _fold(store, batch_id, deltas, ["cohort_month"], _cohort_sums(), _cohort_report)
+        updated.persist()
+        try:
+            deltas = _changes(updated, ["ing", "seq"], ["cohort_month", "amount", "dflt"], F.array_max)
+            _fold(store, batch_id, deltas, ["cohort_month"], _cohort_sums(), _cohort_report)
+        finally:
+            updated.unpersist()
 
     writer = (versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
@@ -190,8 +196,12 @@ def start_vintage_curve(spark: SparkSession, current: DataFrame, source: str, st
         return pf.vintage_from_counts(sizes, totals, max_mob)
 
     def sink(updated: DataFrame, batch_id: int) -> None:
-        deltas = _changes(updated, ["dd"], ["cohort_month", "mob"], F.array_min)
-        _fold(store, batch_id, deltas, ["cohort_month", "mob"], {"defaults": F.sum("sign")}, report)
+        updated.persist()
+        try:
+            deltas = _changes(updated, ["dd"], ["cohort_month", "mob"], F.array_min)
+            _fold(store, batch_id, deltas, ["cohort_month", "mob"], {"defaults": F.sum("sign")}, report)
+        finally:
+            updated.unpersist()
 
     writer = (versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
