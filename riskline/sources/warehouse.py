@@ -35,13 +35,20 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def current_load(self) -> str | None:
-        """The newest committed load, or None when nothing was ever committed."""
+        """The newest committed load, or None when nothing was ever committed.
+
+        Commit folders are named by their sortable load id, so the newest is found from
+        the file listing alone (the ``binaryFile`` source with only ``path`` selected
+        reads no file contents); a half-written record has no data file yet.
+        """
         try:
-            commits = self.spark.read.parquet(f"{self.root}/{COMMITS}/*")
+            files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                     .option("recursiveFileLookup", "true").load(f"{self.root}/{COMMITS}"))
         except AnalysisException:
             return None
-        row = commits.agg(F.max("load_id").alias("load_id")).first()
-        return row["load_id"] if row else None
+        load_id = F.regexp_extract("path", f"/{COMMITS}/([^/]+)/[^/]+$", 1)
+        row = files.select(load_id.alias("load_id")).agg(F.max("load_id").alias("load_id")).first()
+        return row["load_id"] if row and row["load_id"] else None
 
     def path(self, table: str, load_id: str) -> str:
         return f"{self.root}/{table}/{load_id}"
