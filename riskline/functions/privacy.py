@@ -40,21 +40,20 @@ def mask_name(col: Column | str) -> Column:
 
 
 # The local part is everything before the first '@'; the domain part runs from that
-# '@' to the end of the first line.  (?d) makes '.' stop only at '\n'.
-_EMAIL_SHAPE = r"(?d)\A[^@]+@."
-_EMAIL_LOCAL = r"(?d)\A([^@]+)@"
-_EMAIL_DOMAIN = r"(?d)\A[^@]+(@.+)"
+# '@' to the end of the first line.  (?d) makes '.' stop only at '\n'.  Without a
+# match both groups are empty, so an empty domain marks an unusable address.
+_EMAIL = r"(?d)\A([^@]+)(@.+)"
 
 
 def mask_email(col: Column | str, placeholder: str) -> Column:
     """Mask an e-mail address.  Null or blank gives ``placeholder``; a value without a
     non-empty local part and at least one character after '@' gives the invalid marker."""
     t = strip_ws(col)
-    local = F.regexp_extract(t, _EMAIL_LOCAL, 1)
-    domain = F.regexp_extract(t, _EMAIL_DOMAIN, 1)
+    local = F.regexp_extract(t, _EMAIL, 1)
+    domain = F.regexp_extract(t, _EMAIL, 2)
     return (
         F.when(t.isNull() | (t == ""), F.lit(placeholder))
-        .when(~t.rlike(_EMAIL_SHAPE), F.lit(INVALID_EMAIL_MARKER))
+        .when(domain == "", F.lit(INVALID_EMAIL_MARKER))
         .otherwise(F.concat(mask_word(local), domain))
     )
 

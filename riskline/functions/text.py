@@ -22,15 +22,17 @@ WHITESPACE_CODE_POINTS = (
     0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 
+WHITESPACE = "".join(chr(cp) for cp in WHITESPACE_CODE_POINTS)
+
 # One regex character class usable by both Java regex and RE2.
 WS_CLASS = "[" + "".join(f"\\x{{{cp:04x}}}" for cp in WHITESPACE_CODE_POINTS) + "]"
-LEADING_OR_TRAILING_WS = f"\\A{WS_CLASS}+|{WS_CLASS}+\\z"
 WS_RUN = f"{WS_CLASS}+"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space (null stays null)."""
-    return F.regexp_replace(_c(col), LEADING_OR_TRAILING_WS, "")
+    """Remove leading and trailing white space (null stays null).  ``btrim`` with the
+    explicit character set strips code point by code point, without a regex."""
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def blank_to_null(col: Column | str) -> Column:
