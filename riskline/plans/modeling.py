@@ -20,7 +20,7 @@ from riskline.operators.intake import current_versions
 from riskline.operators.loading import typed
 from riskline.operators.underwriting import assess_with_pd
 from riskline.plans import reference_sql as _q
-from riskline.session import job_dir
+from riskline.session import job_dir, work_root
 from riskline.sources import feeds
 from riskline.sources.warehouse import TableStore
 
@@ -181,7 +181,8 @@ def model_vs_scorecard(spark: SparkSession, tables_dir: str, seed: int = 42,
     pd = scoring.probability_of_default(
         scoring.risk_score("past_due_days_max", "bureau_score", "number_of_existing_loans"))
     preds = test_predictions(spark, tables_dir, seed, settings).withColumn("pd", pd).where(F.col("pd").isNotNull())
-    preds = preds.withColumn("card_prediction", (F.col("pd") > 0.45).cast("int")).persist()
+    work_root(spark)
+    preds = preds.withColumn("card_prediction", (F.col("pd") > 0.45).cast("int")).checkpoint(eager=True)
     forest = _quality_of(preds, "probability", "prediction").select(F.lit("forest").alias("model"), "*")
     card = _quality_of(preds, "pd", "card_prediction").select(F.lit("scorecard").alias("model"), "*")
     return forest.unionByName(card)
@@ -220,8 +221,7 @@ def forest_score_portfolio(spark: SparkSession, tables_dir: str, seed: int = 42,
     (money in cents, whole imputed ages, 'Unknown' employment) before encoding."""
     fitted = fitted_forest(spark, tables_dir, seed, settings)
     cur = current_versions(feeds.applications(spark, tables_dir))
-    income = cur.select("application_id", F.col("income_annual").alias("_income"))
-    rows = typed(star.prepare(cur, None)).join(income, "application_id")
+    rows = typed(star.prepare(cur, None).withColumn("_income", F.col("income_annual")))
     scored = fitted.predict(rows).withColumn("pd", F.col("probability"))
     out = assess_with_pd(scored, "pd", "_income")
     return out.select("application_id", "pd", "risk_tier", "decision", "max_limit", "offered_rate")
