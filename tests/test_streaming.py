@@ -107,3 +107,12 @@ def test_stream_load_star_matches_batch_counts(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in store.row_counts(warehouse.LOAD_TABLES).collect())
     want = sorted(tuple(r) for r in warehouse.etl_load_star(spark, tables, SALT, os.path.join(scratch, "b")).collect())
     assert got == want
+
+
+def test_stream_load_star_job_logs_batches_then_publishes_once(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    got = sorted(tuple(r) for r in ss.stream_load_star(spark, tables, SALT, os.path.join(scratch, "job"),
+                                                       max_files_per_trigger=1).collect())
+    again = sorted(tuple(r) for r in ss.stream_load_star(spark, tables, SALT, os.path.join(scratch, "job")).collect())
+    want = sorted(tuple(r) for r in warehouse.etl_load_star(spark, tables, SALT, os.path.join(scratch, "b")).collect())
+    assert got == want and again == want
