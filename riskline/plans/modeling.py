@@ -82,9 +82,10 @@ def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
     try:
         enc = encoding_for(rows)
         train = rows.where(F.col("split") == "train")
-        weights = fx.class_weights(train, "label").select("label", "weight")
-        train = train.join(F.broadcast(weights), "label").withColumn("label", F.col("label").cast("double"))
-        fitted = fr.fit(train, enc, settings)
+        weights = fx.class_weights(train, "label").select("label", "rows", "weight").collect()
+        table = spark.createDataFrame([(r["label"], r["weight"]) for r in weights], "label int, weight double")
+        train = train.join(F.broadcast(table), "label").withColumn("label", F.col("label").cast("double"))
+        fitted = fr.fit(_right_sized(train, sum(r["rows"] for r in weights)), enc, settings)
     finally:
         rows.unpersist()
     fitted.save(_model_dir(spark, tables_dir, settings))
@@ -99,6 +100,20 @@ def _saved(spark: SparkSession, path: str) -> bool:
         return False
 
 
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def _right_sized(train: DataFrame, rows: int) -> DataFrame:
+    """Every forest pass runs one task per partition, so a small training set spread
+    over many shuffle partitions pays mostly task overhead.  Merge partitions down to
+    about ``ROWS_PER_TRAINING_PARTITION`` rows each, never below the cluster's
+    parallelism and never above the current count (large inputs stay as they are)."""
+    spark = train.sparkSession
+    current = train.rdd.getNumPartitions()
+    wanted = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TRAINING_PARTITION + 1)
+    return train.coalesce(wanted) if wanted < current else train
+
+
 def fitted_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
                   settings: fr.ForestSettings | None = None) -> fr.FittedForest:
     """The saved forest for this input folder and settings, trained first when absent."""
