@@ -30,3 +30,25 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "applicant_name" not in scan
     kpis = plan(portfolio.portfolio_kpis(spark, os.path.join(data_dir, "sf0.001")))
     assert "loan_purpose" not in kpis and "employment_type" not in kpis
+
+
+def test_no_python_evaluation_in_any_reference_job(spark, data_dir, scratch):
+    from tests.conftest import SALT
+    from tests.test_reference_sql import CASES, SALTED
+    folder = os.path.join(data_dir, "sf0.001")
+    writers = {"etl_load_star", "truncate_reload", "merge_star_incremental", "dashboard_refresh"}
+    for name, module in CASES:
+        kwargs = {"salt": SALT} if name in SALTED else {}
+        if name in writers:
+            kwargs["target_dir"] = os.path.join(scratch, name)
+        p = plan(getattr(module, name)(spark, folder, **kwargs))
+        assert "Python" not in p and "ArrowEval" not in p, name
+
+
+def test_null_filters_reach_the_scan(spark, data_dir):
+    p = plan(portfolio.score_distribution(spark, os.path.join(data_dir, "sf0.001")))
+    scans = [line for line in p.splitlines() if "FileScan parquet" in line]
+    credit = [line for line in scans if "dim_credit_history" in line][0]
+    fact = [line for line in scans if "fact_loan_applications" in line][0]
+    assert "PushedFilters: [IsNotNull(bureau_score), IsNotNull(credit_history_id)]" in credit
+    assert "FileScan parquet [customer_id#" in fact and "loan_amount" not in fact
