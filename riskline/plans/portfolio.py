@@ -164,3 +164,17 @@ counted AS (
         AND mobs.default_mob <= cells.mob) AS defaulted
   FROM cells)
 SELECT cohort_month, channel, mob, cohort_size, defaulted, defaulted / cohort_size AS cum_default_rate FROM counted"""
+
+
+def customer_concentration(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """The customers holding the largest share of loan amount in the fact table."""
+    fact = feeds.read_table(spark, tables_dir, "fact_loan_applications")
+    return pf.customer_concentration(fact, top)
+
+
+CUSTOMER_CONCENTRATION_SQL = """
+WITH f AS (SELECT * FROM fact_loan_applications WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, count(*) AS applications, sum(loan_amount) AS exposure FROM f GROUP BY customer_id)
+SELECT customer_id, applications, CAST(exposure AS DOUBLE) AS exposure,
+       CAST(exposure AS DOUBLE) / (SELECT CAST(sum(loan_amount) AS DOUBLE) FROM f) AS share_of_exposure
+FROM c ORDER BY exposure DESC NULLS LAST, customer_id LIMIT 20"""
