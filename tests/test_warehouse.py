@@ -105,3 +105,22 @@ def test_create_warehouse_leaves_existing_load_alone(spark, data_dir, scratch):
     warehouse.etl_load_star(spark, os.path.join(data_dir, "sf0.001"), SALT, target)
     assert warehouse.create_warehouse(spark, target) is False
     assert store.read("fact_loan_applications").count() > 0
+
+
+def test_invalid_load_keeps_previous_tables(spark, data_dir, scratch):
+    import datetime as dt
+    from riskline import schemas
+    target = os.path.join(scratch, "wh")
+    warehouse.etl_load_star(spark, os.path.join(data_dir, "sf0.001"), SALT, target)
+    store = TableStore(spark, target)
+    before = store.current_load()
+    # A made-up feed whose employment text exceeds the declared width of 50 characters.
+    row = (1, "APP-202501-0001", "1234567890123456", "Test Person", None, 30, 1e8, "x" * 60, "Rent",
+           700, 1, 0.0, 0, 1e7, 0.1, 12, "Personal", 0, dt.date(2025, 1, 1), "web", dt.datetime(2025, 1, 1))
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    spark.createDataFrame([row], schemas.LOAN_APPLICATIONS).write.parquet(os.path.join(bad, "loan_applications.parquet"))
+    with pytest.raises(ValueError, match="max_length"):
+        warehouse.etl_load_star(spark, bad, SALT, target)
+    assert store.current_load() == before
+    assert store.read("dim_customers").count() > 1
