@@ -17,13 +17,15 @@ from riskline.functions.text import strip_ws
 def current_versions(feed: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per ``application_id``: its current version.
 
-    One hash shuffle on ``application_id`` and one sort feed a single window: rows are
-    ordered by (ingested_at, row_seq), the last row is the current version (``lead`` is
-    null only there), and its ``dense_rank`` counts the distinct versions, because exact
-    re-sends share both ordering values.
+    Exact re-sends are collapsed first (``dropDuplicates`` on ``row_seq``, which
+    combines map-side), so even one row re-sent millions of times reaches the next
+    step as a single row per task.  One hash shuffle on ``application_id`` and one sort
+    then feed a single window: rows are ordered by (ingested_at, row_seq), the last row
+    is the current version (``lead`` is null only there), and its ``dense_rank`` counts
+    the distinct versions.  Columns the caller does not use are pruned at the scan.
     """
     w = Window.partitionBy("application_id").orderBy("ingested_at", "row_seq")
-    marked = feed.withColumns(
+    marked = feed.dropDuplicates(["row_seq"]).withColumns(
         {
             "_next_seq": F.lead("row_seq", 1).over(w),
             "versions": F.dense_rank().over(w).cast("long"),

@@ -72,12 +72,13 @@ def stream_portfolio_kpis(spark: SparkSession, tables_dir: str, work_dir: str |
 
 # ---------------------------------------------------------------- shared delta logic
 def _versions_by(df: DataFrame, key: str, fields: dict) -> DataFrame:
-    """Per key, the list of its version records, each tagged with the timestamp of the
+    """Per key, the set of its version records, each tagged with the timestamp of the
     micro-batch it arrived in (``current_timestamp`` is constant within a batch and
-    recorded in the offset log, so a replayed batch gets the same tag)."""
+    recorded in the offset log, so a replayed batch gets the same tag).  Exact copies
+    arriving in one batch are one entry."""
     tagged = df.select(key, F.struct(F.current_timestamp().alias("t"),
                                      *[c.alias(n) for n, c in fields.items()]).alias("_version"))
-    return tagged.groupBy(key).agg(F.collect_list("_version").alias("versions"))
+    return tagged.groupBy(key).agg(F.collect_set("_version").alias("versions"))
 
 
 def _changes(updated: DataFrame, order: list[str], payload: list[str], pick) -> DataFrame:
