@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.session import work_root
@@ -132,6 +132,11 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found[k : k + 100_000], columns=["digest", "lead", "has_id", "keep_id", "keep_row", "group_size"])
 
 
+def text_digest() -> Column:
+    """SHA-256 of a text without ASCII white space."""
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", ""), 256)
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document with the document of its group that stays.
 
@@ -139,14 +144,14 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     vertical tab, form feed and carriage return.  Of equal texts the one with the most
     characters stays, then the one with the smallest id, then any one.
 
-    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` (SHA-256 of the
-    normalised text).  Null and empty texts, and texts of white space only, are one group.
+    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` (SHA-256 of the
+    normalised text) and ``n_chars``.  Null and empty texts, and texts of white space only, are one group.
     """
     work_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
         "doc_id",
-        F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256).alias("digest"),
+        text_digest().alias("digest"),
         F.length(text).cast("long").alias("n_chars"),
         F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
@@ -165,4 +170,5 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"),
         "digest",
+        "n_chars",
     )

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import byte_bpe, exact_dedup, fingerprints, language_id, packing, quality, token_counts
+from riskline.llm import (
+    byte_bpe,
+    exact_dedup,
+    fingerprints,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,7 +59,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that are equal but for white space, and which one of each stays."""
-    return exact_dedup.exact_duplicates(_documents(spark, tables)).withColumnRenamed("digest", "text_sha256")
+    copies = exact_dedup.exact_duplicates(_documents(spark, tables))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def fingerprints_after_edit(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,3 +76,19 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None =
     """Where each piece of each document goes in training sequences of 2048 tokens."""
     pieces = packing.pack_documents(_documents(spark, tables), _tokenizer("byte_bpe_50k.json", tokenizers))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats an earlier passage of 100 bytes, and a digest of the rest."""
+    removed = repeats.remove_repeats(_documents(spark, tables))
+    return removed.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from nine tenths of them."""
+    return language_model.score_texts(_documents(spark, tables), _fold(10) != 0)
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share most of their runs of five words."""
+    return near_duplicates.near_duplicates(_documents(spark, tables)).select("doc_id", "n_shingles", "component_id")
