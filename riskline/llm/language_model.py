@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.hashing import mix
-from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, requests, runs
+from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, requests, runs, unpacked
 from riskline.llm.words import Words
 from riskline.llm.work import blocks
 from riskline.session import work_root
@@ -69,7 +69,7 @@ def _sums_told_once(keys: np.ndarray, counts: np.ndarray, blocks_of: np.ndarray)
 
 def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        told = [found[found > 0] for found in (np.frombuffer(b, np.int64) for b in rows["answers"])]
+        told = [found[found > 0] for found in (unpacked(b, np.int64) for b in rows["answers"])]
         yield pd.DataFrame({"n": [int(t.sum()) for t in told], "v": [len(t) for t in told], "once": [int((t == 1).sum()) for t in told], "twice": [int((t == 2).sum()) for t in told]})
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # UTF-8 bytes of text in a block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 
 REQUESTS = "shard int, block int, keys binary, notes binary"
 ANSWERS = "block int, shard int, answers binary"
@@ -37,39 +37,56 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on: most of these runs compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes() if len(values) else b""
+
+
+def unpacked(data: bytes, kind: np.dtype | str) -> np.ndarray:
+    kind = np.dtype(kind)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def requests(block: int, keys: np.ndarray, shards: int, notes: np.ndarray | None = None) -> pd.DataFrame:
     """Rows that carry sorted distinct ``keys``, with a note for each, to their shards."""
     width = (1 << 64) // shards + 1
     inner = np.array([width * k for k in range(1, shards)], np.uint64)
     cuts = [0, *np.searchsorted(keys, inner).tolist(), len(keys)]
     rows = [
-        (shard, block, keys[a:b].tobytes(), b"" if notes is None else notes[a:b].tobytes())
+        (shard, block, packed(keys[a:b]), b"" if notes is None else packed(notes[a:b]))
         for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
         if a < b
     ]
     return pd.DataFrame(rows, columns=["shard", "block", "keys", "notes"])
 
 
+def forward(block: int, answers: np.ndarray) -> pd.DataFrame:
+    """A row that brings a block's earlier answers to its next step, as those of shard -1."""
+    return pd.DataFrame({"shard": [-1 - block], "block": [block], "keys": [b""], "notes": [packed(answers)]})
+
+
 def answer(asked: DataFrame, decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], notes: np.dtype | str = "u1") -> DataFrame:
     """``decide(keys, notes, blocks)`` gets all keys of a shard, sorted by key, and gives an answer for each."""
 
     def decide_shard(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["shard"].iloc[0] < 0:
+            return pd.DataFrame({"block": rows["block"], "shard": -1, "answers": rows["notes"]})
         sizes = rows["keys"].map(len).to_numpy() // 8
-        keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-        noted = np.frombuffer(b"".join(rows["notes"]), notes)
+        keys = np.concatenate([unpacked(k, np.uint64) for k in rows["keys"]])
+        noted = np.concatenate([unpacked(n, notes) for n in rows["notes"]])
         order = np.argsort(keys, kind="stable")
         found = decide(keys[order], noted[order] if len(noted) else noted, np.repeat(rows["block"].to_numpy(), sizes)[order])
         answers = np.empty_like(found)
         answers[order] = found
         parts = np.split(answers, np.cumsum(sizes)[:-1])
-        return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "answers": [p.tobytes() for p in parts]})
+        return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "answers": [packed(p) for p in parts]})
 
     return asked.groupBy("shard").applyInPandas(decide_shard, ANSWERS)
 
 
 def answers_of(rows: pd.DataFrame, kind: np.dtype | str) -> np.ndarray:
     """The answers to a block's sorted keys, in their order."""
-    return np.frombuffer(b"".join(rows.sort_values("shard")["answers"]), kind)
+    return np.concatenate([np.zeros(0, kind), *(unpacked(a, kind) for a in rows.sort_values("shard")["answers"])])
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,12 +15,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskline.llm.hashing import SpanHash, mix
-from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, requests, runs
+from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, forward, requests, runs
 from riskline.llm.work import blocks, joined_bytes, ragged
-from riskline.session import work_root
 
 TRIGGER_BYTES = 32
 FIRST, LATER, MIXED = range(3)
@@ -177,7 +175,6 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     a cut has split) and ``row_key``.  Null and empty texts have no bytes.  Of
     rows with one id, an arbitrary but fixed one comes first.
     """
-    work_root(documents.sparkSession)
     texts, shards = deal_into_blocks(documents)
 
     def ask_triggers(rows: pd.DataFrame) -> pd.DataFrame:
@@ -185,13 +182,14 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         return requests(int(rows["block"].iloc[0]), block.distinct, shards, block.triggers())
 
     def ask_strings(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        hashes, docs = _Block(rows, length).strings(answers_of(replies, np.uint8))
+        codes, block = answers_of(replies, np.uint8), int(rows["block"].iloc[0])
+        hashes, docs = _Block(rows, length).strings(codes)
         distinct, first = np.unique(hashes, return_index=True)
-        return requests(int(rows["block"].iloc[0]), distinct, shards, docs[first])
+        return pd.concat([forward(block, codes), requests(block, distinct, shards, docs[first])])
 
     def remove(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         block = _Block(rows, length)
-        of_triggers, of_strings = (answers_of(replies[replies["strings"] == k], np.uint8) for k in (False, True))
+        of_triggers, of_strings = (answers_of(replies[(replies["shard"] >= 0) == k], np.uint8) for k in (False, True))
         out = []
         for text, spans in zip(block.texts, block.repeats(of_triggers, of_strings), strict=True):
             data = text.encode("utf-8", "surrogatepass")
@@ -203,8 +201,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         return found.assign(row_key=block.rows["row_key"].array)
 
     by_block = texts.groupBy("block")
-    of_triggers = answer(by_block.applyInPandas(ask_triggers, REQUESTS), _judge_triggers, _NOTE).checkpoint()
+    of_triggers = answer(by_block.applyInPandas(ask_triggers, REQUESTS), _judge_triggers, _NOTE)
     of_strings = answer(by_block.cogroup(of_triggers.groupBy("block")).applyInPandas(ask_strings, REQUESTS), _judge_strings, "<i8")
-    replies = of_triggers.withColumn("strings", F.lit(False)).unionAll(of_strings.withColumn("strings", F.lit(True)))
     schema = "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary, rest string, row_key long"
-    return by_block.cogroup(replies.groupBy("block")).applyInPandas(remove, schema)
+    return by_block.cogroup(of_strings.groupBy("block")).applyInPandas(remove, schema)
