@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskline.llm.lookup import materialized
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node it is linked with) of all ends of ``links``.
@@ -16,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     high, low = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
-    edges = links.where(F.col(a) != F.col(b)).select(high, low).distinct().checkpoint()
+    edges = materialized(links.where(F.col(a) != F.col(b)).select(high, low).distinct())
     before = None
     while True:
         both = edges.unionAll(edges.select("low", "high")).toDF("node", "next")
@@ -24,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("next > node").join(least, "node").select(F.col("next").alias("high"), F.col("least").alias("low")).distinct()
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         moved = large.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges = least.toDF("high", "low").unionAll(moved).distinct().checkpoint()
+        edges = materialized(least.toDF("high", "low").unionAll(moved).distinct())
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.hashing import mix
-from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, requests, runs, unpacked
+from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, materialized, requests, runs, unpacked
 from riskline.llm.words import Words
 from riskline.llm.work import blocks
 from riskline.session import work_root
@@ -98,7 +98,7 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
         return requests(int(rows["block"].iloc[0]), pairs, shards, counts.astype(np.int64))
 
     by_block = texts.groupBy("block")
-    of_tokens = answer(by_block.applyInPandas(ask_tokens, REQUESTS), _sums_told_once, np.int64).checkpoint()
+    of_tokens = materialized(answer(by_block.applyInPandas(ask_tokens, REQUESTS), _sums_told_once, np.int64))
     tallies = of_tokens.select("answers").mapInPandas(_tally, "n long, v long, once long, twice long")
     n, v, once, twice = (int(x or 0) for x in tallies.agg(*map(F.sum, tallies.columns)).first())
     # The share of counts that known tokens leave to unknown ones, by how many were seen once and twice.

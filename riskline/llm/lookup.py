@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 # UTF-8 bytes of text in a block.
 BLOCK_BYTES = 4 << 20
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 REQUESTS = "shard int, block int, keys binary, notes binary"
 ANSWERS = "block int, shard int, answers binary"
@@ -37,6 +38,21 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """``rows.checkpoint()``, after which the shuffle files that it took are deleted at once.
+
+    Otherwise they stay until the driver's JVM happens to collect garbage, and a job of many
+    steps holds several times its input on disk.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        return rows.select("*").checkpoint()  # a plan keeps the setting that it was made under
+    finally:
+        conf.set(_CLEAN_UP, before)
+
+
 def packed(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes, and so on: most of these runs compress well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes() if len(values) else b""

@@ -1,8 +1,8 @@
 """Documents whose word shingles overlap by a Jaccard similarity, joined with PartEnum signatures.
 
 Sets of about one size are at most some number of elements apart.  A hash deals the shingles
-into so many groups of three parts that at least one group has at most one difference; two
-of its parts are then equal in both sets.  So every choice of two parts of a group is a
+into so many groups of three parts that at least one group has at most one difference; two of its
+parts are then equal in both sets.  So every choice of all parts of a group but one is a
 signature, and similar sets share one.  Signatures only propose pairs: a sketch rejects most
 of the wrong ones, and the sets themselves decide.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.components import connected_components
 from riskline.llm.hashing import mix
-from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, requests, runs
+from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, materialized, requests, runs
 from riskline.llm.words import shingle_sets
 from riskline.session import work_root
 
@@ -30,7 +30,9 @@ SIMILARITY = 80  # percent
 WORDS = 5
 # Ways to deal the shingles into parts; a set tries the next one while too many parts are empty.
 _DEALS = 24
+_PARTS = 3  # of a group
 _SKETCH_WORDS = 8
+_LOW, _HIGH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def _farthest(size: int) -> int:
@@ -49,8 +51,9 @@ def _bands(size: int) -> list[tuple[int, int]]:
     return [bands[-1], *([bands[-2]] if len(bands) > 1 and size <= bands[-2][1] * 100 // SIMILARITY else [])]
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """PartEnum signatures of a set of hashes."""
+def signatures(shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """PartEnum signatures of a set of hashes, in lists.  With each list comes the least
+    number of them that a similar set shares, if it shares any."""
     found = []
     for band, most in _bands(len(shingles)):
         apart = _farthest(most)
@@ -62,20 +65,21 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         for deal in range(_DEALS):
             salt = np.uint64((band * _DEALS + deal + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
             mixed = mix(shingles ^ salt)
-            part = ((mixed >> np.uint64(32)) * np.uint64(3 * groups) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(part)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed[order], dtype=np.uint64)])
-            cuts = np.searchsorted(part[order], np.arange(3 * groups + 1))
-            content, size = np.diff(sums[cuts]).reshape(-1, 3), np.diff(cuts).reshape(-1, 3)
-            # Two of three parts: all but one.
+            part = ((mixed >> np.uint64(32)) * np.uint64(_PARTS * groups) >> np.uint64(32)).astype(np.int64)
+            # Sums of 26 bits are exact in floating point.
+            low, high = (np.bincount(part, (mixed >> np.uint64(k)) & np.uint64((1 << 26) - 1), _PARTS * groups).astype(np.uint64) for k in (0, 26))
+            content = (low * _LOW + high * _HIGH).reshape(-1, _PARTS)
+            size = np.bincount(part, minlength=_PARTS * groups).reshape(-1, _PARTS)
+            # All parts of a group but one.
             content, size = content.sum(axis=1, keepdims=True) - content, size.sum(axis=1, keepdims=True) - size
-            keys = mix(content.ravel() ^ mix(salt + np.arange(3 * groups, dtype=np.uint64)))
-            empty = size.ravel() == 0
-            last = deal == _DEALS - 1
-            found.append(keys if last else keys[~empty])
-            if (size == 0).any(axis=1).sum() <= spare:
+            keys = mix(content.ravel() ^ mix(salt + np.arange(_PARTS * groups, dtype=np.uint64)))
+            sparse = int((size == 0).any(axis=1).sum())
+            if sparse <= spare:
+                # At least spare + 1 groups have one difference at most.
+                found.append((keys[size.ravel() > 0], spare + 1 - sparse))
                 break
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+            found.append((keys if deal == _DEALS - 1 else keys[size.ravel() > 0], 1))
+    return found
 
 
 def _sketch(shingles: np.ndarray) -> list[int]:
@@ -93,11 +97,20 @@ class _Block:
         self.digests = np.array([int(mix(s).sum(dtype=np.uint64)) if len(s) else 0 for s in self.sets], np.uint64)
         first = np.unique(self.digests, return_index=True)[1]
         self.signed = [i for i in sorted(first.tolist()) if len(self.sets[i])]
-        signed = [signatures(self.sets[i]) for i in self.signed]
-        self.owners = np.repeat(self.signed, [len(s) for s in signed]).astype(np.int64)
-        self.all = np.concatenate(signed) if signed else np.zeros(0, np.uint64)
+        lists = [(i, keys, least) for i in self.signed for keys, least in signatures(self.sets[i])]
+        self.owners = np.array([i for i, _, _ in lists], np.int64)
+        self.least = np.array([least for _, _, least in lists], np.int64)
+        self.lists = np.repeat(np.arange(len(lists)), [len(keys) for _, keys, _ in lists])
+        self.all = np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys, _ in lists)])
         self.keys, self.at, self.times = np.unique(self.all, return_inverse=True, return_counts=True)
 
+    def shared(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures that can join their set with another one, and the places of the sets."""
+        shared = (elsewhere | (self.times > 1))[self.at]
+        enough = np.bincount(self.lists, shared, len(self.least)) >= self.least
+        shared &= enough[self.lists]
+        return self.all[shared], self.owners[self.lists[shared]]
+
 
 def _shared(keys: np.ndarray, _: np.ndarray, __: np.ndarray) -> np.ndarray:
     first, run = runs(keys)
@@ -121,26 +134,18 @@ def _similar(pairs: DataFrame, described: DataFrame) -> DataFrame:
     return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * SIMILARITY).select("a", "b")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.8.
-
-    Words are runs of characters other than ASCII white space, with A-Z in lower case; a text
-    of fewer than five words is one shingle, one without words has none and no links.
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to,
-    the document's own without any), ``first`` (whether it is that document) and ``row_key``.
-    Rows may repeat an id; a null id sorts first.
-    """
-    work_root(documents.sparkSession)
+def _described(documents: DataFrame) -> DataFrame:
+    """One line per document: its set, if it may have a partner, and the signatures it shares."""
     texts, shards = deal_into_blocks(documents)
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        return requests(int(rows["block"].iloc[0]), _Block(rows["text"].tolist()).keys, shards)
+        # The first 48 bits tell well enough which signatures may be shared.
+        return requests(int(rows["block"].iloc[0]), _Block(rows["text"].tolist()).keys & ~np.uint64(0xFFFF), shards)
 
     def describe(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        """One line per document with its set, and the signatures that it shares."""
         block = _Block(rows["text"].tolist())
-        shared = ((answers_of(replies, np.uint8) > 0) | (block.times > 1))[block.at]
-        kept, owners = block.all[shared].view(np.int64), block.owners[shared]
+        kept, owners = block.shared(answers_of(replies, np.uint8) > 0)
+        kept = kept.view(np.int64)
         cuts = np.searchsorted(owners, np.arange(len(rows) + 1)).tolist()
         return pd.DataFrame(
             {
@@ -158,24 +163,42 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     by_block = texts.groupBy("block")
     asked = by_block.applyInPandas(ask, REQUESTS)
     schema = "row long, doc_id long, size long, digest long, sketch array<long>, set array<long>, signatures array<long>"
-    described = by_block.cogroup(answer(asked, _shared).groupBy("block")).applyInPandas(describe, schema).checkpoint()
+    return materialized(by_block.cogroup(answer(asked, _shared).groupBy("block")).applyInPandas(describe, schema))
 
-    # Equal sets: all with the first of them.
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.8.
+
+    Words are runs of characters other than ASCII white space, with A-Z in lower case; a text
+    of fewer than five words is one shingle, one without words has none and no links.
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to,
+    the document's own without any), ``first`` (whether it is that document) and ``row_key``.
+    Rows may repeat an id; a null id sorts first.
+    """
+    work_root(documents.sparkSession)
+    described = _described(documents)
     full = described.where("size > 0")
+
+    # Equal sets: all with the first of them.
     heads = full.groupBy("digest").agg(F.min("row").alias("b"), F.max("row").alias("other")).where("b < other")
     equal = full.join(heads, "digest").where("row != b").select(F.col("row").alias("a"), "b")
 
+    # Most signatures of a document are shared by the same others: each such group counts once.
     members = full.select("row", F.explode("signatures").alias("signature"))
-    leaders = members.groupBy("signature").agg(F.min("row").alias("b"))
-    tried = members.join(leaders, "signature").where("row != b").select(F.col("row").alias("a"), "b").distinct().checkpoint()
-    links = equal.unionAll(_similar(tried, full)).checkpoint()
+    identity = F.bit_xor(F.xxhash64("row")).alias("group")
+    groups = members.groupBy("signature").agg(F.min("row").alias("leader"), F.max("row").alias("last"), identity).where("leader < last")
+    members = materialized(members.join(groups, "signature").select("group", "leader", "row").distinct())
+
+    tried = members.where("row != leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
+    links = materialized(equal.unionAll(_similar(tried, full)))
     component = connected_components(links)
 
-    # Where a signature's documents are still in several components, compare across these.
-    placed = members.join(component, F.col("row") == F.col("node"), "left").select("signature", "row", F.coalesce("component", "row").alias("component"))
-    split = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_ = placed.join(split.select("signature"), "signature").join(full.select("row", "size", "sketch"), "row").checkpoint()
-    across = open_.alias("l").join(open_.alias("r"), "signature").where("l.component < r.component").where(_similar_enough("l", "r"))
+    # Where a group is still in several components, compare across these.
+    placed = members.join(component, F.col("row") == F.col("node"), "left").withColumn("component", F.coalesce("component", "row"))
+    split = placed.groupBy("group", "leader").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_ = placed.join(split, ["group", "leader"]).join(full.select("row", "size", "sketch"), "row")
+    open_ = materialized(open_.select("group", "leader", "row", "component", "size", "sketch"))
+    across = open_.alias("l").join(open_.alias("r"), ["group", "leader"]).where("l.component < r.component").where(_similar_enough("l", "r"))
     pairs = across.select(F.greatest("l.row", "r.row").alias("a"), F.least("l.row", "r.row").alias("b")).distinct()
     more = _similar(pairs.join(tried, ["a", "b"], "left_anti"), full)
     component = connected_components(links.unionAll(more))
