@@ -34,6 +34,8 @@ def _with_buckets(df: DataFrame, key: Column, buckets: int | None) -> DataFrame:
     probs = [i / n for i in range(1, n)]
     cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * n))
     splits = [float("-inf")] + sorted(set(c for c in cuts if c == c)) + [float("inf")]
+    if len(splits) < 3:  # no rows, or no key to cut at
+        return keyed.withColumn(_BUCKET, F.lit(0.0))
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
     return bucketizer.transform(keyed)
 

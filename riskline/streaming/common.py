@@ -21,13 +21,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def feed_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files ``<table>*.parquet`` of ``folder`` in arrival order, under the
-    table's declared schema (NaN read as null)."""
-    reader = (spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream ``<table>*.parquet`` of ``folder``, single files or folders of part files, in
+    arrival order, under the table's declared schema (NaN read as null)."""
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return feeds.clean_doubles(reader.parquet(folder), table)
+    return feeds.clean_doubles(reader.parquet(f"{folder}/{table}*.parquet"), table)
 
 
 def with_trigger(writer: DataStreamWriter, refresh: str | None) -> DataStreamWriter:

@@ -29,3 +29,8 @@ def test_running_totals_with_heavy_ties(spark):
     df = spark.createDataFrame([(i, s, w) for i, (s, w) in enumerate(values)], "i long, s double, w long")
     out = running_totals(df, ["s", "i"], {"cum": F.col("w")}, buckets=8).collect()
     assert sorted(r["cum"] for r in out) == list(range(1, 101))
+
+
+def test_empty_input_gives_empty_result(spark):
+    rows = spark.createDataFrame([], "id long, amount double")
+    assert ordinal(rows, ["id"]).collect() == []

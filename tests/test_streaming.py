@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskline.plans import portfolio, scoring, warehouse
 from riskline.sources import feeds
+from riskline.streaming.common import feed_stream
 from riskline.streaming import portfolio as sp
 from riskline.streaming import star as ss
 from riskline.streaming import underwrite as su
@@ -116,3 +117,12 @@ def test_stream_load_star_job_logs_batches_then_publishes_once(spark, data_dir,
     again = sorted(tuple(r) for r in ss.stream_load_star(spark, tables, SALT, os.path.join(scratch, "job")).collect())
     want = sorted(tuple(r) for r in warehouse.etl_load_star(spark, tables, SALT, os.path.join(scratch, "b")).collect())
     assert got == want and again == want
+
+
+def test_stream_reads_tables_stored_as_folders(spark, tables, scratch):
+    source = os.path.join(scratch, "in")
+    requests = spark.read.parquet(f"{tables}/underwriting_requests.parquet")
+    requests.repartition(3).write.parquet(f"{source}/underwriting_requests.parquet")
+    read = feed_stream(spark, source, "underwriting_requests").writeStream.format("memory").queryName("from_folder")
+    read.option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("from_folder").count() == requests.count()
