@@ -3,14 +3,15 @@ the stratified split and balanced class weights.
 
 Category levels are distinct non-null values ordered by code point; each column's
 first level is dropped (it is the baseline) and a null sets all of the column's
-indicators to 0.  The vocabulary is the only thing collected to the driver, and its
-size is checked.
+indicators to 0.  Rows find their levels by joins, so the vocabulary may have any size;
+only the number of indicators reaches the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ NUMERIC_FEATURES = (
     "bureau_score", "number_of_existing_loans", "total_debt", "past_due_days_max",
 )
 CATEGORICAL_FEATURES = ("loan_purpose", "employment_type", "housing_status")
-MAX_LEVELS = 10_000
 
 
 def labelled(view: DataFrame) -> DataFrame:
@@ -58,50 +58,52 @@ def one_hot_table(levels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Kept levels per categorical column, in indicator order."""
+    """The levels that have an indicator (column_name, level, position), and how many."""
 
-    levels: tuple[tuple[str, tuple[str, ...]], ...]
+    levels: DataFrame
+    width: int
 
     @staticmethod
-    def from_levels(levels: DataFrame) -> "Encoding":
-        n = levels.count()
-        if n > MAX_LEVELS:
-            raise ValueError(f"{n} category levels exceed the limit of {MAX_LEVELS}")
-        found: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
-        for r in levels.select("column_name", "level").collect():
-            found[r["column_name"]].append(r["level"])
-        return Encoding(tuple((c, tuple(sorted(found[c])[1:])) for c in CATEGORICAL_FEATURES))
+    def of(levels: DataFrame) -> "Encoding":
+        """From materialized levels, as they are read once for each categorical column."""
+        last = levels.agg(F.max("position")).first()[0]
+        return Encoding(levels, 0 if last is None else last + 1)
 
-    def indicator_columns(self) -> list[Column]:
-        return [F.when(F.col(c) == lvl, F.lit(1.0)).otherwise(F.lit(0.0))
-                for c, lvls in self.levels for lvl in lvls]
 
-    def names(self) -> list[str]:
-        return [f"{c}_{lvl}" for c, lvls in self.levels for lvl in lvls]
+def with_indicators(rows: DataFrame, encoding: Encoding, name: str = "indicators") -> DataFrame:
+    """Add the 0/1 indicators as one array.  Adaptive execution broadcasts a small
+    vocabulary and splits frequent levels of a large one."""
+    slots = []
+    for i, column in enumerate(CATEGORICAL_FEATURES):
+        own = encoding.levels.where(F.col("column_name") == column).select(
+            F.col("level").alias(f"_level_{i}"), F.col("position").alias(f"_slot_{i}"))
+        rows = rows.join(own, F.col(column) == F.col(f"_level_{i}"), "left").drop(f"_level_{i}")
+        slots.append(f"_slot_{i}")
+    if encoding.width == 0:
+        return rows.withColumn(name, F.array().cast("array<double>")).drop(*slots)
+    own_slots = F.array_compact(F.array(*slots))
+    flags = F.transform(F.sequence(F.lit(0), F.lit(encoding.width - 1)),
+                        lambda k: F.array_contains(own_slots, k).cast("double"))
+    return rows.withColumn(name, flags).drop(*slots)
 
-    def to_rows(self) -> list[tuple[str, int, str]]:
-        return [(c, i, lvl) for c, lvls in self.levels for i, lvl in enumerate(lvls)]
 
+def numeric_values() -> list[Column]:
+    """The numeric features as doubles, null as NaN."""
+    return [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in NUMERIC_FEATURES]
 
-def numeric_values(nan_for_null: bool = True) -> list[Column]:
-    out = []
-    for c in NUMERIC_FEATURES:
-        v = F.col(c).cast("double")
-        out.append(F.coalesce(v, F.lit(float("nan"))) if nan_for_null else v)
-    return out
 
-
-def feature_array(encoding: Encoding) -> Column:
-    """Nine numeric values (null as NaN) followed by the indicators."""
-    return F.array(*numeric_values(), *encoding.indicator_columns())
+def with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add ``features``: nine numeric values (null as NaN) followed by the indicators."""
+    rows = with_indicators(rows, encoding, "_indicators")
+    return rows.withColumn("features", F.concat(F.array(*numeric_values()), "_indicators")).drop("_indicators")
 
 
 def model_columns(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Wide numeric frame for the MLlib pipeline: ``num_<i>`` (null kept, imputed by
-    the pipeline) and ``ind_<j>`` indicator columns."""
-    nums = [F.col(c).cast("double").alias(f"num_{i}") for i, c in enumerate(NUMERIC_FEATURES)]
-    inds = [col.alias(f"ind_{j}") for j, col in enumerate(encoding.indicator_columns())]
-    return rows.select("*", *nums, *inds)
+    """Columns of the MLlib pipeline: ``num_<i>`` (null kept, imputed by the pipeline) and
+    the vector ``indicators``."""
+    nums = {f"num_{i}": F.col(c).cast("double") for i, c in enumerate(NUMERIC_FEATURES)}
+    rows = with_indicators(rows, encoding).withColumns(nums)
+    return rows.withColumn("indicators", array_to_vector("indicators"))
 
 
 def stratified_split(rows: DataFrame, label: str = "label", seed: int = 42,
@@ -126,9 +128,20 @@ def stratified_split(rows: DataFrame, label: str = "label", seed: int = 42,
     )
 
 
-def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
-    """(label, rows, weight) with weight = n_train / (labels present * rows)."""
-    counts = train.groupBy(label).agg(F.count("*").alias("rows"))
+def split_sizes(rows: DataFrame, label: str = "label", test_share: float = 0.2) -> DataFrame:
+    """(split, label, rows) as ``stratified_split`` deals them; they follow from the
+    number of rows per label, without ranking any."""
+    n = F.count("*")
+    test = F.round(F.lit(test_share) * n).cast("long")
+    sizes = rows.groupBy(label).agg(test.alias("_test"), (n - test).alias("_train"))
+    parts = F.array(F.struct(F.lit("test").alias("split"), F.col("_test").alias("rows")),
+                    F.struct(F.lit("train").alias("split"), F.col("_train").alias("rows")))
+    return sizes.select(label, F.inline(parts)).where("rows > 0").select("split", label, "rows")
+
+
+def class_weights(counts: DataFrame, label: str = "label") -> DataFrame:
+    """(label, rows, weight) with weight = n_train / (labels present * rows), from the
+    number of training rows per label."""
     everything = Window.partitionBy()
     return counts.select(
         label, "rows",

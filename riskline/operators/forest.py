@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +30,18 @@ class ForestSettings:
     # the data for deep trees.  Node-id caching avoids re-walking trees every pass.
     max_memory_mb: int = 1024
     cache_node_ids: bool = True
+    # Partitions of the training rows (None: as the split left them).  Each pass runs one
+    # task per partition, and row sampling follows partitions: set it for equal trees on
+    # clusters of different size.
+    partitions: int | None = None
 
 
 def build_pipeline(encoding: Encoding, settings: ForestSettings) -> Pipeline:
     nums = [f"num_{i}" for i in range(len(NUMERIC_FEATURES))]
     filled = [f"filled_{i}" for i in range(len(NUMERIC_FEATURES))]
-    inds = [f"ind_{j}" for j in range(len(encoding.names()))]
     imputer = Imputer(inputCols=nums, outputCols=filled, strategy="median")
-    assembler = VectorAssembler(inputCols=filled + inds, outputCol="features", handleInvalid="keep")
+    sized = VectorSizeHint(inputCol="indicators", size=encoding.width, handleInvalid="optimistic")
+    assembler = VectorAssembler(inputCols=[*filled, "indicators"], outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", weightCol="weight",
         numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed,
@@ -45,7 +49,7 @@ def build_pipeline(encoding: Encoding, settings: ForestSettings) -> Pipeline:
         cacheNodeIds=settings.cache_node_ids, probabilityCol="probability_vector",
         rawPredictionCol="raw_prediction", predictionCol="forest_prediction",
     )
-    return Pipeline(stages=[imputer, assembler, forest])
+    return Pipeline(stages=[imputer, sized, assembler, forest])
 
 
 @dataclass
@@ -59,32 +63,28 @@ class FittedForest:
         prob = vector_to_array("probability_vector").getItem(1)
         return out.withColumn("probability", prob).withColumn(
             "prediction", (F.col("probability") > 0.5).cast("int")
-        ).drop("features", "probability_vector", "raw_prediction", "forest_prediction",
-               *[c for c in out.columns if c.startswith(("num_", "filled_", "ind_"))])
+        ).drop("features", "probability_vector", "raw_prediction", "forest_prediction", "indicators",
+               *[c for c in out.columns if c.startswith(("num_", "filled_"))])
 
     def trees(self) -> list[tuple[int, int, int]]:
         forest = self.model.stages[-1]
         return [(i, t.depth, t.numNodes) for i, t in enumerate(forest.trees)]
 
     def save(self, path: str) -> None:
+        """Write the pipeline, then the vocabulary, whose presence marks a whole model."""
         self.model.write().overwrite().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
-        rows = self.encoding.to_rows()
-        spark.createDataFrame(rows, "column_name string, position int, level string").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/levels")
+        self.encoding.levels.write.mode("overwrite").parquet(f"{path}/levels")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedForest":
-        model = PipelineModel.load(f"{path}/pipeline")
-        found: dict[str, list[tuple[int, str]]] = {}
-        for r in spark.read.parquet(f"{path}/levels").collect():
-            found.setdefault(r["column_name"], []).append((r["position"], r["level"]))
-        from riskline.operators.features import CATEGORICAL_FEATURES
-        levels = tuple((c, tuple(lvl for _, lvl in sorted(found.get(c, [])))) for c in CATEGORICAL_FEATURES)
-        return FittedForest(model, Encoding(levels))
+        levels = spark.read.parquet(f"{path}/levels")
+        return FittedForest(PipelineModel.load(f"{path}/pipeline"), Encoding.of(levels))
 
 
 def fit(train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestSettings()) -> FittedForest:
     """Fit on rows carrying the raw feature columns, ``label`` (double) and ``weight``."""
-    model = build_pipeline(encoding, settings).fit(model_columns(train, encoding))
+    rows = model_columns(train, encoding)
+    if settings.partitions:
+        rows = rows.repartition(settings.partitions)
+    model = build_pipeline(encoding, settings).fit(rows)
     return FittedForest(model, encoding)

@@ -8,31 +8,27 @@ broken by the greatest ``row_seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.text import strip_ws
 
 
-def current_versions(feed: DataFrame, with_versions: bool = False) -> DataFrame:
-    """One row per ``application_id``: its current version.
+def current_versions(feed: DataFrame, *columns: str, with_versions: bool = False) -> DataFrame:
+    """One row per ``application_id``: ``columns`` (default: all) of its current version.
 
-    Exact re-sends are collapsed first (``dropDuplicates`` on ``row_seq``, which
-    combines map-side), so even one row re-sent millions of times reaches the next
-    step as a single row per task.  One hash shuffle on ``application_id`` and one sort
-    then feed a single window: rows are ordered by (ingested_at, row_seq), the last row
-    is the current version (``lead`` is null only there), and its ``dense_rank`` counts
-    the distinct versions.  Columns the caller does not use are pruned at the scan.
+    One aggregate keeps the row with the greatest (ingested_at, row_seq).  It combines
+    before its only shuffle, so re-sends and corrections of a single application, however
+    many, reach the next stage as one row per task.  Name the columns that are needed:
+    unused ones cannot be pruned from inside the aggregate.  ``with_versions`` adds how
+    many distinct versions (``row_seq`` values) were received.
     """
-    w = Window.partitionBy("application_id").orderBy("ingested_at", "row_seq")
-    marked = feed.dropDuplicates(["row_seq"]).withColumns(
-        {
-            "_next_seq": F.lead("row_seq", 1).over(w),
-            "versions": F.dense_rank().over(w).cast("long"),
-        }
-    )
-    current = marked.where(F.col("_next_seq").isNull()).drop("_next_seq")
-    return current if with_versions else current.drop("versions")
+    kept = [c for c in columns or feed.columns if c != "application_id"]
+    found = [F.max_by(F.struct(*kept), F.struct("ingested_at", "row_seq")).alias("_current")]
+    if with_versions:
+        found.append(F.count_distinct("row_seq").alias("versions"))
+    grouped = feed.groupBy("application_id").agg(*found)
+    return grouped.select("application_id", "_current.*", *["versions"] * with_versions)
 
 
 # Row checks of the raw feed.  Reasons are listed in this alphabetical order.

@@ -19,6 +19,19 @@ REQUIRED = (
     ("loan_amount", "loan_amount_missing"),
     ("interest_rate", "interest_rate_missing"),
     ("loan_term_months", "loan_term_missing"),
+    ("application_id", "application_id_missing"),
+    ("application_date", "application_date_missing"),
+)
+# Nor when one of these texts is longer than its warehouse column.
+LIMITED = tuple(
+    (column, width)
+    for table in ("dim_customers", "fact_loan_applications") for column, width in schemas.MAX_LENGTH[table]
+    if column not in ("customer_id", "loan_status")
+)
+# The feed's columns that decide whether an application can be loaded.
+CHECKED_COLUMNS = (
+    "nik", "income_annual", "loan_amount", "interest_rate", "loan_term_months", "application_date",
+    "employment_type", "housing_status", "loan_purpose",
 )
 
 
@@ -49,63 +62,92 @@ class StarLoad:
                 "fact_loan_applications": self.fact}
 
 
-def typed(prepared: DataFrame) -> DataFrame:
-    """Money and rates cast to the warehouse types (NaN and overflow become null)."""
-    return prepared.withColumns({
-        "income_annual": to_money("income_annual"),
-        "total_debt": to_money("total_debt"),
-        "loan_amount": to_money("loan_amount"),
-        "interest_rate": to_rate("interest_rate"),
-    })
+def typed(rows: DataFrame) -> DataFrame:
+    """Money and rates, as far as ``rows`` has them, cast to the warehouse types (NaN and
+    overflow become null)."""
+    casts = {"income_annual": to_money, "total_debt": to_money, "loan_amount": to_money, "interest_rate": to_rate}
+    return rows.withColumns({c: cast(c) for c, cast in casts.items() if c in rows.columns})
 
 
 def quarantine_reasons() -> Column:
-    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(r)) for c, r in REQUIRED]))
+    missing = [F.when(F.col(c).isNull(), F.lit(r)) for c, r in REQUIRED]
+    too_long = [F.when(F.char_length(c) > width, F.lit(f"{c}_too_long")) for c, width in LIMITED]
+    return F.array_compact(F.array(*missing, *too_long))
 
 
-def loadable_facts(current: DataFrame, salt: str) -> DataFrame:
-    """Loadable current applications with the fact columns only: pseudonymised and
-    typed, without the age imputation that only the customer dimension needs."""
-    from riskline.functions.privacy import pseudonym
+def checked(rows: DataFrame) -> DataFrame:
+    """Pseudonymised current applications, typed, with the ``reasons`` not to load them."""
+    return typed(rows).withColumn("reasons", quarantine_reasons())
 
-    rows = current.select(
-        "row_seq", "application_id", pseudonym("nik", salt).alias("customer_id"),
-        to_money("income_annual").alias("income_annual"), to_money("loan_amount").alias("loan_amount"),
-        to_rate("interest_rate").alias("interest_rate"), F.col("loan_term_months").cast("int"),
-        "loan_purpose", "application_date", "is_default",
-    )
-    return rows.where(F.size(quarantine_reasons()) == 0)
 
-
-def split_star(prepared_typed: DataFrame, load_time: Column) -> StarLoad:
-    """Split typed, prepared applications into the star and a quarantine.
+def split_star(current: DataFrame, load_time: Column) -> StarLoad:
+    """Split pseudonymised current applications into the star and a quarantine.
 
     Credit keys are numbered 1..n over the loadable rows in row_seq order; facts take
-    the key of the credit row built from the same application.  ``prepared_typed``
-    should be materialized (the load checkpoints it), as it is read several times.
+    the key of the credit row built from the same application.  ``current`` should be
+    materialized (the load checkpoints it), as it is read several times.
     """
-    marked = prepared_typed.withColumn("_reasons", quarantine_reasons())
-    loadable = marked.where(F.size("_reasons") == 0).drop("_reasons")
-    quarantine = marked.where(F.size("_reasons") > 0).select(
-        "row_seq", "application_id", F.col("_reasons").alias("reasons"))
+    marked = checked(current)
+    loadable = marked.where(F.size("reasons") == 0)
+    quarantine = marked.where(F.size("reasons") > 0).select("row_seq", "application_id", "reasons")
     # Credit rows and facts both read the keyed rows: keep them for the load.
     keyed = ordinal(loadable, ["row_seq"], name="credit_history_id", materialize=False).persist()
-    customers = star.customers(loadable).withColumn("created_at", load_time)
-    credit = keyed.select(
-        "credit_history_id", "customer_id", "bureau_score", "number_of_existing_loans",
-        "total_debt", "past_due_days_max", load_time.alias("updated_at"))
-    fact = keyed.select(
-        "application_id", "customer_id", "credit_history_id", "loan_amount", "interest_rate",
-        F.col("loan_term_months").cast("int"), "loan_purpose", "application_date",
-        star.loan_status("is_default").alias("loan_status"), "is_default",
-        load_time.alias("created_at"))
-    return StarLoad(
-        customers.select([f.name for f in schemas.DIM_CUSTOMERS.fields]),
-        credit,
-        fact,
-        quarantine,
-        [keyed],
-    )
+    return StarLoad(new_customers(current, load_time), credit_table(keyed, load_time),
+                    fact_table(keyed, load_time), quarantine, [keyed])
+
+
+def new_customers(current: DataFrame, load_time: Column) -> DataFrame:
+    """The customer dimension of the loadable applications among ``current``.  Only this
+    table needs ages, whose median covers applications that cannot be loaded too."""
+    loadable = checked(star.completed(current)).where(F.size("reasons") == 0)
+    return star.customers(loadable).withColumn("created_at", load_time).select(schemas.DIM_CUSTOMERS.names)
+
+
+def credit_table(keyed: DataFrame, load_time: Column) -> DataFrame:
+    """Credit-history rows of applications that carry their ``credit_history_id``."""
+    return keyed.withColumn("updated_at", load_time).select(schemas.DIM_CREDIT_HISTORY.names)
+
+
+def fact_table(keyed: DataFrame, load_time: Column) -> DataFrame:
+    """Loan facts of applications that carry their ``credit_history_id``."""
+    return keyed.withColumns({
+        "loan_term_months": F.col("loan_term_months").cast("int"),
+        "loan_status": star.loan_status("is_default"),
+        "created_at": load_time,
+    }).select(schemas.FACT_LOAN_APPLICATIONS.names)
+
+
+def merge_star(base: dict[str, DataFrame], current: DataFrame, load_time: Column) -> list[tuple[str, DataFrame]]:
+    """The star ``base`` with the loadable applications among ``current`` upserted.
+
+    A fact whose application is among them is replaced by its current version; other
+    facts stay, repeats included.  An application keeps the credit row that only its own
+    facts refer to; otherwise it gets a key above all existing ones, so that merging the
+    same applications again changes nothing.  Customers already present stay as they are.
+    ``current`` should be materialized, as it is read several times.
+    """
+    customers, credit, facts = (base[t] for t in schemas.STAR_TABLES)
+    loadable = checked(current).where(F.size("reasons") == 0)
+    owners = facts.where(F.col("credit_history_id").isNotNull()).groupBy("credit_history_id").agg(
+        F.min("application_id").alias("application_id"), F.max("application_id").alias("_last"))
+    owned = owners.where(F.col("application_id") == F.col("_last")).groupBy("application_id").agg(
+        F.min("credit_history_id").alias("credit_history_id"))
+    matched = loadable.join(owned, "application_id", "left")
+
+    keys = credit.select("credit_history_id").unionByName(facts.select("credit_history_id"))
+    highest = keys.agg(F.max("credit_history_id")).first()[0] or 0
+    added = ordinal(matched.where(F.col("credit_history_id").isNull()), ["row_seq"], name="_position")
+    added = added.withColumn("credit_history_id", F.col("_position") + highest).drop("_position")
+    keyed = matched.where(F.col("credit_history_id").isNotNull()).unionByName(added)
+
+    arrived = new_customers(current, load_time).join(customers, "customer_id", "left_anti")
+    return [
+        ("dim_customers", customers.unionByName(arrived)),
+        ("dim_credit_history", credit.join(keyed, "credit_history_id", "left_anti")
+            .unionByName(credit_table(keyed, load_time))),
+        ("fact_loan_applications", facts.join(loadable, "application_id", "left_anti")
+            .unionByName(fact_table(keyed, load_time))),
+    ]
 
 
 def load_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -120,8 +162,8 @@ def load_violations(tables: dict[str, DataFrame]) -> DataFrame:
         parts[table] = [nulls, dups]
     for _, child, ccol, parent, pcol in schemas.FOREIGN_KEYS:
         parents = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull()).distinct()
-        orphans = (tables[child].select(ccol).where(F.col(ccol).isNotNull())
-                   .join(parents, ccol, "left_anti").agg(F.count("*").alias("n")))
+        children = tables[child].where(F.col(ccol).isNotNull()).groupBy(ccol).agg(F.count("*").alias("n"))
+        orphans = children.join(parents, ccol, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
         parts[child].append(orphans)
     out = None
     for table, counts in parts.items():

@@ -25,31 +25,24 @@ def loan_status(is_default: Column | str) -> Column:
     return F.when(c == 1, F.lit("Default")).otherwise(F.lit("Approved"))
 
 
-def prepare(current: DataFrame, salt: str | None) -> DataFrame:
-    """Current applications with ``customer_id``, an imputed whole age and employment
-    type filled in; raw personal columns are dropped here.  Without a salt (rows that
-    are only scored, never stored) ``customer_id`` is null."""
-    imputed = impute_with_median(current, "age")
-    customer = pseudonym("nik", salt) if salt else F.lit(None).cast("string")
-    return imputed.select(
-        "row_seq",
-        "application_id",
-        customer.alias("customer_id"),
-        whole_age("age").alias("age"),
-        "income_annual",
-        F.coalesce("employment_type", F.lit(UNKNOWN_EMPLOYMENT)).alias("employment_type"),
-        "housing_status",
-        "bureau_score",
-        "number_of_existing_loans",
-        "total_debt",
-        "past_due_days_max",
-        "loan_amount",
-        "interest_rate",
-        "loan_term_months",
-        "loan_purpose",
-        "is_default",
-        "application_date",
-    )
+# What the star needs of a current application, besides its application_id.
+SOURCE_COLUMNS = (
+    "row_seq", "nik", "age", "income_annual", "employment_type", "housing_status", "bureau_score",
+    "number_of_existing_loans", "total_debt", "past_due_days_max", "loan_amount", "interest_rate",
+    "loan_term_months", "loan_purpose", "is_default", "application_date",
+)
+
+
+def pseudonymised(rows: DataFrame, salt: str) -> DataFrame:
+    """``customer_id`` in place of the raw personal columns."""
+    return rows.withColumn("customer_id", pseudonym("nik", salt)).drop("nik", "name", "email")
+
+
+def completed(current: DataFrame) -> DataFrame:
+    """Missing ages take the median of all current applications, as whole years, and
+    missing employment types become 'Unknown'."""
+    aged = impute_with_median(current, "age").withColumn("age", whole_age("age")).drop("imputed")
+    return aged.fillna({"employment_type": UNKNOWN_EMPLOYMENT})
 
 
 def customers(prepared: DataFrame) -> DataFrame:

@@ -21,13 +21,14 @@ DECILES = tuple(round(i / 10, 1) for i in range(1, 10))
 
 def approx_median_age(spark: SparkSession, tables_dir: str, accuracy: int = ACCURACY) -> DataFrame:
     """Approximate median of the non-null ages of current applications."""
-    cur = current_applications(spark, tables_dir)
+    cur = current_applications(spark, tables_dir, "age")
     return cur.agg(F.percentile_approx("age", 0.5, accuracy).cast("double").alias("median_age"))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = ACCURACY) -> DataFrame:
     """Approximate deciles of the scorecard score over current applications."""
-    cur = current_applications(spark, tables_dir)
+    cur = current_applications(
+        spark, tables_dir, "past_due_days_max", "bureau_score", "number_of_existing_loans")
     score = scoring.risk_score("past_due_days_max", "bureau_score", "number_of_existing_loans")
     qs = cur.select(score.alias("score")).agg(
         F.percentile_approx("score", list(DECILES), accuracy).alias("v"))
@@ -37,6 +38,6 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers (trimmed, non-blank national IDs) per cohort."""
-    cur = with_cohort(current_applications(spark, tables_dir))
+    cur = with_cohort(current_applications(spark, tables_dir, "application_date", "nik"))
     return cur.groupBy("cohort_month").agg(
         F.approx_count_distinct(blank_to_null("nik"), rsd).cast("long").alias("customers"))

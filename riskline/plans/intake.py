@@ -15,16 +15,16 @@ from riskline.settings import DEFAULT_EMAIL_PLACEHOLDER
 from riskline.sources import feeds
 
 
-def current_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every application in the feed (NaN read as null)."""
-    return current_versions(feeds.applications(spark, tables_dir))
+def current_applications(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``application_id`` and ``columns`` (default: all) of every application's current
+    version (NaN read as null)."""
+    return current_versions(feeds.applications(spark, tables_dir), *columns)
 
 
 def dedupe_raw_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per application_id: the current version's row_seq and ingested_at, and
     how many distinct versions (row_seq values) were received."""
-    cur = current_versions(feeds.applications(spark, tables_dir), with_versions=True)
-    return cur.select("application_id", "row_seq", "ingested_at", "versions")
+    return current_versions(feeds.applications(spark, tables_dir), "row_seq", "ingested_at", with_versions=True)
 
 
 DEDUPE_RAW_APPLICATIONS_SQL = CURRENT + """
@@ -61,7 +61,7 @@ SELECT row_seq, application_id, len(reasons) = 0 AS valid, reasons FROM r"""
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current applications with null ages replaced by the exact median age."""
-    cur = current_applications(spark, tables_dir).select("application_id", "age")
+    cur = current_applications(spark, tables_dir, "age")
     return impute_with_median(cur, "age").select("application_id", "age", "imputed")
 
 
@@ -75,7 +75,7 @@ FROM cur, m"""
 def impute_constant(spark: SparkSession, tables_dir: str,
                     email_placeholder: str = DEFAULT_EMAIL_PLACEHOLDER) -> DataFrame:
     """Current applications with null employment type and e-mail filled in."""
-    cur = current_applications(spark, tables_dir).select("application_id", "employment_type", "email")
+    cur = current_applications(spark, tables_dir, "employment_type", "email")
     return impute_constants(cur, email_placeholder)
 
 
@@ -88,8 +88,8 @@ FROM cur"""
 def conform_schema(spark: SparkSession, tables_dir: str, load_time: str = "2026-06-01 00:00:00") -> DataFrame:
     """Current applications cast to the fact types with declared defaults for the
     columns the feed lacks (loan_status, created_at)."""
-    cur = current_applications(spark, tables_dir).select(
-        "application_id", "loan_amount", "interest_rate", "loan_term_months",
+    cur = current_applications(
+        spark, tables_dir, "loan_amount", "interest_rate", "loan_term_months",
         "loan_purpose", "application_date", "is_default",
     )
     return conform_fact(cur, F.lit(load_time).cast("timestamp_ntz"))

@@ -37,15 +37,17 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoding_for(rows: DataFrame) -> fx.Encoding:
-    return fx.Encoding.from_levels(fx.level_counts(rows))
+    """The indicators of ``rows``; the vocabulary is written to the checkpoint folder."""
+    work_root(rows.sparkSession)
+    table = fx.one_hot_table(fx.level_counts(rows)).where(~F.col("dropped"))
+    return fx.Encoding.of(table.select("column_name", "level", "position").checkpoint(eager=True))
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """application_id, label and the feature list of every labelled training row."""
     rows = labelled_rows(spark, tables_dir)
-    enc = encoding_for(rows)
-    return rows.select("application_id", F.col("is_default").cast("double").alias("label"),
-                       fx.feature_array(enc).alias("features"))
+    return fx.with_features(rows, encoding_for(rows)).select(
+        "application_id", F.col("is_default").cast("double").alias("label"), "features")
 
 
 def split_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -58,38 +60,51 @@ def stratified_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     return split_rows(spark, tables_dir, seed).select("application_id", "label", "split")
 
 
+def training_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labels = labelled_rows(spark, tables_dir).select(F.col("is_default").cast("int").alias("label"))
+    return fx.split_sizes(labels)
+
+
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (split, label)."""
-    return split_rows(spark, tables_dir).groupBy("split", "label").agg(F.count("*").alias("rows"))
+    return training_sizes(spark, tables_dir)
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse-frequency weight of each class in the training split."""
-    train = split_rows(spark, tables_dir).where(F.col("split") == "train")
-    return fx.class_weights(train, "label")
+    return fx.class_weights(training_sizes(spark, tables_dir).where("split = 'train'"))
 
 
 def _model_dir(spark: SparkSession, tables_dir: str, settings: fr.ForestSettings) -> str:
-    return job_dir(spark, "models", tables_dir, repr(settings))
-
-
-def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
-                 settings: fr.ForestSettings | None = None) -> fr.FittedForest:
-    """Fit the weighted forest on the training split (split and forest use ``seed``)
-    and save it with its category vocabulary."""
+    """The model's folder, named for its settings and the content of the star (row count
+    and sum of row hashes per table), so that changed data never meets an outdated model."""
+    content = []
+    for table in feeds.star(spark, tables_dir):
+        row_hash = F.xxhash64(*table.columns).cast("decimal(38,0)")
+        content.append(str(tuple(table.agg(F.count("*"), F.sum(row_hash)).first())))
+    return job_dir(spark, "models", tables_dir, repr(settings), *content)
+
+
+def _split_and_fit(spark: SparkSession, tables_dir: str, seed: int,
+                   settings: fr.ForestSettings | None) -> tuple[fr.FittedForest, DataFrame]:
+    """Fit the weighted forest on the training split (split and forest use ``seed``), save
+    it with its category vocabulary, and return it with the split rows."""
     settings = settings or fr.ForestSettings(seed=seed)
     rows = split_rows(spark, tables_dir, seed).persist()
     try:
-        enc = encoding_for(rows)
-        train = rows.where(F.col("split") == "train")
-        weights = fx.class_weights(train, "label").select("label", "rows", "weight").collect()
-        table = spark.createDataFrame([(r["label"], r["weight"]) for r in weights], "label int, weight double")
-        train = train.join(F.broadcast(table), "label").withColumn("label", F.col("label").cast("double"))
-        fitted = fr.fit(_right_sized(train, sum(r["rows"] for r in weights)), enc, settings)
+        weights = fx.class_weights(fx.split_sizes(rows).where("split = 'train'")).select("label", "weight")
+        train = rows.where("split = 'train'").join(F.broadcast(weights), "label")
+        fitted = fr.fit(train.withColumn("label", F.col("label").cast("double")), encoding_for(rows), settings)
     finally:
         rows.unpersist()
     fitted.save(_model_dir(spark, tables_dir, settings))
-    return fitted
+    return fitted, rows
+
+
+def train_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
+                 settings: fr.ForestSettings | None = None) -> fr.FittedForest:
+    """The forest fitted on the training split, and saved."""
+    return _split_and_fit(spark, tables_dir, seed, settings)[0]
 
 
 def _saved(spark: SparkSession, path: str) -> bool:
@@ -100,20 +115,6 @@ def _saved(spark: SparkSession, path: str) -> bool:
         return False
 
 
-ROWS_PER_TRAINING_PARTITION = 100_000
-
-
-def _right_sized(train: DataFrame, rows: int) -> DataFrame:
-    """Every forest pass runs one task per partition, so a small training set spread
-    over many shuffle partitions pays mostly task overhead.  Merge partitions down to
-    about ``ROWS_PER_TRAINING_PARTITION`` rows each, never below the cluster's
-    parallelism and never above the current count (large inputs stay as they are)."""
-    spark = train.sparkSession
-    current = train.rdd.getNumPartitions()
-    wanted = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TRAINING_PARTITION + 1)
-    return train.coalesce(wanted) if wanted < current else train
-
-
 def fitted_forest(spark: SparkSession, tables_dir: str, seed: int = 42,
                   settings: fr.ForestSettings | None = None) -> fr.FittedForest:
     """The saved forest for this input folder and settings, trained first when absent."""
@@ -209,8 +210,8 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = 42,
 
     Errors propagate: a failed step fails the job instead of being logged and ignored.
     """
-    fitted = train_forest(spark, tables_dir, seed, settings)
-    test = split_rows(spark, tables_dir, seed).where(F.col("split") == "test")
+    fitted, rows = _split_and_fit(spark, tables_dir, seed, settings)
+    test = rows.where("split = 'test'")
     preds = fitted.predict(test).select("label", "probability", "prediction").persist()
     auc = metrics.roc_auc(preds, "probability").select("auc", "positives", "negatives")
     report = metrics.classification_report(preds).where(F.col("row_label").isin("1", "accuracy"))
@@ -235,8 +236,8 @@ def forest_score_portfolio(spark: SparkSession, tables_dir: str, seed: int = 42,
     forest's probability.  Feed rows are conformed as the warehouse load conforms them
     (money in cents, whole imputed ages, 'Unknown' employment) before encoding."""
     fitted = fitted_forest(spark, tables_dir, seed, settings)
-    cur = current_versions(feeds.applications(spark, tables_dir))
-    rows = typed(star.prepare(cur, None).withColumn("_income", F.col("income_annual")))
+    cur = current_versions(feeds.applications(spark, tables_dir), *star.SOURCE_COLUMNS)
+    rows = typed(star.completed(cur).withColumn("_income", F.col("income_annual")))
     scored = fitted.predict(rows).withColumn("pd", F.col("probability"))
     out = assess_with_pd(scored, "pd", "_income")
     return out.select("application_id", "pd", "risk_tier", "decision", "max_limit", "offered_rate")

@@ -76,7 +76,8 @@ GROUP BY ALL"""
 
 def cohort_originations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans, exposure, defaults and default rate per application month."""
-    return pf.cohort_originations(current_applications(spark, tables_dir))
+    return pf.cohort_originations(
+        current_applications(spark, tables_dir, "application_date", "loan_amount", "is_default"))
 
 
 COHORT_ORIGINATIONS_SQL = q.CURRENT + """
@@ -89,7 +90,7 @@ FROM cur GROUP BY 1"""
 def validate_default_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct default report as counted, superseded or rejected with a reason."""
     classified = pf.classify_default_reports(
-        feeds.defaults(spark, tables_dir), current_applications(spark, tables_dir))
+        feeds.defaults(spark, tables_dir), current_applications(spark, tables_dir, "application_date"))
     return classified.select("application_id", "default_date", "reported_at", "status")
 
 
@@ -110,7 +111,7 @@ FROM ranked"""
 
 def default_mob(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months on book at default of every application with a counting default report."""
-    mobs = pf.default_mob(feeds.defaults(spark, tables_dir), current_applications(spark, tables_dir))
+    mobs = pf.default_mob(feeds.defaults(spark, tables_dir), current_applications(spark, tables_dir, "application_date"))
     return mobs.select("application_id", "application_date", "default_date", "default_mob")
 
 
@@ -127,7 +128,7 @@ DEFAULT_MOB_SQL = _MOB + "\nSELECT application_id, application_date, default_dat
 
 def vintage_curve(spark: SparkSession, tables_dir: str, max_mob: int = 4, as_of=None) -> DataFrame:
     """Cumulative default rate per monthly cohort for months on book 1..max_mob."""
-    cur = current_applications(spark, tables_dir)
+    cur = current_applications(spark, tables_dir, "application_date")
     mobs = pf.default_mob(feeds.defaults(spark, tables_dir), cur)
     return pf.vintage_curve(cur, mobs, max_mob, as_of)
 
@@ -147,7 +148,7 @@ SELECT cohort_month, mob, cohort_size, defaulted, defaulted / cohort_size AS cum
 
 def vintage_curve_by_channel(spark: SparkSession, tables_dir: str, max_mob: int = 4, as_of=None) -> DataFrame:
     """Cumulative default rate per monthly cohort and intake channel, mob 1..max_mob."""
-    cur = current_applications(spark, tables_dir)
+    cur = current_applications(spark, tables_dir, "application_date", "channel")
     mobs = pf.default_mob(feeds.defaults(spark, tables_dir), cur)
     return pf.segmented_vintage_curve(cur, mobs, ("channel",), max_mob, as_of)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.functions import scoring
@@ -164,8 +164,10 @@ SELECT request_id, len({_REQ_REASONS}) = 0 AS valid, {_REQ_REASONS} AS reasons,
 FROM req"""
 
 
-def underwritten_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_applications(spark, tables_dir)
+def underwritten_applications(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Every current application assessed by the scorecard, with ``columns`` of the feed."""
+    cur = current_applications(spark, tables_dir, "past_due_days_max", "bureau_score",
+                               "number_of_existing_loans", "income_annual", *columns)
     return uw.assess(cur, "past_due_days_max", "bureau_score", "number_of_existing_loans", "income_annual")
 
 
@@ -187,14 +189,11 @@ FROM cur"""
 
 def decision_mix_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scorecard decisions per monthly cohort with their share of the cohort."""
-    apps = underwritten_applications(spark, tables_dir).withColumn(
+    apps = underwritten_applications(spark, tables_dir, "application_date").withColumn(
         "cohort_month", F.trunc("application_date", "month"))
     counts = apps.groupBy("cohort_month", "decision").agg(F.count("*").alias("applications"))
-    totals = apps.groupBy("cohort_month").agg(F.count("*").alias("_cohort"))
-    return counts.join(totals, "cohort_month").select(
-        "cohort_month", "decision", "applications",
-        (F.col("applications") / F.col("_cohort")).alias("share"),
-    )
+    cohort = F.sum("applications").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("share", F.col("applications") / cohort)
 
 
 DECISION_MIX_BY_COHORT_SQL = q.CURRENT + f""",
@@ -238,7 +237,8 @@ def default_labels(spark: SparkSession, tables_dir: str, seed: int = 42, flip_sh
     """Stand-in labels from the scorecard rule with ``flip_share`` of them flipped.
     A flip depends only on (seed, application_id) through a 64-bit hash, so partitioning
     and order change nothing."""
-    cur = current_applications(spark, tables_dir)
+    cur = current_applications(
+        spark, tables_dir, "past_due_days_max", "bureau_score", "number_of_existing_loans")
     score = scoring.risk_score("past_due_days_max", "bureau_score", "number_of_existing_loans")
     resolution = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("application_id")), F.lit(resolution))

@@ -11,14 +11,16 @@ from riskline.plans.reference_sql import CURRENT, money, pseudonym as sql_pseudo
 from riskline.session import resolve_salt
 
 
-def prepared_applications(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
-    """Current applications, pseudonymised and imputed, ready to split into the star."""
-    return star.prepare(current_applications(spark, tables_dir), resolve_salt(salt))
+def pseudonymised_applications(spark: SparkSession, tables_dir: str, salt: str | None, *columns: str) -> DataFrame:
+    """``columns`` of every current application, with its customer's pseudonym."""
+    return star.pseudonymised(current_applications(spark, tables_dir, "nik", *columns), resolve_salt(salt))
 
 
 def build_dim_customers(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Customer dimension: one row per customer from its first application."""
-    return star.customers(prepared_applications(spark, tables_dir, salt))
+    rows = pseudonymised_applications(
+        spark, tables_dir, salt, "row_seq", "age", "income_annual", "employment_type", "housing_status")
+    return star.customers(star.completed(rows))
 
 
 _PREPARED = CURRENT + """,
@@ -41,7 +43,8 @@ WHERE _rn = 1"""
 
 def build_dim_credit_history(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Credit-history rows: one bureau snapshot per current application."""
-    return star.credit_rows(prepared_applications(spark, tables_dir, salt))
+    return star.credit_rows(pseudonymised_applications(
+        spark, tables_dir, salt, "row_seq", "bureau_score", "number_of_existing_loans", "total_debt", "past_due_days_max"))
 
 
 BUILD_DIM_CREDIT_HISTORY_SQL = _PREPARED + """
@@ -52,7 +55,9 @@ FROM prep"""
 
 def build_fact_loan_applications(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Loan facts: one row per current application with warehouse money types."""
-    return star.fact_rows(prepared_applications(spark, tables_dir, salt))
+    return star.fact_rows(pseudonymised_applications(
+        spark, tables_dir, salt, "loan_amount", "interest_rate", "loan_term_months", "loan_purpose",
+        "application_date", "is_default"))
 
 
 BUILD_FACT_LOAN_APPLICATIONS_SQL = _PREPARED + """
@@ -65,7 +70,7 @@ FROM prep"""
 
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense credit-history keys 1..n in row_seq order of the current applications."""
-    cur = current_applications(spark, tables_dir).select("row_seq")
+    cur = current_applications(spark, tables_dir, "row_seq").select("row_seq")
     return ordinal(cur, ["row_seq"], name="credit_history_id")
 
 
@@ -75,7 +80,7 @@ SELECT row_seq, row_number() OVER (ORDER BY row_seq) AS credit_history_id FROM c
 
 def attach_credit_keys(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Each loan fact with the surrogate key of the credit row of the same application."""
-    facts = prepared_applications(spark, tables_dir, salt).select("row_seq", "application_id", "customer_id")
+    facts = pseudonymised_applications(spark, tables_dir, salt, "row_seq")
     return star.with_credit_keys(facts).select("application_id", "customer_id", "credit_history_id")
 
 

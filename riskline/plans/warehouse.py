@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline import schemas
 from riskline.operators import loading, portfolio as pf, quality, star, views
-from riskline.functions.money import to_money, to_rate
 from riskline.functions.text import blank_to_null
 from riskline.operators.intake import current_versions
 from riskline.plans import reference_sql as _q
@@ -19,29 +18,21 @@ from riskline.sources.warehouse import TableStore
 LOAD_TABLES = ["dim_customers", "dim_credit_history", "fact_loan_applications", "quarantine"]
 
 
-def _load_time(feed: DataFrame, load_time):
-    """The load's timestamp: given, or the newest ingestion time of the feed, so that a
-    rerun over the same feed writes identical tables."""
-    if load_time is not None:
-        return F.lit(load_time).cast("timestamp_ntz")
-    newest = feed.agg(F.max("ingested_at").alias("t")).first()["t"]
-    return F.lit(newest).cast("timestamp_ntz")
-
+def current_for_load(spark: SparkSession, tables_dir: str, salt: str | None) -> DataFrame:
+    """Pseudonymised current applications, written once to the shared checkpoint folder:
+    the median age, the load time, validation and every table read them from there."""
+    feed = feeds.applications(spark, tables_dir)
+    current = current_versions(feed, *star.SOURCE_COLUMNS, "ingested_at")
+    work_root(spark)
+    return star.pseudonymised(current, resolve_salt(salt)).checkpoint(eager=True)
 
-def build_star_load(spark: SparkSession, tables_dir: str, salt: str | None = None,
-                    load_time=None, checkpoint: bool = True) -> loading.StarLoad:
-    """Current applications -> typed, pseudonymised rows -> star tables + quarantine.
 
-    The prepared rows are checkpointed once (reliably, in the shared checkpoint folder)
-    so validation and the four writes read them instead of recomputing the dedupe.
-    """
-    salt = resolve_salt(salt)
-    feed = feeds.applications(spark, tables_dir)
-    prepared = loading.typed(star.prepare(current_versions(feed), salt))
-    if checkpoint:
-        work_root(spark)
-        prepared = prepared.checkpoint(eager=True)
-    return loading.split_star(prepared, _load_time(feed, load_time))
+def load_time_of(current: DataFrame, load_time=None) -> Column:
+    """The load's timestamp: given, or the newest ingestion time, so that a rerun over the
+    same feed writes identical tables."""
+    if load_time is None:
+        load_time = current.agg(F.max("ingested_at")).first()[0]
+    return F.lit(load_time).cast("timestamp_ntz")
 
 
 def validate_star(tables: dict[str, DataFrame]) -> None:
@@ -85,7 +76,8 @@ def etl_load_star(spark: SparkSession, tables_dir: str, salt: str | None = None,
     are validated first and published all together, so readers see either the old
     load or the new one.  Returns (table_name, row_count) of the written tables.
     """
-    load = build_star_load(spark, tables_dir, salt, load_time)
+    current = current_for_load(spark, tables_dir, salt)
+    load = loading.split_star(current, load_time_of(current, load_time))
     store = TableStore(spark, target_dir or job_dir(spark, "warehouse", tables_dir))
     publish_validated(store, load)
     return store.row_counts(LOAD_TABLES)
@@ -94,7 +86,9 @@ def etl_load_star(spark: SparkSession, tables_dir: str, salt: str | None = None,
 def flagship_portfolio_summary(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """From the raw feed: how many loans are loaded, what share defaulted (by count),
     and the average loan amount in cents.  Nothing is written."""
-    loadable = loading.loadable_facts(current_versions(feeds.applications(spark, tables_dir)), resolve_salt(salt))
+    feed = feeds.applications(spark, tables_dir)
+    current = star.pseudonymised(current_versions(feed, *loading.CHECKED_COLUMNS, "is_default"), resolve_salt(salt))
+    loadable = loading.checked(current).where(F.size("reasons") == 0)
     return pf.kpis(loadable.select("loan_amount", "is_default"))
 
 
@@ -103,14 +97,9 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     (cohort_month, reason, applications).  An application with two reasons counts
     under both.  Needs no salt: a customer key is missing exactly when the national ID
     is null or blank."""
-    cur = current_versions(feeds.applications(spark, tables_dir))
-    rows = cur.select(
-        F.trunc("application_date", "month").alias("cohort_month"),
-        blank_to_null("nik").alias("customer_id"),
-        to_money("income_annual").alias("income_annual"), to_money("loan_amount").alias("loan_amount"),
-        to_rate("interest_rate").alias("interest_rate"), "loan_term_months",
-    )
-    reasons = rows.select("cohort_month", F.explode(loading.quarantine_reasons()).alias("reason"))
+    cur = current_versions(feeds.applications(spark, tables_dir), *loading.CHECKED_COLUMNS)
+    rows = loading.checked(cur.withColumn("customer_id", blank_to_null("nik")))
+    reasons = rows.select(F.trunc("application_date", "month").alias("cohort_month"), F.explode("reasons").alias("reason"))
     return reasons.groupBy("cohort_month", "reason").agg(F.count("*").alias("applications"))
 
 
@@ -121,7 +110,13 @@ r AS (
     CASE WHEN income_annual IS NULL THEN 'income_missing' END,
     CASE WHEN loan_amount IS NULL THEN 'loan_amount_missing' END,
     CASE WHEN interest_rate IS NULL THEN 'interest_rate_missing' END,
-    CASE WHEN loan_term_months IS NULL THEN 'loan_term_missing' END], lambda x: x IS NOT NULL)) AS reason
+    CASE WHEN loan_term_months IS NULL THEN 'loan_term_missing' END,
+    CASE WHEN application_id IS NULL THEN 'application_id_missing' END,
+    CASE WHEN application_date IS NULL THEN 'application_date_missing' END,
+    CASE WHEN length(employment_type) > 50 THEN 'employment_type_too_long' END,
+    CASE WHEN length(housing_status) > 50 THEN 'housing_status_too_long' END,
+    CASE WHEN length(application_id) > 50 THEN 'application_id_too_long' END,
+    CASE WHEN length(loan_purpose) > 100 THEN 'loan_purpose_too_long' END], lambda x: x IS NOT NULL)) AS reason
   FROM cur)
 SELECT cohort_month, reason, count(*) AS applications FROM r GROUP BY ALL"""
 
@@ -147,36 +142,26 @@ def truncate_reload(spark: SparkSession, tables_dir: str, target_dir: str | None
         "table_name", "violations", F.lit(ok).alias("loaded"), "row_count")
 
 
-def merge_facts(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert: existing rows whose application_id occurs in ``updates`` are replaced by
-    the update row; others (repeats included) stay; new applications are added.
-    Both sides carry an ``origin`` column.  Applying the same updates twice gives the
-    same table as once."""
-    kept = existing.join(updates.select("application_id").distinct(), "application_id", "left_anti")
-    return kept.unionByName(updates)
-
-
 def merge_star_incremental(spark: SparkSession, tables_dir: str, salt: str | None = None,
-                           target_dir: str | None = None) -> DataFrame:
-    """Upsert the feed's loadable current applications into the fact table.
+                           target_dir: str | None = None, load_time=None) -> DataFrame:
+    """Upsert the feed's loadable current applications into the star.
 
-    The base is the target's committed fact table when there is one, else the given
-    fact table; the merged table is published as the target's new version.
+    The base is the warehouse at ``target_dir``, if that holds a load, else the star in
+    ``tables_dir``; the merged star is published as the warehouse's new load.  Returns the
+    resulting facts, each with its ``origin``: 'feed' or 'existing'.
     """
-    salt = resolve_salt(salt)
     store = TableStore(spark, target_dir or job_dir(spark, "merge", tables_dir))
-    cols = ["application_id", "origin", "loan_amount", "loan_status", "is_default"]
-    base = store.read("fact_loan_applications")
-    if base is None:
-        base = feeds.read_table(spark, tables_dir, "fact_loan_applications").select(
-            "application_id", F.lit("existing").alias("origin"), "loan_amount", "loan_status", "is_default")
-    loadable = loading.loadable_facts(current_versions(feeds.applications(spark, tables_dir)), salt)
-    updates = loadable.select(
-        "application_id", F.lit("feed").alias("origin"), "loan_amount",
-        star.loan_status("is_default").alias("loan_status"), "is_default")
-    merged = merge_facts(base.select(*cols), updates)
-    store.publish([("fact_loan_applications", merged)])
-    return store.read("fact_loan_applications").select(*cols)
+    base = dict(zip(schemas.STAR_TABLES, feeds.star(spark, tables_dir)))
+    if target_dir and store.current_load():
+        base = {t: store.read(t) for t in schemas.STAR_TABLES}
+    current = current_for_load(spark, tables_dir, salt)
+    load_id = store.publish(loading.merge_star(base, current, load_time_of(current, load_time)))
+
+    merged = store.read_staged("fact_loan_applications", load_id)
+    updates = loading.checked(current).where(F.size("reasons") == 0)
+    updates = updates.select("application_id", F.lit("feed").alias("origin"))
+    return merged.join(updates, "application_id", "left").select(
+        "application_id", F.coalesce("origin", F.lit("existing")).alias("origin"), "loan_amount", "loan_status", "is_default")
 
 
 DASHBOARD_TABLES = ["portfolio_kpis", "score_distribution", "income_loan_profile"]
@@ -204,7 +189,10 @@ typed AS (SELECT * REPLACE (""" + _q.money("income_annual") + """ AS income_annu
                            """ + _q.money("loan_amount") + """ AS loan_amount,
                            """ + _q.money("interest_rate", "DECIMAL(5,2)") + """ AS interest_rate) FROM prep),
 loadable AS (SELECT * FROM typed WHERE customer_id IS NOT NULL AND income_annual IS NOT NULL
-             AND loan_amount IS NOT NULL AND interest_rate IS NOT NULL AND loan_term_months IS NOT NULL)"""
+             AND loan_amount IS NOT NULL AND interest_rate IS NOT NULL AND loan_term_months IS NOT NULL
+             AND application_id IS NOT NULL AND application_date IS NOT NULL
+             AND length(application_id) <= 50 AND length(employment_type) <= 50
+             AND coalesce(length(housing_status), 0) <= 50 AND coalesce(length(loan_purpose), 0) <= 100)"""
 
 ETL_LOAD_STAR_SQL = _LOADABLE + """
 SELECT 'dim_customers' AS table_name, count(DISTINCT customer_id) AS row_count FROM loadable

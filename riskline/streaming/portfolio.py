@@ -214,8 +214,7 @@ def stream_vintage_curve(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Process the default reports available now; return the vintage curves."""
     base = work_dir or job_dir(spark, "stream_vintage_curve", tables_dir)
     work_root(spark)
-    current = current_versions(feeds.applications(spark, tables_dir)).select(
-        "application_id", "application_date").checkpoint(eager=True)
+    current = current_versions(feeds.applications(spark, tables_dir), "application_date").checkpoint(eager=True)
     store = TableStore(spark, f"{base}/result")
     start_vintage_curve(spark, current, tables_dir, store, f"{base}/checkpoint", max_mob, None,
                         max_files_per_trigger)

@@ -1,6 +1,6 @@
 """Keep the star schema loaded from the application feed read as a stream.
 
-Each micro-batch appends its raw rows to a landing log (one folder per batch id, so a
+Each micro-batch appends its rows, pseudonymised, to a landing log (one folder per batch id, so a
 replayed batch overwrites itself instead of duplicating).  The star is rebuilt from the
 log with the batch job's own logic (latest version per application, quarantine,
 pseudonymised dimensions and facts) and published all-or-nothing: after every
@@ -16,21 +16,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskline import schemas
 from riskline.operators import loading, star
 from riskline.operators.intake import current_versions
-from riskline.plans.warehouse import LOAD_TABLES, publish_validated
-from riskline.session import job_dir, resolve_salt
+from riskline.plans.warehouse import LOAD_TABLES, load_time_of, publish_validated
+from riskline.session import job_dir, resolve_salt, work_root
 from riskline.sources.warehouse import TableStore
 from riskline.streaming.common import feed_stream, finish, with_trigger
-from pyspark.sql import functions as F
 
 
-def rebuild_star(spark: SparkSession, log_dir: str, salt: str) -> loading.StarLoad:
-    feed = spark.read.schema(schemas.LOAN_APPLICATIONS).parquet(f"{log_dir}/*")
-    prepared = loading.typed(star.prepare(current_versions(feed), salt)).checkpoint(eager=True)
-    newest = feed.agg(F.max("ingested_at").alias("t")).first()["t"]
-    return loading.split_star(prepared, F.lit(newest).cast("timestamp_ntz"))
+def rebuild_star(spark: SparkSession, log_dir: str) -> loading.StarLoad:
+    columns = ["customer_id" if c == "nik" else c for c in star.SOURCE_COLUMNS]
+    logged = spark.read.parquet(f"{log_dir}/*")
+    work_root(spark)
+    current = current_versions(logged, *columns, "ingested_at").checkpoint(eager=True)
+    return loading.split_star(current, load_time_of(current))
 
 
 def start_load_star(spark: SparkSession, source: str, store: TableStore, log_dir: str, checkpoint: str,
@@ -41,9 +40,9 @@ def start_load_star(spark: SparkSession, source: str, store: TableStore, log_dir
     feed = feed_stream(spark, source, "loan_applications", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/{batch_id:012d}")
+        star.pseudonymised(batch, salt).write.mode("overwrite").parquet(f"{log_dir}/{batch_id:012d}")
         if rebuild_each_batch:
-            publish_validated(store, rebuild_star(spark, log_dir, salt))
+            publish_validated(store, rebuild_star(spark, log_dir))
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return finish(with_trigger(writer, refresh).start(), refresh)
@@ -58,7 +57,7 @@ def stream_load_star(spark: SparkSession, tables_dir: str, salt: str | None = No
     start_load_star(spark, tables_dir, store, f"{base}/log", f"{base}/checkpoint", salt, None,
                     max_files_per_trigger, rebuild_each_batch=False)
     try:
-        load = rebuild_star(spark, f"{base}/log", salt)
+        load = rebuild_star(spark, f"{base}/log")
     except AnalysisException:  # nothing logged yet
         return store.row_counts(LOAD_TABLES)
     publish_validated(store, load)

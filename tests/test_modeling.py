@@ -81,3 +81,16 @@ def test_train_and_evaluate_reports_consistent_metrics(spark, data_dir, scratch)
     assert metrics["recall_1"] >= 0.70 and metrics["precision_1"] >= 0.75
     p, r = metrics["precision_1"], metrics["recall_1"]
     assert abs(metrics["f1_1"] - 2 * p * r / (p + r)) < 1e-12
+
+
+def test_any_number_of_levels_encodes(spark):
+    from riskline.operators import features as fx
+    numbers = {c: F.lit(1.0) for c in fx.NUMERIC_FEATURES}
+    rows = spark.range(20_001).withColumns({
+        **numbers, "loan_purpose": F.format_string("p%05d", "id"), "employment_type": F.lit("Unknown"),
+        "housing_status": F.when(F.col("id") % 2 == 0, "Own").otherwise("Rent")})
+    encoding = modeling.encoding_for(rows)
+    assert encoding.width == 20_001   # 20,000 purposes and one housing status are not baselines
+    few = fx.with_features(rows.where("id IN (0, 1, 20000)"), encoding).collect()
+    found = {r["id"]: [k - 9 for k, v in enumerate(r["features"]) if k >= 9 and v] for r in few}
+    assert found == {0: [], 1: [0, 20_000], 20_000: [19_999]}

@@ -52,3 +52,12 @@ def test_null_filters_reach_the_scan(spark, data_dir):
     fact = [line for line in scans if "fact_loan_applications" in line][0]
     assert "PushedFilters: [IsNotNull(bureau_score), IsNotNull(credit_history_id)]" in credit
     assert "FileScan parquet [customer_id#" in fact and "loan_amount" not in fact
+
+
+def test_current_versions_take_one_scan_and_one_shuffle(spark, data_dir):
+    from riskline.plans import star
+    from tests.conftest import SALT
+    folder = os.path.join(data_dir, "sf0.001")
+    for df in (star.build_fact_loan_applications(spark, folder, SALT), scoring.underwrite_applications(spark, folder)):
+        p = plan(df)
+        assert p.count("FileScan parquet") == 1 and p.count("Exchange hashpartitioning") == 1

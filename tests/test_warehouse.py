@@ -1,11 +1,14 @@
 """Loading invariants: reruns are identical, failed loads write nothing, merges are
 idempotent, and no raw personal data reaches the warehouse."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskline import schemas
+from riskline.operators import loading
 from riskline.plans import quality, warehouse
 from riskline.sources.warehouse import TableStore
 from tests.conftest import SALT
@@ -71,12 +74,47 @@ def test_reload_is_all_or_nothing(spark, data_dir, scratch):
     assert again == {t: tuple(r) for t, r in ok.items()}
 
 
+def application(seq, app, amount, day=dt.datetime(2025, 1, 1), nik="1234567890123456", job="Full-time"):
+    """A made-up application of the feed."""
+    return (seq, app, nik, "Test Person", None, 30, 1e8, job, "Rent", 700, 1, 0.0, 0, amount, 0.1, 12,
+            "Personal", 0, dt.date(2025, 1, 1), "web", day)
+
+
+def write_feed(spark, folder, rows):
+    os.makedirs(folder)
+    spark.createDataFrame(rows, schemas.LOAN_APPLICATIONS).write.parquet(os.path.join(folder, "loan_applications.parquet"))
+    for table in schemas.STAR_TABLES:
+        spark.createDataFrame([], schemas.TABLE_SCHEMAS[table]).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
 def test_merge_twice_equals_once(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     target = os.path.join(scratch, "merge")
+    store = TableStore(spark, target)
     once = sorted((tuple(r) for r in warehouse.merge_star_incremental(spark, folder, SALT, target).collect()), key=repr)
+    tables = {t: snapshot(store, t) for t in schemas.STAR_TABLES}
     twice = sorted((tuple(r) for r in warehouse.merge_star_incremental(spark, folder, SALT, target).collect()), key=repr)
     assert once == twice
+    assert tables == {t: snapshot(store, t) for t in schemas.STAR_TABLES}
+
+
+def test_merge_into_a_loaded_warehouse(spark, scratch):
+    target = os.path.join(scratch, "wh")
+    first = write_feed(spark, os.path.join(scratch, "first"), [application(1, "A", 10.0), application(2, "B", 20.0)])
+    warehouse.etl_load_star(spark, first, SALT, target)
+    later = dt.datetime(2025, 2, 1)
+    second = write_feed(spark, os.path.join(scratch, "second"), [
+        application(3, "B", 21.0, later), application(4, "C", 30.0, later, nik="6543210987654321")])
+    got = {r["application_id"]: (r["origin"], float(r["loan_amount"]))
+           for r in warehouse.merge_star_incremental(spark, second, SALT, target).collect()}
+    assert got == {"A": ("existing", 10.0), "B": ("feed", 21.0), "C": ("feed", 30.0)}
+    store = TableStore(spark, target)
+    facts = {r["application_id"]: r for r in store.read("fact_loan_applications").collect()}
+    assert {a: r["credit_history_id"] for a, r in facts.items()} == {"A": 1, "B": 2, "C": 3}
+    assert facts["B"]["loan_purpose"] == "Personal" and facts["B"]["customer_id"] == facts["A"]["customer_id"]
+    assert sorted(r[0] for r in store.read("dim_credit_history").select("credit_history_id").collect()) == [1, 2, 3]
+    assert store.read("dim_customers").count() == 2
 
 
 def test_dashboard_tables_equal_their_queries(spark, data_dir, scratch):
@@ -107,20 +145,28 @@ def test_create_warehouse_leaves_existing_load_alone(spark, data_dir, scratch):
     assert store.read("fact_loan_applications").count() > 0
 
 
-def test_invalid_load_keeps_previous_tables(spark, data_dir, scratch):
-    import datetime as dt
-    from riskline import schemas
+def test_rows_that_break_a_rule_are_quarantined_and_the_rest_loads(spark, scratch):
+    rows = [application(1, "A", 10.0), application(2, "B", 20.0, job="x" * 51), application(3, "C", None)]
+    undated = list(application(4, "D", 40.0))
+    undated[18] = None
+    folder = write_feed(spark, os.path.join(scratch, "feed"), [*rows, tuple(undated)])
     target = os.path.join(scratch, "wh")
-    warehouse.etl_load_star(spark, os.path.join(data_dir, "sf0.001"), SALT, target)
+    warehouse.etl_load_star(spark, folder, SALT, target)
+    store = TableStore(spark, target)
+    assert [r["application_id"] for r in store.read("fact_loan_applications").collect()] == ["A"]
+    assert {r["application_id"]: r["reasons"] for r in store.read("quarantine").collect()} == {
+        "B": ["employment_type_too_long"], "C": ["loan_amount_missing"], "D": ["application_date_missing"]}
+
+
+def test_load_of_an_invalid_star_is_not_committed(spark, scratch):
+    folder = write_feed(spark, os.path.join(scratch, "feed"), [application(1, "A", 10.0)])
+    target = os.path.join(scratch, "wh")
+    warehouse.etl_load_star(spark, folder, SALT, target)
     store = TableStore(spark, target)
     before = store.current_load()
-    # A made-up feed whose employment text exceeds the declared width of 50 characters.
-    row = (1, "APP-202501-0001", "1234567890123456", "Test Person", None, 30, 1e8, "x" * 60, "Rent",
-           700, 1, 0.0, 0, 1e7, 0.1, 12, "Personal", 0, dt.date(2025, 1, 1), "web", dt.datetime(2025, 1, 1))
-    bad = os.path.join(scratch, "bad")
-    os.makedirs(bad)
-    spark.createDataFrame([row], schemas.LOAN_APPLICATIONS).write.parquet(os.path.join(bad, "loan_applications.parquet"))
-    with pytest.raises(ValueError, match="max_length"):
-        warehouse.etl_load_star(spark, bad, SALT, target)
+    current = warehouse.current_for_load(spark, folder, SALT)
+    load = loading.split_star(current, warehouse.load_time_of(current))
+    load.customers = load.customers.unionByName(load.customers)
+    with pytest.raises(ValueError, match="unique"):
+        warehouse.publish_validated(store, load)
     assert store.current_load() == before
-    assert store.read("dim_customers").count() > 1
