@@ -1,20 +1,21 @@
 """Streaming portfolio reports: KPIs over arriving facts, cohort originations over
 a feed with late and corrected versions, and vintage curves over default reports.
 
-Corrections and earlier default dates change rows already counted, which a plain
-streaming aggregate cannot retract.  The streams therefore keep, per application, the
-short list of its versions in the state store (a native update-mode aggregate; rows
-are tagged with their micro-batch timestamp).  For every application touched by a
-micro-batch, the version counted now and the one counted before that batch give exact
-signed deltas (-1 / +1), which are folded into a small totals table per report cell.
-Everything stays in native Spark expressions, the work per batch grows with the batch
-and not with the history, and money deltas are summed as decimals so that a retraction
-cancels exactly.  Totals record the last batch they include, so a replayed batch is
-not applied twice.
+Corrections change rows already counted, which a plain streaming aggregate cannot retract.
+The cohort stream therefore keeps, per application, the short list of its versions in the
+state store (a native update-mode aggregate; rows are tagged with their micro-batch
+timestamp).  For every application touched by a micro-batch, the version counted now and
+the one counted before that batch give exact signed deltas (-1 / +1), which are folded into
+a small totals table per cohort.  The work per batch grows with the batch and not with the
+history, and money deltas are summed as decimals so that a retraction cancels exactly.
+Totals record the last batch they include, so a replayed batch is not applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,17 +82,17 @@ def _versions_by(df: DataFrame, key: str, fields: dict) -> DataFrame:
     return tagged.groupBy(key).agg(F.collect_set("_version").alias("versions"))
 
 
-def _changes(updated: DataFrame, order: list[str], payload: list[str], pick) -> DataFrame:
+def _changes(updated: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
     """(sign, version fields) rows: +1 for the version counted after this batch and -1
     for the one counted before it, for every key in ``updated`` whose counted version
-    changed.  ``pick`` is ``F.array_max`` (latest wins) or ``F.array_min`` (earliest)."""
+    changed."""
     now = F.array_max(F.transform("versions", lambda v: v["t"]))
 
     def ranked(v):
         return F.struct(*[v[c].alias(c) for c in order + payload])
 
-    new = pick(F.transform("versions", ranked))
-    old = pick(F.transform(F.filter("versions", lambda v: v["t"] < now), ranked))
+    new = F.array_max(F.transform("versions", ranked))
+    old = F.array_max(F.transform(F.filter("versions", lambda v: v["t"] < now), ranked))
     same = F.struct(*[old[c] for c in order]) == F.struct(*[new[c] for c in order])
     moves = F.array(
         F.struct(F.lit(1).alias("sign"), new.alias("v")),
@@ -144,7 +145,8 @@ def start_cohort_originations(spark: SparkSession, source: str, store: TableStor
                               refresh: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     use_rocksdb_state(spark)
     feed = feed_stream(spark, source, "loan_applications", max_files_per_trigger)
-    versions = _versions_by(feed, "application_id", {
+    # A row sent again in a later batch must not enter its application's state once more.
+    versions = _versions_by(feed.dropDuplicates(["row_seq"]), "application_id", {
         "ing": F.col("ingested_at"), "seq": F.col("row_seq"),
         "cohort_month": F.trunc("application_date", "month"), "amount": F.col("loan_amount"),
         "dflt": F.when(F.col("is_default") == 1, 1).otherwise(0),
@@ -153,7 +155,7 @@ def start_cohort_originations(spark: SparkSession, source: str, store: TableStor
     def sink(updated: DataFrame, batch_id: int) -> None:
         updated.persist()
         try:
-            deltas = _changes(updated, ["ing", "seq"], ["cohort_month", "amount", "dflt"], F.array_max)
+            deltas = _changes(updated, ["ing", "seq"], ["cohort_month", "amount", "dflt"])
             _fold(store, batch_id, deltas, ["cohort_month"], _cohort_sums(), _cohort_report)
         finally:
             updated.unpersist()
@@ -176,50 +178,48 @@ def stream_cohort_originations(spark: SparkSession, tables_dir: str, work_dir: s
 
 
 # ---------------------------------------------------------------- vintage curve
-def start_vintage_curve(spark: SparkSession, current: DataFrame, source: str, store: TableStore,
+def start_vintage_curve(spark: SparkSession, applications: Callable[[], DataFrame], source: str, store: TableStore,
                         checkpoint: str, max_mob: int = 4, refresh: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Default reports stream in and are matched to the (static, checkpointed) current
-    applications; repeated, late and superseded reports are absorbed by the state: the
-    earliest counting default date of each application decides its months on book."""
-    use_rocksdb_state(spark)
-    apps = current.select("application_id", "application_date")
-    reports = feed_stream(spark, source, "loan_defaults", max_files_per_trigger)
-    counting = reports.join(apps, "application_id").where(F.col("default_date") >= F.col("application_date"))
-    mob = F.greatest(pf.months_between_calendar("default_date", "application_date"), F.lit(1))
-    versions = _versions_by(counting, "application_id", {
-        "dd": F.col("default_date"), "cohort_month": F.trunc("application_date", "month"),
-        "mob": mob.cast("int"),
-    })
-    sizes = pf.cohort_sizes(current)
-
-    def report(store: TableStore, totals: DataFrame) -> DataFrame:
-        return pf.vintage_from_counts(sizes, totals, max_mob)
-
-    def sink(updated: DataFrame, batch_id: int) -> None:
-        updated.persist()
+    """Default reports stream in and are kept, whether or not their application is known
+    yet: (application_id, default_date) in one folder per micro-batch, which a replayed
+    batch overwrites.  The curves are computed from all kept reports and the current
+    ``applications()``: after every micro-batch when the stream runs continuously, and
+    once at the end of a run that processes what is available."""
+    kept = f"{store.root}/reports"
+
+    def publish() -> None:
         try:
-            deltas = _changes(updated, ["dd"], ["cohort_month", "mob"], F.array_min)
-            _fold(store, batch_id, deltas, ["cohort_month", "mob"], {"defaults": F.sum("sign")}, report)
-        finally:
-            updated.unpersist()
+            reports = spark.read.parquet(f"{kept}/*").distinct()
+        except AnalysisException:  # no report has arrived yet
+            reports = spark.createDataFrame([], "application_id string, default_date date")
+        current = applications()
+        store.publish([("report", pf.vintage_curve(current, pf.default_mob(reports, current), max_mob))])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select("application_id", "default_date").distinct()
+        arrived.write.mode("overwrite").parquet(f"{kept}/{batch_id:012d}")
+        if refresh is not None:
+            publish()
 
-    writer = (versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
-    return finish(with_trigger(writer, refresh).start(), refresh)
+    reports = feed_stream(spark, source, "loan_defaults", max_files_per_trigger)
+    writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    query = finish(with_trigger(writer, refresh).start(), refresh)
+    if refresh is None:
+        publish()
+    return query
 
 
 def stream_vintage_curve(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          max_mob: int = 4, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process the default reports available now; return the vintage curves."""
     base = work_dir or job_dir(spark, "stream_vintage_curve", tables_dir)
-    work_root(spark)
-    current = current_versions(feeds.applications(spark, tables_dir), "application_date").checkpoint(eager=True)
+
+    def applications() -> DataFrame:
+        work_root(spark)
+        return current_versions(feeds.applications(spark, tables_dir), "application_date").checkpoint(eager=True)
+
     store = TableStore(spark, f"{base}/result")
-    start_vintage_curve(spark, current, tables_dir, store, f"{base}/checkpoint", max_mob, None,
+    start_vintage_curve(spark, applications, tables_dir, store, f"{base}/checkpoint", max_mob, None,
                         max_files_per_trigger)
-    result = store.read("report")
-    if result is None:  # no report ever arrived: every cohort at zero
-        empty = spark.createDataFrame([], "cohort_month date, mob int, defaults long")
-        return pf.vintage_from_counts(pf.cohort_sizes(current), empty, max_mob)
-    return result
+    return store.read("report")

@@ -77,7 +77,7 @@ def test_stream_vintage_with_late_and_repeated_reports(spark, tables, scratch):
     ck = os.path.join(scratch, "ck")
     for i, c in enumerate(chunks):
         arrive(c, inbox, "loan_defaults", i)
-        sp.start_vintage_curve(spark, current, inbox, store, ck, max_files_per_trigger=1)
+        sp.start_vintage_curve(spark, lambda: current, inbox, store, ck, max_files_per_trigger=1)
     got = store.read("report").collect()
     want = portfolio.vintage_curve(spark, tables).collect()
     assert diff(got, want) is None
@@ -126,3 +126,22 @@ def test_stream_reads_tables_stored_as_folders(spark, tables, scratch):
     read = feed_stream(spark, source, "underwriting_requests").writeStream.format("memory").queryName("from_folder")
     read.option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start().awaitTermination()
     assert spark.table("from_folder").count() == requests.count()
+
+
+def test_stream_vintage_counts_reports_that_precede_their_application(spark, tables, scratch):
+    half, whole, work = (os.path.join(scratch, name) for name in ("half", "whole", "work"))
+    for folder, share in ((half, F.col("row_seq") % 2 == 0), (whole, F.lit(True))):
+        feeds.applications(spark, tables).where(share).write.parquet(os.path.join(folder, "loan_applications.parquet"))
+    for folder in (half, whole):
+        feeds.defaults(spark, tables).coalesce(1).write.parquet(os.path.join(folder, "loan_defaults.parquet"))
+    store = sp.TableStore(spark, work)
+    for folder in (half, whole):
+        known = feeds.applications(spark, folder)
+        sp.start_vintage_curve(spark, lambda: sp.current_versions(known, "application_date"), half, store,
+                               os.path.join(scratch, "ck"))
+        assert diff(store.read("report").collect(), portfolio.vintage_curve(spark, folder).collect()) is None
+
+
+def test_stream_star_log_holds_no_personal_data(spark, tables, scratch):
+    ss.stream_load_star(spark, tables, SALT, work_dir=scratch)
+    assert not {"nik", "name", "email"} & set(spark.read.parquet(os.path.join(scratch, "log", "*")).columns)
