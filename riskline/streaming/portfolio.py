@@ -107,8 +107,7 @@ def _fold(store: TableStore, batch_id: int, deltas: DataFrame, keys: list[str],
           report) -> None:
     """Add this batch's deltas to the stored totals and publish totals, progress and
     the report together.  A batch at or below the recorded progress is skipped.  The
-    totals hold one row per report cell (cohort, or cohort and mob), so rereading them
-    each batch costs little."""
+    totals hold one row per cohort, so rereading them each batch costs little."""
     spark = deltas.sparkSession
     progress = store.read("progress")
     if progress is not None and progress.first()["batch_id"] >= batch_id:

@@ -1,8 +1,8 @@
 """Keep the star schema loaded from the application feed read as a stream.
 
-Each micro-batch appends its rows, pseudonymised, to a landing log (one folder per batch id, so a
-replayed batch overwrites itself instead of duplicating).  The star is rebuilt from the
-log with the batch job's own logic (latest version per application, quarantine,
+Each micro-batch appends its rows, pseudonymised, to a landing log (one folder per batch
+id, so a replayed batch overwrites itself instead of duplicating).  The star is rebuilt from
+the log with the batch job's own logic (latest version per application, quarantine,
 pseudonymised dimensions and facts) and published all-or-nothing: after every
 micro-batch when the stream runs continuously, and once at the end when a run processes
 what is available and stops.  Progress lives in the checkpoint, so a restart resumes
