@@ -86,5 +86,9 @@ def fit(train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestS
     rows = model_columns(train, encoding)
     if settings.partitions:
         rows = rows.repartition(settings.partitions)
-    model = build_pipeline(encoding, settings).fit(rows)
+    rows.persist()   # imputation, split finding and bagging each read them
+    try:
+        model = build_pipeline(encoding, settings).fit(rows)
+    finally:
+        rows.unpersist()
     return FittedForest(model, encoding)
