@@ -1,9 +1,11 @@
 """Pack documents into training sequences of related texts.
 
-Documents are packed in shards.  A shard is a bounded run of the documents that a task reads
-and has an inverted index of its own with BM25 weights over token ids.  A seed document opens
-a sequence; the unused documents that match it best fill the rest.  The last one is cut where
-the sequence is full, and what remains of it is the next seed.
+Related documents are brought together first.  BM25 weights from the counts of the whole corpus
+tell which tokens are most telling for a document; sorted by these, documents on one subject
+stand side by side, whatever file they came from.  The sorted documents are packed in shards of
+bounded size, each with an inverted index of its own.  A seed document opens a sequence; the
+unused documents that match it best fill the rest.  The last one is cut where the sequence is
+full, and what remains of it is the next seed.
 """
 
 from __future__ import annotations
@@ -14,51 +16,95 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskline.llm.byte_bpe import ByteBpe, load_json
+from riskline.llm.lookup import materialized
 from riskline.llm.work import blocks, ragged
+from riskline.session import work_root
 
 SHARD_TOKENS = 1 << 21
 K1, B = 1.2, 0.75
 # Terms of a seed that are looked up: those with the highest weight in it.
 SEED_TERMS = 24
+# Telling tokens by which documents are sorted.
+SUBJECT_TERMS = 3
+# Tokens that are counted or weighed at once.
+_BLOCK_TOKENS = 1 << 19
+
+
+def _terms(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token id that a document holds, and how often: document, id and count, in this order."""
+    ids = np.concatenate(documents)
+    # Half as wide keys sort twice as fast.
+    kind, bits = (np.uint32, 16) if ids.itemsize == 2 and len(documents) <= 1 << 16 else (np.uint64, 32)
+    keys = np.repeat(np.arange(len(documents), dtype=kind) << kind(bits), [len(d) for d in documents])
+    keys |= ids.astype(kind)
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    counts = np.diff(first, append=len(keys))
+    keys = keys[first].astype(np.int64)
+    return keys >> bits, keys & (1 << bits) - 1, counts
+
+
+class TermWeights:
+    """BM25 weights of token ids, by how many documents of the corpus hold each."""
+
+    def __init__(self, held_by: np.ndarray, documents: int, mean_size: float):
+        self.rarity = np.where(held_by > 0, np.log1p((documents - held_by + 0.5) / (held_by + 0.5)), 0)
+        self._mean_size = mean_size
+        self._shared = held_by > 1
+        self._place = np.empty(len(held_by), np.int64)
+        self._place[np.argsort(-held_by, kind="stable")] = np.arange(len(held_by))
+
+    def weigh(self, documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, token id and weight of each token id that a document holds."""
+        owners, terms, counts = _terms(documents)
+        length = K1 * (1 - B + B * np.fromiter(map(len, documents), np.int64, len(documents)) / self._mean_size)
+        return owners, terms, self.rarity[terms] * counts * (K1 + 1) / (counts + length[owners])
+
+    def subjects(self, documents: Sequence[np.ndarray]) -> list[bytes]:
+        """Sort keys: the most telling token ids that other documents hold too, the commonest first."""
+        owners, terms, weights = self.weigh(documents)
+        shared = self._shared[terms]
+        owners, terms, weights = owners[shared], terms[shared], weights[shared]
+        order = np.argsort(owners - weights / (2 * weights.max(initial=1)))  # by document, the highest weight first
+        owners, places = owners[order], self._place[terms[order]]
+        telling = np.arange(len(owners)) - np.searchsorted(owners, owners) < SUBJECT_TERMS
+        owners, places = owners[telling], places[telling]
+        places = (np.sort(owners << 32 | places) & 0xFFFFFFFF).astype(">u4")
+        bounds = np.searchsorted(owners, np.arange(len(documents) + 1)).tolist()
+        return [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 class ShardIndex:
     """Postings of one shard: for each token id the documents that hold it, with BM25 weights."""
 
-    def __init__(self, documents: Sequence[np.ndarray]):
+    def __init__(self, documents: Sequence[np.ndarray], weights: TermWeights):
         n = self.n = len(documents)
-        sizes = np.fromiter(map(len, documents), np.int64, n)
-        keys = np.concatenate(documents).astype(np.int64) * n + np.repeat(np.arange(n), sizes)
-        keys, counts = np.unique(keys, return_counts=True)
-        terms, self.documents = keys // n, keys % n
-        self.starts = np.searchsorted(terms, np.arange(int(terms[-1]) + 2 if len(terms) else 1))
-        held_by = np.diff(self.starts)
-        rarity = np.log1p((n - held_by + 0.5) / (held_by + 0.5))
-        length = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
-        self.weights = rarity[terms] * counts * (K1 + 1) / (counts + length[self.documents])
-        self._by_document = np.argsort(self.documents, kind="stable")
-        self._bounds = np.searchsorted(self.documents[self._by_document], np.arange(n + 1))
-        self._terms = terms
+        owners, self._terms, self._own_weights = weights.weigh(documents)
+        self._bounds = np.searchsorted(owners, np.arange(n + 1))
+        by_term = np.argsort(self._terms, kind="stable")
+        self._documents, self._weights = owners[by_term], self._own_weights[by_term]
+        self._starts = np.searchsorted(self._terms[by_term], np.arange(len(weights.rarity) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
         """How well each document of the shard matches the seed's most telling terms."""
-        own = self._by_document[self._bounds[seed] : self._bounds[seed + 1]]
+        own = np.arange(self._bounds[seed], self._bounds[seed + 1])
         if len(own) > SEED_TERMS:
-            own = own[np.argpartition(-self.weights[own], SEED_TERMS)[:SEED_TERMS]]
+            own = own[np.argpartition(-self._own_weights[own], SEED_TERMS)[:SEED_TERMS]]
         terms = self._terms[own]
-        at = ragged(self.starts[terms], self.starts[terms + 1] - self.starts[terms])
-        return np.bincount(self.documents[at], self.weights[at], self.n)
+        at = ragged(self._starts[terms], self._starts[terms + 1] - self._starts[terms])
+        return np.bincount(self._documents[at], self._weights[at], self.n)
 
 
-def pack_shard(documents: Sequence[np.ndarray], length: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_shard(documents: Sequence[np.ndarray], length: int, weights: TermWeights) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of (document, start, end); together they hold every id once.
 
     All sequences but the last are full.  What is left at the end is cut into sequences whose
     lengths are powers of two, so that nothing needs padding.
     """
-    index = ShardIndex(documents)
+    index = ShardIndex(documents, weights)
     unused = np.ones(index.n, bool)
     following = 0
     sequence: list[tuple[int, int, int]] = []
@@ -116,6 +162,62 @@ def _encode(bpe: ByteBpe, special: dict[str, int], texts: list[str], end_id: int
         yield np.concatenate([ids, end])
 
 
+def _encoded(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """``doc_id``, ``doc_tokens`` and ``ids`` of every document, two bytes an id where that is enough."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe, special = load_json(tokenizer_file)
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            for a, b in blocks(texts):
+                ids = list(_encode(bpe, special, texts[a:b], end_id))
+                data = [x.astype("<u2" if x.max() < 1 << 16 else "<u4").tobytes() for x in ids]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array, "doc_tokens": [len(x) for x in ids], "ids": data})
+
+    return materialized(documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, doc_tokens long, ids binary"))
+
+
+def _ids(batch: pd.DataFrame) -> list[np.ndarray]:
+    return [np.frombuffer(data, f"<u{len(data) // n}") for data, n in zip(batch["ids"], batch["doc_tokens"], strict=True)]
+
+
+def _term_weights(encoded: DataFrame) -> TermWeights:
+    """Weights from the counts of all documents."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held_by = np.zeros(0, np.int64)
+        for batch in batches:
+            documents = _ids(batch)
+            for a, b in blocks(documents, _BLOCK_TOKENS):
+                more = np.bincount(_terms(documents[a:b])[1], minlength=len(held_by))
+                more[: len(held_by)] += held_by
+                held_by = more
+        terms = np.flatnonzero(held_by)
+        yield pd.DataFrame({"term": terms, "held_by": held_by[terms]})
+
+    counts = encoded.select("doc_tokens", "ids").mapInPandas(count, "term long, held_by long").groupBy("term").agg(F.sum("held_by").alias("held_by")).toPandas()
+    size = encoded.agg(F.count("*").alias("documents"), F.avg("doc_tokens").alias("mean")).first()
+    held_by = np.zeros(int(counts["term"].max()) + 1 if len(counts) else 0, np.int64)
+    held_by[counts["term"].to_numpy(np.int64)] = counts["held_by"]
+    return TermWeights(held_by, size.documents, size.mean or 1)
+
+
+def _by_subject(encoded: DataFrame, weights: TermWeights) -> DataFrame:
+    """The documents in the order of their subjects, over all partitions."""
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = 0
+        for batch in batches:
+            documents = _ids(batch)
+            keys = [key for a, b in blocks(documents, _BLOCK_TOKENS) for key in weights.subjects(documents[a:b])]
+            # The row number lets a subject that many documents share go to several tasks.
+            yield batch.assign(subject=[key + (row + k).to_bytes(8, "big") for k, key in enumerate(keys)])
+            row += len(batch)
+
+    described = encoded.mapInPandas(describe, "doc_id long, doc_tokens long, ids binary, subject binary")
+    return described.repartitionByRange("subject").sortWithinPartitions("subject").drop("subject")
+
+
 def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens (a power of two).
 
@@ -124,13 +226,16 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
     One row per piece: ``doc_id``, ``start`` (ids of the document before the piece),
     ``length``, ``ids`` (binary: little-endian unsigned 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (place in the sequence).  A sequence is full or its length
-    is a smaller power of two.
+    is a smaller power of two.  The encoded documents are kept under ``spark.checkpoint.dir``
+    while they are sorted.
     """
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")
+    work_root(documents.sparkSession)
+    encoded = _encoded(documents, tokenizer_file, end_id)
+    weights = _term_weights(encoded)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, special = load_json(tokenizer_file)
         context = TaskContext.get()
         sequence_id = (context.partitionId() if context else 0) << 32
         keys: list = []
@@ -140,7 +245,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
         def rows() -> pd.DataFrame:
             nonlocal sequence_id
             out = []
-            for sequence in pack_shard(shard, length):
+            for sequence in pack_shard(shard, length, weights):
                 offset = 0
                 for document, start, end in sequence:
                     ids = shard[document]
@@ -150,13 +255,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
             return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
 
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            ids_of = batch["doc_id"].astype("Int64").tolist()
-            for a, b in blocks(texts):
-                for key, ids in zip(ids_of[a:b], _encode(bpe, special, texts[a:b], end_id), strict=True):
-                    keys.append(key)
-                    shard.append(ids)
-                    held += len(ids)
+            for key, ids in zip(batch["doc_id"].astype("Int64").tolist(), _ids(batch), strict=True):
+                keys.append(key)
+                shard.append(ids)
+                held += len(ids)
                 if held >= SHARD_TOKENS:
                     yield rows()
                     keys, shard, held = [], [], 0
@@ -164,4 +266,4 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 2048
             yield rows()
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return documents.select("doc_id", "text").mapInPandas(pack, schema)
+    return _by_subject(encoded, weights).mapInPandas(pack, schema)

@@ -7,9 +7,10 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from riskline.llm import packing
 from riskline.llm.packing import pack_documents
 from riskline.llm.token_counts import count_tokens
-from tests.llm.rows import documents, texts, with_other_columns
+from tests.llm.rows import documents, prose, texts, with_other_columns
 
 
 def vocabulary(name: str) -> str:
@@ -29,3 +30,16 @@ def test_packing_holds_every_id_once(spark):
     for k, text in enumerate(texts()):
         own = b"".join(bytes(p.ids) for p in sorted((p for p in pieces if p.doc_id == k), key=lambda p: p.start))
         assert np.frombuffer(own, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
+def test_packing_brings_related_documents_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2048)
+    # Made-up texts on eight subjects, dealt so that neighbours never share one.
+    subjects = ["harbour ferry", "violin orchestra", "glacier summit", "tomato garden", "parliament election", "telescope galaxy", "bakery bread", "football stadium"]
+    own = [f"{prose(k, 12)} {subjects[k % 8]} {subjects[k % 8]} {subjects[k % 8]}" for k in range(320)]
+    pieces = pack_documents(documents(spark, own).repartition(4), vocabulary("byte_bpe_50k.json"), 256).collect()
+    sequences: dict[int, list[int]] = {}
+    for p in pieces:
+        sequences.setdefault(p.sequence_id, []).append(p.doc_id % 8)
+    same = sum(max(map(s.count, s)) for s in sequences.values())
+    assert same > 0.8 * len(pieces)
