@@ -25,12 +25,12 @@ from riskline.session import work_root
 
 SHARD_TOKENS = 1 << 21
 K1, B = 1.2, 0.75
-# Terms of a seed that are looked up: those with the highest weight in it.
-SEED_TERMS = 24
 # Telling tokens by which documents are sorted.
 SUBJECT_TERMS = 3
 # Tokens that are counted or weighed at once.
 _BLOCK_TOKENS = 1 << 19
+# Documents of a shard up to which all pairs are scored at once for common token ids.
+_PRODUCT_DOCUMENTS = 1 << 12
 
 
 def _terms(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,24 +78,47 @@ class TermWeights:
 
 
 class ShardIndex:
-    """Postings of one shard: for each token id the documents that hold it, with BM25 weights."""
+    """Postings of one shard: for each token id the documents that hold it, with BM25 weights.
+
+    Common token ids have long postings.  Where the shard has few documents, one matrix product
+    adds up their weights for all pairs of documents instead.
+    """
 
     def __init__(self, documents: Sequence[np.ndarray], weights: TermWeights):
         n = self.n = len(documents)
-        owners, self._terms, self._own_weights = weights.weigh(documents)
+        owners, terms, weighed = weights.weigh(documents)
+        self._common = None
+        if n <= _PRODUCT_DOCUMENTS:
+            held_by = np.bincount(terms)
+            columns = np.cumsum(held_by * 8 > n) - 1
+            common = held_by[terms] * 8 > n
+            table = np.zeros((n, int(columns[-1]) + 1), np.float32)
+            table[owners[common], columns[terms[common]]] = weighed[common]
+            self._common = (table > 0).astype(np.float32) @ table.T
+            owners, terms, weighed = owners[~common], terms[~common], weighed[~common]
+        self._terms = terms
         self._bounds = np.searchsorted(owners, np.arange(n + 1))
-        by_term = np.argsort(self._terms, kind="stable")
-        self._documents, self._weights = owners[by_term], self._own_weights[by_term]
-        self._starts = np.searchsorted(self._terms[by_term], np.arange(len(weights.rarity) + 1))
+        by_term = np.argsort(terms, kind="stable")
+        self._documents, self._weights = owners[by_term], weighed[by_term]
+        self._starts = np.searchsorted(terms[by_term], np.arange(len(weights.rarity) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """How well each document of the shard matches the seed's most telling terms."""
-        own = np.arange(self._bounds[seed], self._bounds[seed + 1])
-        if len(own) > SEED_TERMS:
-            own = own[np.argpartition(-self._own_weights[own], SEED_TERMS)[:SEED_TERMS]]
-        terms = self._terms[own]
+        """How well each document of the shard matches the seed's terms, all of them."""
+        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
         at = ragged(self._starts[terms], self._starts[terms + 1] - self._starts[terms])
-        return np.bincount(self._documents[at], self._weights[at], self.n)
+        scores = np.bincount(self._documents[at], self._weights[at], self.n)
+        return scores if self._common is None else scores + self._common[seed]
+
+
+def _best_first(scores: np.ndarray) -> Iterator[int]:
+    """All documents with a score, sorted only as far as they are asked for."""
+    left = np.flatnonzero(scores > 0)
+    size = 32
+    while len(left):
+        order = np.argpartition(-scores[left], size) if len(left) > size else np.arange(len(left))
+        best, left = left[order[:size]], left[order[size:]]
+        yield from best[np.argsort(-scores[best], kind="stable")].tolist()
+        size *= 4
 
 
 def pack_shard(documents: Sequence[np.ndarray], length: int, weights: TermWeights) -> Iterator[list[tuple[int, int, int]]]:
@@ -109,33 +132,28 @@ def pack_shard(documents: Sequence[np.ndarray], length: int, weights: TermWeight
     following = 0
     sequence: list[tuple[int, int, int]] = []
     room = length
-    queue: list[int] = []
-    seeded = False
+    related: Iterator[int] = iter(())
     while True:
-        if not queue:
+        document = next((d for d in related if unused[d]), None)
+        seeds = document is None
+        if document is None:
             while following < index.n and not unused[following]:
                 following += 1
             if following == index.n:
                 break
-            queue = [following]
-        document = queue.pop(0)
-        if not unused[document]:
-            continue
+            document = following
         unused[document] = False
         start, end = 0, len(documents[document])
         while end - start >= room:
             sequence.append((document, start, start + room))
             start += room
             yield sequence
-            sequence, room, seeded, queue = [], length, False, []
+            sequence, room, seeds, related = [], length, True, iter(())
         if start < end:
             sequence.append((document, start, end))
             room -= end - start
-        if sequence and not seeded:
-            scores = np.where(unused, index.scores(document), 0)
-            best = np.argpartition(-scores, min(32, index.n - 1))[:32]
-            queue = [d for d in best[np.argsort(-scores[best], kind="stable")].tolist() if scores[d] > 0]
-            seeded = True
+            if seeds:
+                related = _best_first(np.where(unused, index.scores(document), 0))
     total = length - room
     while total:
         part = 1 << (total.bit_length() - 1)

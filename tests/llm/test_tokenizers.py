@@ -43,3 +43,19 @@ def test_packing_brings_related_documents_together(spark, monkeypatch):
         sequences.setdefault(p.sequence_id, []).append(p.doc_id % 8)
     same = sum(max(map(s.count, s)) for s in sequences.values())
     assert same > 0.8 * len(pieces)
+
+
+def test_a_sequence_is_filled_with_all_related_documents():
+    # Short documents on two subjects in turn: 100 of one fill a sequence.
+    own = [np.array([10 + k % 2, 20 + k % 2, 30 + k, 1], np.int32) for k in range(400)]
+    weights = packing.TermWeights(np.bincount(np.concatenate(own)), len(own), 4)
+    for sequence in list(packing.pack_shard(own, 400, weights))[:2]:
+        assert len({document % 2 for document, _, _ in sequence}) == 1
+
+
+def test_all_terms_of_a_seed_count():
+    # The second document shares only the commonest of the first one's 40 terms.
+    own = [np.arange(40), np.array([0, 50]), np.array([51, 52]), *(np.array([0, k]) for k in range(1, 40))]
+    weights = packing.TermWeights(np.bincount(np.concatenate(own)), len(own), 3)
+    scores = packing.ShardIndex(own, weights).scores(0)
+    assert scores[1] > 0 and scores[2] == 0
