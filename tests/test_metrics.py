@@ -45,6 +45,6 @@ def test_confusion_and_report(spark):
 
 
 def test_balanced_weights(spark):
-    df = spark.createDataFrame([(0,), (0,), (0,), (1,)], "label int")
+    df = spark.createDataFrame([(0, 3), (1, 1)], "label int, rows long")
     w = {r["label"]: r["weight"] for r in fx.class_weights(df).collect()}
     assert w[0] == pytest.approx(2 / 3) and w[1] == pytest.approx(2.0)
