@@ -51,7 +51,7 @@ class ByteBpe:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._known: dict[str, int] = {}
         self._start = np.zeros(1024, np.int64)
         self._size = np.zeros(1024, np.int64)
         self._ids = np.zeros(4096, np.int32)
@@ -129,14 +129,14 @@ class ByteBpe:
         kept = tokens[:, :width] >= 0
         return np.split(tokens[:, :width][kept].astype(np.int32), np.cumsum(kept.sum(axis=1))[:-1])
 
-    def _remember(self, hashes: list[int], pieces: list[bytes]) -> None:
-        for h, ids in zip(hashes, self.merge(pieces), strict=True):
+    def _remember(self, pieces: list[str]) -> None:
+        for piece, ids in zip(pieces, self.merge([p.encode("utf-8", "surrogatepass") for p in pieces]), strict=True):
             k = len(self._known)
             if k == len(self._start):
                 self._start, self._size = np.resize(self._start, 2 * k), np.resize(self._size, 2 * k)
             while self._used + len(ids) > len(self._ids):
                 self._ids = np.resize(self._ids, 2 * len(self._ids))
-            self._known[h], self._start[k], self._size[k] = k, self._used, len(ids)
+            self._known[piece], self._start[k], self._size[k] = k, self._used, len(ids)
             self._ids[self._used : self._used + len(ids)] = ids
             self._used += len(ids)
 
@@ -144,15 +144,12 @@ class ByteBpe:
         """Ids of each text, as signed 32-bit integers, without special tokens."""
         for a, b in blocks(texts):
             pieces = Pieces(texts[a:b])
-            distinct, example, inverse = pieces.distinct()
+            distinct, inverse = pieces.distinct()
             if len(self._known) > _REMEMBERED:
                 self._forget()
-            keys = distinct.tolist()
-            new = [i for i, h in enumerate(keys) if h not in self._known]
-            if new:
-                strings = pieces.strings(example[new])
-                self._remember([keys[i] for i in new], [s.encode("utf-8", "surrogatepass") for s in strings])
-            places = np.fromiter((self._known[h] for h in keys), np.int64, len(keys))[inverse]
+            if new := [piece for piece in distinct if piece not in self._known]:
+                self._remember(new)
+            places = np.fromiter((self._known[piece] for piece in distinct), np.int64, len(distinct))[inverse]
             sizes = self._size[places]
             ids = self._ids[ragged(self._start[places], sizes)]
             per_text = np.bincount(pieces.owners, sizes, b - a).astype(np.int64)

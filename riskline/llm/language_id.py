@@ -64,9 +64,9 @@ def codewords(n: int) -> np.ndarray:
 
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     names = sorted(set(languages))
-    codes = codewords(len(names))
     if not names:
-        return LanguageModel(names, codes, np.zeros((BINS, 1)), np.zeros(1), np.ones(1))
+        return LanguageModel(names, np.zeros((0, 1)), np.zeros((BINS, 1)), np.zeros(1), np.ones(1))
+    codes = codewords(len(names))
     features = np.concatenate([letter_ngrams(texts[a:b], BINS) for a, b in blocks(texts)]).astype(float)
     which = np.searchsorted(names, languages)
     share = (1 / np.bincount(which))[which]  # every language counts alike

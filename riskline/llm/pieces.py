@@ -17,7 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 
-from riskline.llm.hashing import SpanHash
+from riskline.llm.hashing import hash_pieces
+from riskline.llm.work import ragged
 
 LETTER, NUMBER, SPACE, OTHER, EDGE = range(5)
 # Unicode's White_Space property.
@@ -60,7 +61,8 @@ class Pieces:
             real &= kinds[starts] != SPACE
         self.starts, self.stops = starts[real], stops[real]
         self.owners = np.searchsorted(ends, self.starts)
-        self.hashes = SpanHash(codes)(self.starts, self.stops)
+        self._codes = codes
+        self.hashes = hash_pieces(codes, self.starts, self.stops)
 
     @staticmethod
     def _contractions(codes: np.ndarray, kinds: np.ndarray, cut: np.ndarray) -> None:
@@ -76,9 +78,24 @@ class Pieces:
         cut[at[short] + 2] = True
         cut[at[long] + 3] = True
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct hashes, the index of one piece for each, and each piece's place among them."""
-        return np.unique(self.hashes, return_index=True, return_inverse=True)
+    def distinct(self) -> tuple[list[str], np.ndarray]:
+        """The distinct pieces, and each piece's place among them.
+
+        Pieces of equal hash are compared letter by letter, so that two different ones never
+        count as one.
+        """
+        _, example, place = np.unique(self.hashes, return_index=True, return_inverse=True)
+        lengths = self.stops - self.starts
+        same = lengths == lengths[example][place]
+        if same.all():
+            letters = self._codes[ragged(self.starts, lengths)] == self._codes[ragged(self.starts[example][place], lengths)]
+            same = letters if letters.all() else np.zeros(1, bool)
+        if same.all():
+            return self.strings(example), place
+        places: dict[str, int] = {}
+        each = self.strings(np.arange(len(self.starts)))
+        place = np.fromiter((places.setdefault(piece, len(places)) for piece in each), np.int64, len(each))
+        return list(places), place
 
     def strings(self, which: np.ndarray) -> list[str]:
         return [self.text[a:b] for a, b in zip(self.starts[which].tolist(), self.stops[which].tolist(), strict=True)]

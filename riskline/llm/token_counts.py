@@ -125,7 +125,7 @@ class TokenCounter:
         vocab = {t: i for t, i in model["vocab"].items() if t not in special}
         self._special = re.compile("|".join(map(re.escape, special))) if special else None
         self._transducer = CountingTransducer(vocab, merges, model["end_of_word_suffix"] or "")
-        self._known: dict[int, int] = {}
+        self._known: dict[str, int] = {}
 
     @staticmethod
     def _normal(text: str) -> str:
@@ -143,14 +143,13 @@ class TokenCounter:
                 parts += map(self._normal, own)
                 owners += [i] * len(own)
             pieces = Pieces(parts, spaced=False)
-            distinct, example, inverse = pieces.distinct()
+            distinct, inverse = pieces.distinct()
             if len(self._known) > _REMEMBERED:
                 self._known.clear()
-            keys = distinct.tolist()
-            new = [i for i, h in enumerate(keys) if h not in self._known]
-            for i, piece in zip(new, pieces.strings(example[new]), strict=True):
-                self._known[keys[i]] = self._transducer.count(piece.encode("utf-8", "surrogatepass"))
-            counts = np.fromiter((self._known[h] for h in keys), np.int64, len(keys))[inverse]
+            for piece in distinct:
+                if piece not in self._known:
+                    self._known[piece] = self._transducer.count(piece.encode("utf-8", "surrogatepass"))
+            counts = np.fromiter((self._known[piece] for piece in distinct), np.int64, len(distinct))[inverse]
             scan = np.concatenate([[0], np.cumsum(counts)])
             ends = np.searchsorted(pieces.owners, np.arange(len(parts)), "right")
             np.add.at(out, owners, np.diff(scan[ends], prepend=0))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from riskline.llm.hashing import SpanHash, mix
+from riskline.llm.hashing import hash_pieces, mix
 from riskline.llm.work import blocks, joined_bytes
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -27,7 +27,7 @@ class Words:
         edges = np.flatnonzero(np.diff(space, prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.counts = np.diff(np.searchsorted(self.starts, bounds))
-        self.hashes = SpanHash(self.data)(self.starts, self.ends) if len(self.starts) else np.zeros(0, np.uint64)
+        self.hashes = hash_pieces(self.data, self.starts, self.ends)
 
 
 def shingle_sets(texts: Sequence[str], size: int = 5) -> list[np.ndarray]:
