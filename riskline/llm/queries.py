@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import (
     byte_bpe,
+    compression_rules,
+    conversation_trie,
     exact_dedup,
     fingerprints,
     language_id,
     language_model,
     near_duplicates,
     packing,
+    periodic_runs as periodic,
     quality,
     repeats,
     token_counts,
@@ -92,3 +98,64 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share most of their runs of five words."""
     return near_duplicates.near_duplicates(_documents(spark, tables)).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_by_compression(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents simple counts and their compression ratios speak against."""
+    return compression_rules.apply_compression_rules(_documents(spark, tables))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Of every document the number of periodic runs, the longest, and digests of all runs and
+    of the text with one period left of each."""
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    found = periodic.collapse_runs(documents).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def _digests_of_ends(ends: DataFrame) -> DataFrame:
+    """For each node the SHA-256 of the ascending numbers of the conversations that end there.
+
+    A digest needs its text in order.  Lists of up to 65,536 numbers are made side by side;
+    one task then reads those of a node one after the other, however many there are.
+    """
+    part = F.shiftright("conv_id", 16).alias("part")
+    numbers = F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("numbers")
+    lists = ends.groupBy("key", "key2", part).agg(numbers)
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, state = None, hashlib.sha256()
+        for batch in batches:
+            out = []
+            for key, key2, text in zip(batch["key"].tolist(), batch["key2"].tolist(), batch["numbers"], strict=True):
+                if (key, key2) == node:
+                    state.update(b",")
+                else:
+                    if node:
+                        out.append((*node, state.hexdigest()))
+                    node, state = (key, key2), hashlib.sha256()
+                state.update(text.encode())
+            yield pd.DataFrame(out, columns=["key", "key2", "ends_sha256"])
+        if node:
+            yield pd.DataFrame([(*node, state.hexdigest())], columns=["key", "key2", "ends_sha256"])
+
+    ordered = lists.repartition("key", "key2").sortWithinPartitions("key", "key2", "part")
+    return ordered.select("key", "key2", "numbers").mapInPandas(digest, "key long, key2 long, ends_sha256 string")
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with the totals of its subtree and a
+    digest of the conversations that it is the whole of."""
+    trie = conversation_trie.build_trie(turns, conversations)
+    nodes = trie.nodes.join(_digests_of_ends(trie.ends), ["key", "key2"], "left").drop("key", "key2")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)))

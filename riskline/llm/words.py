@@ -18,18 +18,29 @@ _STEP = np.uint64(0x9FB21C651E98DF25)
 
 
 class Words:
-    """Words of some texts, with A-Z in lower case: ``data[starts:ends]``, by ``owners``."""
+    """Words of some texts: ``data[starts:ends]``, of each text ``counts``.  With ``lower``, A-Z
+    are in lower case."""
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], lower: bool = True):
         data, bounds = joined_bytes([t + " " for t in texts])
-        self.data = _LOWER[data]
-        space = _SPACES[data]
-        edges = np.flatnonzero(np.diff(space, prepend=True))
+        self.data, self.bounds = _LOWER[data] if lower else data, bounds
+        self.spaces = _SPACES[data]
+        edges = np.flatnonzero(np.diff(self.spaces, prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.counts = np.diff(np.searchsorted(self.starts, bounds))
         self.hashes = hash_pieces(self.data, self.starts, self.ends)
 
 
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` neighbours in ``hashes``, by start."""
+    n = max(len(hashes) - size + 1, 0)
+    total = hashes[:n].copy()
+    for k in range(1, size):
+        total *= _STEP
+        total += hashes[k : n + k]
+    return mix(total)
+
+
 def shingle_sets(texts: Sequence[str], size: int = 5) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``size`` words; a shorter text is one run."""
     sets = []
@@ -40,11 +51,8 @@ def shingle_sets(texts: Sequence[str], size: int = 5) -> list[np.ndarray]:
         ends = np.cumsum(counts + size - 1)
         flat = np.zeros(int(ends[-1]), np.uint64)
         flat[np.arange(len(words.hashes)) + np.repeat(np.arange(len(counts)) * (size - 1), counts)] = words.hashes
-        total = flat[: len(flat) - size + 1].copy()
-        for k in range(1, size):
-            total = total * _STEP + flat[k : len(flat) - size + 1 + k]
-        total = mix(total)
+        total = windows(flat, size)
         firsts = ends - counts - (size - 1)
-        windows = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
-        sets += [np.unique(total[i : i + n]) for i, n in zip(firsts.tolist(), windows.tolist(), strict=True)]
+        sizes = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+        sets += [np.unique(total[i : i + n]) for i, n in zip(firsts.tolist(), sizes.tolist(), strict=True)]
     return sets
