@@ -159,7 +159,7 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     hashed = turns.select("conv_id", "turn", F.xxhash64(role, text).alias("h"), F.xxhash64(F.lit(1), text, role).alias("h2"), words.alias("words"))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "h", "h2")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = hashed.withColumns({"depth": F.row_number().over(order).cast("long"), "ends": F.lead("h").over(order).isNull()})
     rows = rows.withColumns({"h": F.xxhash64("depth", "h"), "h2": F.xxhash64("depth", "h2")})
     rows = rows.withColumns({"key": F.bit_xor("h").over(so_far), "key2": F.bit_xor("h2").over(so_far)})
