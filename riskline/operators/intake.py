@@ -14,21 +14,26 @@ from pyspark.sql import functions as F
 from riskline.functions.text import strip_ws
 
 
-def current_versions(feed: DataFrame, *columns: str, with_versions: bool = False) -> DataFrame:
+def current_versions(feed: DataFrame, *columns: str, with_versions: bool = False,
+                     with_first_received: bool = False) -> DataFrame:
     """One row per ``application_id``: ``columns`` (default: all) of its current version.
 
     One aggregate keeps the row with the greatest (ingested_at, row_seq).  It combines
     before its only shuffle, so re-sends and corrections of a single application, however
     many, reach the next stage as one row per task.  Name the columns that are needed:
     unused ones cannot be pruned from inside the aggregate.  ``with_versions`` adds how
-    many distinct versions (``row_seq`` values) were received.
+    many distinct versions (``row_seq`` values) were received, ``with_first_received`` when
+    the first of them was.
     """
     kept = [c for c in columns or feed.columns if c != "application_id"]
     found = [F.max_by(F.struct(*kept), F.struct("ingested_at", "row_seq")).alias("_current")]
     if with_versions:
         found.append(F.count_distinct("row_seq").alias("versions"))
+    if with_first_received:
+        found.append(F.min("ingested_at").alias("first_received"))
     grouped = feed.groupBy("application_id").agg(*found)
-    return grouped.select("application_id", "_current.*", *["versions"] * with_versions)
+    return grouped.select("application_id", "_current.*", *["versions"] * with_versions,
+                          *["first_received"] * with_first_received)
 
 
 # Row checks of the raw feed.  Reasons are listed in this alphabetical order.

@@ -26,7 +26,8 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _with_buckets(df: DataFrame, key: Column, buckets: int | None) -> DataFrame:
+def with_buckets(df: DataFrame, key: Column, buckets: int | None = None) -> DataFrame:
+    """Cut rows into range buckets of ``key`` for :func:`bucketed_totals`."""
     n = _bucket_count(df, buckets)
     keyed = df.withColumn(_KEY, F.coalesce(key.cast("double"), F.lit(float("-inf"))))
     if n == 1:
@@ -65,7 +66,15 @@ def running_totals(
         from riskline.session import work_root
         work_root(df.sparkSession)
         source = source.checkpoint(eager=True)
-    staged = _with_buckets(source, F.col(order_by[0]), buckets)
+    staged = with_buckets(source, F.col(order_by[0]), buckets)
+    return bucketed_totals(staged, order_by, list(totals), groups).drop(_BUCKET, _KEY)
+
+
+def bucketed_totals(staged: DataFrame, order_by: Sequence[str], totals: Sequence[str],
+                    groups: Sequence[str] = ()) -> DataFrame:
+    """Replace each column of ``totals`` by its running sum, over rows that
+    :func:`with_buckets` has cut by the first ``order_by`` column.  The buckets stay, so
+    that further totals can use them."""
     sizes = staged.groupBy(*groups, _BUCKET).agg(
         *[F.sum(name).alias(f"_size_{name}") for name in totals]
     )
@@ -82,7 +91,7 @@ def running_totals(
     joined = staged.join(F.broadcast(offsets), [*groups, _BUCKET])
     return joined.withColumns(
         {name: F.col(f"_offset_{name}") + F.sum(name).over(inside) for name in totals}
-    ).drop(_BUCKET, _KEY, *[f"_offset_{name}" for name in totals])
+    ).drop(*[f"_offset_{name}" for name in totals])
 
 
 def ordinal(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions import scoring
-from riskline.settings import FACTOR_BUREAU, FACTOR_EXPOSURE, FACTOR_PAST_DUE, POLICY, RiskPolicy
+from riskline.settings import FACTOR_BUREAU, FACTOR_EXPOSURE, FACTOR_PAST_DUE, POLICY, TIER_HIGH, RiskPolicy
 
 # Form fields of an assessment request and their inclusive allowed ranges
 # (None: no bound on that side), in the order reasons are listed.
@@ -71,6 +71,18 @@ def assess_with_pd(df: DataFrame, pd: str, income: str, policy: RiskPolicy = POL
     )
 
 
+def with_policy_exceptions(assessed: DataFrame) -> DataFrame:
+    """Add ``exceptions``: every credit-policy rule that a granted loan breaks, given its
+    borrower's assessment.  Comparisons with a missing value break no rule."""
+    rules = (
+        ("no_decision", F.col("risk_tier").isNull()),
+        ("rejected_tier", F.col("risk_tier") == TIER_HIGH),
+        ("over_limit", F.col("loan_amount").cast("double") > F.col("max_limit")),
+        ("under_priced", F.col("interest_rate").cast("double") < F.col("offered_rate")),
+    )
+    return assessed.withColumn("exceptions", F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules])))
+
+
 def contributions(days: str, bureau: str, loans: str) -> dict[str, Column]:
     return {
         "past_due_contribution": scoring.past_due_term(days),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskline.functions import scoring
 from riskline.operators import features as fx
 from riskline.operators import forest as fr
-from riskline.operators import metrics, star, views
+from riskline.operators import drift, metrics, star, views
 from riskline.operators.intake import current_versions
 from riskline.operators.loading import typed
 from riskline.operators.underwriting import assess_with_pd
@@ -243,6 +243,18 @@ def forest_score_portfolio(spark: SparkSession, tables_dir: str, seed: int = 42,
     return out.select("application_id", "pd", "risk_tier", "decision", "max_limit", "offered_rate")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's applications have moved from the rows the default model is
+    trained on, per predictor, to tell when to retrain."""
+    columns = [*fx.NUMERIC_FEATURES, *fx.CATEGORICAL_FEATURES]
+    cur = current_versions(feeds.applications(spark, tables_dir), "application_date", *columns)
+    money = ["income_annual", "total_debt", "loan_amount", "interest_rate"]
+    incoming = typed(cur.withColumns({f"received_{c}": F.col(c) for c in money})).withColumn(
+        "cohort_month", F.trunc("application_date", "month"))
+    training = views.training_view(*feeds.star(spark, tables_dir))
+    return drift.feature_drift(incoming, training, {c: f"received_{c}" for c in money})
+
+
 # Reference SQL (DuckDB) of the deterministic modelling jobs.
 _LABELLED = """WITH tv AS (
   SELECT f.application_id, f.loan_amount, f.interest_rate, f.loan_term_months, f.loan_purpose, f.is_default,
@@ -328,3 +340,39 @@ UNION ALL SELECT 'train', label, n - t FROM n WHERE n - t > 0"""
 BALANCED_CLASS_WEIGHTS_SQL = _COUNTS + """,
 tr AS (SELECT label, n - t AS rows FROM n WHERE n - t > 0)
 SELECT label, rows, (SELECT sum(rows) FROM tr) / ((SELECT count(*) FROM tr) * rows) AS weight FROM tr"""
+
+
+FEATURE_DRIFT_SQL = _q.CURRENT + """,
+tv AS (""" + _LABELLED.removeprefix("WITH tv AS (").replace("WHERE f.is_default IS NOT NULL)", ")") + """,
+f AS (SELECT date_trunc('month', application_date) AS cohort_month, t.* FROM cur, LATERAL (VALUES
+""" + ",\n".join(
+    f"    ('{c}', CAST({_q.money(c, t) if t else c} AS DOUBLE), NULL, {c} IS NULL)" for c, t in (
+        ("loan_amount", "DECIMAL(15,2)"), ("income_annual", "DECIMAL(15,2)"), ("total_debt", "DECIMAL(15,2)"),
+        ("interest_rate", "DECIMAL(5,2)"), ("loan_term_months", None), ("age", None), ("bureau_score", None),
+        ("number_of_existing_loans", None), ("past_due_days_max", None))) + """,
+    ('loan_purpose', NULL, loan_purpose, loan_purpose IS NULL), ('housing_status', NULL, housing_status, housing_status IS NULL),
+    ('employment_type', NULL, coalesce(employment_type, 'Unknown'), employment_type IS NULL)) t(feature, number, text, missing)),
+t AS (SELECT u.* FROM tv, LATERAL (VALUES
+""" + ",\n".join(f"    ('{c}', CAST({c} AS DOUBLE), NULL)" for c in fx.NUMERIC_FEATURES) + """,
+    ('loan_purpose', NULL, loan_purpose), ('housing_status', NULL, housing_status),
+    ('employment_type', NULL, coalesce(employment_type, 'Unknown'))) u(feature, number, text)),
+m AS (SELECT cohort_month, feature, count(coalesce(text, CAST(number AS VARCHAR))) AS n, avg(CAST(missing AS INT)) AS missing_share FROM f GROUP BY ALL),
+tn AS (SELECT feature, count(coalesce(text, CAST(number AS VARCHAR))) AS n FROM t GROUP BY ALL),
+-- Every value of either side, with both cumulative shares.
+x AS (SELECT feature, number FROM f WHERE number IS NOT NULL UNION SELECT feature, number FROM t WHERE number IS NOT NULL),
+fc AS (SELECT feature, cohort_month, number, count(*) AS c FROM f WHERE number IS NOT NULL GROUP BY ALL),
+tc AS (SELECT feature, number, count(*) AS c FROM t WHERE number IS NOT NULL GROUP BY ALL),
+cum AS (SELECT m.cohort_month, x.feature, m.n, tn.n AS tn,
+    sum(coalesce(fc.c, 0)) OVER w AS cf, sum(coalesce(tc.c, 0)) OVER w AS ct
+  FROM m JOIN x USING (feature) JOIN tn USING (feature)
+  LEFT JOIN fc ON fc.feature = x.feature AND fc.cohort_month = m.cohort_month AND fc.number = x.number
+  LEFT JOIN tc ON tc.feature = x.feature AND tc.number = x.number
+  WINDOW w AS (PARTITION BY m.cohort_month, x.feature ORDER BY x.number)),
+ks AS (SELECT cohort_month, feature, max(abs(cf / n - ct / tn)) AS drift FROM cum WHERE n > 0 AND tn > 0 GROUP BY ALL),
+y AS (SELECT feature, text FROM f WHERE text IS NOT NULL UNION SELECT feature, text FROM t WHERE text IS NOT NULL),
+tvd AS (SELECT m.cohort_month, y.feature,
+    sum(abs((SELECT count(*) FROM f WHERE f.feature = y.feature AND f.cohort_month = m.cohort_month AND f.text = y.text) / m.n
+          - (SELECT count(*) FROM t WHERE t.feature = y.feature AND t.text = y.text) / tn.n)) / 2 AS drift
+  FROM m JOIN y USING (feature) JOIN tn USING (feature) WHERE m.n > 0 AND tn.n > 0 GROUP BY ALL)
+SELECT CAST(m.cohort_month AS DATE) AS cohort_month, m.feature, coalesce(ks.drift, tvd.drift) AS drift, m.missing_share
+FROM m LEFT JOIN ks USING (cohort_month, feature) LEFT JOIN tvd USING (cohort_month, feature)"""

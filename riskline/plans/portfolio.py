@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskline.operators import defaults
 from riskline.operators import portfolio as pf
 from riskline.operators import views
 from riskline.plans import reference_sql as q
 from riskline.plans.intake import current_applications
+from riskline.plans.scoring import APPLICATION_TIER_SQL, underwritten_applications
 from riskline.sources import feeds
 
 
@@ -126,11 +128,15 @@ mobs AS (SELECT *, CAST(greatest((year(default_date) * 12 + month(default_date))
 DEFAULT_MOB_SQL = _MOB + "\nSELECT application_id, application_date, default_date, default_mob FROM mobs"
 
 
+def dated_loans(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current applications with ``columns``, their cohort and the month they defaulted in."""
+    cur = current_applications(spark, tables_dir, "application_date", *columns)
+    return defaults.with_default_month(cur, feeds.defaults(spark, tables_dir))
+
+
 def vintage_curve(spark: SparkSession, tables_dir: str, max_mob: int = 4, as_of=None) -> DataFrame:
     """Cumulative default rate per monthly cohort for months on book 1..max_mob."""
-    cur = current_applications(spark, tables_dir, "application_date")
-    mobs = pf.default_mob(feeds.defaults(spark, tables_dir), cur)
-    return pf.vintage_curve(cur, mobs, max_mob, as_of)
+    return defaults.vintage_cells(dated_loans(spark, tables_dir), max_mob, as_of)
 
 
 VINTAGE_CURVE_SQL = _MOB + """,
@@ -148,9 +154,7 @@ SELECT cohort_month, mob, cohort_size, defaulted, defaulted / cohort_size AS cum
 
 def vintage_curve_by_channel(spark: SparkSession, tables_dir: str, max_mob: int = 4, as_of=None) -> DataFrame:
     """Cumulative default rate per monthly cohort and intake channel, mob 1..max_mob."""
-    cur = current_applications(spark, tables_dir, "application_date", "channel")
-    mobs = pf.default_mob(feeds.defaults(spark, tables_dir), cur)
-    return pf.segmented_vintage_curve(cur, mobs, ("channel",), max_mob, as_of)
+    return defaults.vintage_cells(dated_loans(spark, tables_dir, "channel"), max_mob, as_of, ("channel",))
 
 
 VINTAGE_CURVE_BY_CHANNEL_SQL = _MOB + """,
@@ -167,6 +171,56 @@ counted AS (
 SELECT cohort_month, channel, mob, cohort_size, defaulted, defaulted / cohort_size AS cum_default_rate FROM counted"""
 
 
+def vintage_projection(spark: SparkSession, tables_dir: str, max_mob: int = 4, as_of=None) -> DataFrame:
+    """The vintage curve with the cells of young cohorts projected from the growth that
+    older cohorts showed, to foresee losses.  ``as_of`` defaults to the end of the latest
+    application's month."""
+    return defaults.project_vintages(dated_loans(spark, tables_dir), max_mob, as_of)
+
+
+_FILLED = """
+n AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+e AS (SELECT last_day(max(cohort_month)) AS as_of FROM n),
+d AS (SELECT n.cohort_month, n.cohort_size, mob,
+    CASE WHEN last_day(CAST(n.cohort_month + to_months(CAST(mob AS INT)) AS DATE)) <= e.as_of THEN
+      (SELECT count(*) FROM c JOIN mobs USING (application_id) WHERE c.cohort_month = n.cohort_month AND mobs.default_mob <= mob) END AS filled
+  FROM n, e, range(0, 5) t(mob)),
+b AS (SELECT cohort_month, cohort_size, mob, CASE WHEN mob = 0 THEN cohort_size ELSE filled END AS filled FROM d),
+g AS (SELECT b.mob, sum(b.filled) / nullif(sum(p.filled), 0) AS growth
+  FROM b JOIN b p ON p.cohort_month = b.cohort_month AND p.mob = b.mob - 1 WHERE b.filled IS NOT NULL GROUP BY b.mob),
+r AS (
+  SELECT cohort_month, cohort_size, 0 AS mob, CAST(cohort_size AS DOUBLE) AS defaulted, false AS projected FROM n
+  UNION ALL
+  SELECT r.cohort_month, r.cohort_size, CAST(b.mob AS INT),
+    CASE WHEN b.filled IS NOT NULL THEN b.filled WHEN r.defaulted * g.growth IS NOT NULL
+         THEN least(r.defaulted * g.growth, r.cohort_size) END, b.filled IS NULL
+  FROM r JOIN b ON b.cohort_month = r.cohort_month AND b.mob = r.mob + 1 LEFT JOIN g ON g.mob = b.mob)
+SELECT cohort_month, mob, cohort_size, projected, defaulted, defaulted / cohort_size AS cum_default_rate FROM r WHERE mob > 0"""
+VINTAGE_PROJECTION_SQL = _MOB.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+c AS (SELECT application_id, CAST(date_trunc('month', application_date) AS DATE) AS cohort_month FROM cur),""" + _FILLED
+
+
+def default_survival(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How likely a loan of each risk tier is to survive each month on book without default.
+    Young loans count for as long as they have been observed."""
+    loans = underwritten_applications(spark, tables_dir, "application_date")
+    return defaults.survival(defaults.with_default_month(loans, feeds.defaults(spark, tables_dir)), "risk_tier", as_of)
+
+
+DEFAULT_SURVIVAL_SQL = _MOB + f""",
+e AS (SELECT last_day(max(application_date)) AS as_of FROM cur),
+l AS (SELECT {APPLICATION_TIER_SQL} AS risk_tier, default_mob,
+    (year(e.as_of) * 12 + month(e.as_of)) - (year(cur.application_date) * 12 + month(cur.application_date)) AS observed
+  FROM cur LEFT JOIN mobs USING (application_id), e),
+x AS (SELECT risk_tier, coalesce(default_mob <= observed, false) AS defaulted,
+             CASE WHEN default_mob <= observed THEN default_mob ELSE observed END AS mob FROM l),
+s AS (SELECT risk_tier, CAST(mob AS INT) AS mob, count(*) AS defaults,
+    (SELECT count(*) FROM x y WHERE y.risk_tier IS NOT DISTINCT FROM x.risk_tier AND y.mob >= x.mob) AS at_risk
+  FROM x WHERE defaulted GROUP BY ALL)
+SELECT risk_tier, mob, at_risk, defaults,
+       product(1 - defaults / at_risk) OVER (PARTITION BY risk_tier ORDER BY mob) AS survival FROM s"""
+
+
 def customer_concentration(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The customers holding the largest share of loan amount in the fact table."""
     fact = feeds.read_table(spark, tables_dir, "fact_loan_applications")

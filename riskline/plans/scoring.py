@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskline.functions import scoring
 from riskline.operators import underwriting as uw
+from riskline.operators import views
+from riskline.operators.calibration import calibrate
 from riskline.plans import reference_sql as q
 from riskline.plans.intake import current_applications
 from riskline.sources import feeds
@@ -179,7 +181,7 @@ def underwrite_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _APP_SCORE = q.score("past_due_days_max", "bureau_score", "number_of_existing_loans")
-_APP_TIER = q.tier(q.pd(_APP_SCORE))
+_APP_TIER = APPLICATION_TIER_SQL = q.tier(q.pd(_APP_SCORE))
 UNDERWRITE_APPLICATIONS_SQL = q.CURRENT + f"""
 SELECT application_id, {_APP_SCORE} AS score, {q.pd(_APP_SCORE)} AS pd, {_APP_TIER} AS risk_tier,
   {q.decision(_APP_TIER)} AS decision, {q.limit(_APP_TIER, 'income_annual')} AS max_limit,
@@ -221,6 +223,37 @@ SELECT risk_tier, count(*) AS applications, sum({q.limit('risk_tier', 'income_an
 FROM a GROUP BY risk_tier"""
 
 
+def calibrate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each score of the current applications with the probability of default that their
+    labels support: the closest fit that never falls as the score rises.  Summed over all
+    applications it gives the number of defaults."""
+    apps = underwritten_applications(spark, tables_dir, "is_default")
+    return calibrate(apps.select("score", F.coalesce((F.col("is_default") == 1).cast("int"), F.lit(0)).alias("outcome")))
+
+
+def policy_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse loans that break the credit policy, with every rule they break: borrowers
+    it cannot decide on or would reject, amounts above the tier's limit, rates below its price."""
+    loans = uw.assess(views.training_view(*feeds.star(spark, tables_dir)).withColumn("_income", F.col("income_annual").cast("double")),
+                      "past_due_days_max", "bureau_score", "number_of_existing_loans", "_income")
+    return uw.with_policy_exceptions(loans).where(F.size("exceptions") > 0).select(
+        "application_id", "risk_tier", "loan_amount", "max_limit", "interest_rate", "offered_rate", "exceptions")
+
+
+POLICY_EXCEPTIONS_SQL = f"""
+WITH t AS (
+  SELECT f.application_id, f.loan_amount, f.interest_rate, CAST(c.income_annual AS DOUBLE) AS income, {_APP_TIER} AS risk_tier
+  FROM fact_loan_applications f JOIN dim_customers c ON f.customer_id = c.customer_id
+  JOIN dim_credit_history h ON f.credit_history_id = h.credit_history_id),
+p AS (SELECT *, {q.limit('risk_tier', 'income')} AS max_limit, {q.rate('risk_tier')} AS offered_rate FROM t),
+x AS (SELECT *, list_filter([
+    CASE WHEN risk_tier IS NULL THEN 'no_decision' END,
+    CASE WHEN risk_tier = 'High' THEN 'rejected_tier' END,
+    CASE WHEN CAST(loan_amount AS DOUBLE) > max_limit THEN 'over_limit' END,
+    CASE WHEN CAST(interest_rate AS DOUBLE) < offered_rate THEN 'under_priced' END], lambda x: x IS NOT NULL) AS exceptions FROM p)
+SELECT application_id, risk_tier, loan_amount, max_limit, interest_rate, offered_rate, exceptions FROM x WHERE len(exceptions) > 0"""
+
+
 def application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable application id 'APP-<yyyyMM of submission>-<request_id, 4+ digits>'."""
     req = feeds.distinct_requests(spark, tables_dir, "submitted_at")

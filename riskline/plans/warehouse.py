@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline import schemas
-from riskline.operators import loading, portfolio as pf, quality, star, views
+from riskline.operators import defaults, loading, portfolio as pf, quality, star, views
 from riskline.functions.text import blank_to_null
 from riskline.operators.intake import current_versions
 from riskline.plans import reference_sql as _q
@@ -164,6 +164,31 @@ def merge_star_incremental(spark: SparkSession, tables_dir: str, salt: str | Non
         "application_id", F.coalesce("origin", F.lit("existing")).alias("origin"), "loan_amount", "loan_status", "is_default")
 
 
+def apply_default_reports(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Mark the loans as defaulted that a default report counts for; return all facts.
+
+    The updated facts are published at ``target_dir`` together with the reports that found
+    no loan.  A later run with the same target tries those again, so a loan that is loaded
+    after its report still gets it.  Repeating a run changes nothing.
+    """
+    store = TableStore(spark, target_dir or job_dir(spark, "default_reports", tables_dir))
+    facts = feeds.read_table(spark, tables_dir, "fact_loan_applications")
+    reports = feeds.defaults(spark, tables_dir)
+    waiting = store.read("unmatched_reports", reports.schema) if target_dir else None
+    if waiting is not None:
+        reports = reports.unionByName(waiting)
+    load_id = store.publish([("fact_loan_applications", defaults.apply_reports(facts, reports)),
+                             ("unmatched_reports", defaults.unmatched_reports(facts, reports))])
+    return store.read_staged("fact_loan_applications", load_id)
+
+
+APPLY_DEFAULT_REPORTS_SQL = """
+WITH f AS (SELECT *, EXISTS (SELECT 1 FROM loan_defaults d WHERE d.application_id = f.application_id
+                             AND d.default_date >= f.application_date) AS hit FROM fact_loan_applications f)
+SELECT * EXCLUDE (hit) REPLACE (CASE WHEN hit THEN 'Default' ELSE loan_status END AS loan_status,
+                                CASE WHEN hit THEN 1 ELSE is_default END AS is_default) FROM f"""
+
+
 DASHBOARD_TABLES = ["portfolio_kpis", "score_distribution", "income_loan_profile"]
 
 

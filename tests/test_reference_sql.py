@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from riskline.plans import approx, intake, modeling, portfolio, quality, scoring, star, warehouse
+from riskline.plans import approx, customers, intake, modeling, portfolio, quality, scoring, star, warehouse
 from tests.compare import diff
 from tests.conftest import SALT
 
@@ -15,9 +15,9 @@ TABLES = ("loan_applications", "loan_defaults", "underwriting_requests", "dim_cu
 
 SALTED = {"pseudonymize_ids", "anonymize_table", "build_dim_customers", "build_dim_credit_history",
           "build_fact_loan_applications", "attach_credit_keys", "etl_load_star", "flagship_portfolio_summary",
-          "merge_star_incremental"}
+          "merge_star_incremental", "customer_history", "applicant_track_record"}
 
-MODULES = (intake, star, scoring, portfolio, quality, warehouse, modeling)
+MODULES = (intake, star, scoring, portfolio, quality, warehouse, modeling, customers)
 CASES = sorted(
     (name[:-4].lower(), module)
     for module in MODULES
@@ -40,7 +40,8 @@ def test_job_equals_reference_sql(spark, data_dir, scratch, scale, name, module)
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL").replace(":salt", f"'{SALT}'")
     kwargs = {"salt": SALT} if name in SALTED else {}
-    if name in {"etl_load_star", "truncate_reload", "merge_star_incremental", "dashboard_refresh"}:
+    if name in {"etl_load_star", "truncate_reload", "merge_star_incremental", "dashboard_refresh",
+                "apply_default_reports"}:
         kwargs["target_dir"] = os.path.join(scratch, "target")
     got = job(spark, folder, **kwargs).collect()
     want = duck(folder).execute(sql).fetchall()
