@@ -103,18 +103,19 @@ def new_customers(current: DataFrame, load_time: Column) -> DataFrame:
     return star.customers(loadable).withColumn("created_at", load_time).select(schemas.DIM_CUSTOMERS.names)
 
 
-def credit_table(keyed: DataFrame, load_time: Column) -> DataFrame:
-    """Credit-history rows of applications that carry their ``credit_history_id``."""
-    return keyed.withColumn("updated_at", load_time).select(schemas.DIM_CREDIT_HISTORY.names)
+def credit_table(keyed: DataFrame, load_time: Column, *also: str) -> DataFrame:
+    """Credit-history rows, and columns ``also``, of applications that carry their
+    ``credit_history_id``."""
+    return keyed.withColumn("updated_at", load_time).select(*schemas.DIM_CREDIT_HISTORY.names, *also)
 
 
-def fact_table(keyed: DataFrame, load_time: Column) -> DataFrame:
-    """Loan facts of applications that carry their ``credit_history_id``."""
+def fact_table(keyed: DataFrame, load_time: Column, *also: str) -> DataFrame:
+    """Loan facts, and columns ``also``, of applications that carry their ``credit_history_id``."""
     return keyed.withColumns({
         "loan_term_months": F.col("loan_term_months").cast("int"),
         "loan_status": star.loan_status("is_default"),
         "created_at": load_time,
-    }).select(schemas.FACT_LOAN_APPLICATIONS.names)
+    }).select(*schemas.FACT_LOAN_APPLICATIONS.names, *also)
 
 
 def merge_star(base: dict[str, DataFrame], current: DataFrame, load_time: Column) -> list[tuple[str, DataFrame]]:
