@@ -68,22 +68,23 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
         "row_label", "precision", "recall", "f1", F.col("support").cast("long"))
 
 
-def roc_auc(scored: DataFrame, score: str, label: str = "label") -> DataFrame:
-    """Exact ROC AUC: sum over distinct scores of pos x (negatives below + ties / 2),
+def roc_auc(scored: DataFrame, score: str, label: str = "label", groups: tuple[str, ...] = ()) -> DataFrame:
+    """Exact ROC AUC (of each group): sum over distinct scores of pos x (negatives below + ties / 2),
     over P x N.  Rows are first reduced to one per distinct score; the running count of
     negatives uses the bucketed running total, not a single-partition window."""
-    per_score = scored.groupBy(F.col(score).alias("_s")).agg(
+    per_score = scored.groupBy(*groups, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
-    cum = running_totals(per_score, ["_s"], {"_cum_neg": F.col("_neg")})
-    return _auc_from(cum)
+    cum = running_totals(per_score, ["_s"], {"_cum_neg": F.col("_neg")}, groups)
+    return _auc_from(cum, groups)
 
 
-def _auc_from(cum: DataFrame) -> DataFrame:
-    agg = cum.agg(
+def _auc_from(cum: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+    agg = cum.groupBy(*groups).agg(
         F.sum(F.col("_pos") * (F.col("_cum_neg") - F.col("_neg") / 2.0)).alias("_area"),
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
     pos, neg = F.coalesce("positives", F.lit(0)), F.coalesce("negatives", F.lit(0))
     return agg.select(
+        *groups,
         F.when((pos > 0) & (neg > 0), F.col("_area") / (pos.cast("double") * neg)).alias("auc"),
         pos.cast("long").alias("positives"), neg.cast("long").alias("negatives"))
 

@@ -32,7 +32,7 @@ def star_join(customers: DataFrame, credit: DataFrame, fact: DataFrame, columns)
         "application_id": "f", "loan_amount": "f", "interest_rate": "f", "loan_term_months": "f",
         "loan_purpose": "f", "is_default": "f", "age": "c", "income_annual": "c",
         "employment_type": "c", "housing_status": "c", "bureau_score": "h",
-        "number_of_existing_loans": "h", "total_debt": "h", "past_due_days_max": "h",
+        "number_of_existing_loans": "h", "total_debt": "h", "past_due_days_max": "h", "application_date": "f",
     }
     return joined.select(*[f"{owner[col]}.{col}" for col in columns])
 

@@ -230,19 +230,61 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = 42,
     return store.read("model_metrics")
 
 
+def _conformed_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current applications as the forest knows them; ``_income`` is the income as received."""
+    cur = current_versions(feeds.applications(spark, tables_dir), *star.SOURCE_COLUMNS)
+    return typed(star.completed(cur).withColumn("_income", F.col("income_annual")))
+
+
 def forest_score_portfolio(spark: SparkSession, tables_dir: str, seed: int = 42,
                            settings: fr.ForestSettings | None = None) -> DataFrame:
     """Score every current application with the forest, then decide and price with the
     forest's probability.  Feed rows are conformed as the warehouse load conforms them
     (money in cents, whole imputed ages, 'Unknown' employment) before encoding."""
     fitted = fitted_forest(spark, tables_dir, seed, settings)
-    cur = current_versions(feeds.applications(spark, tables_dir), *star.SOURCE_COLUMNS)
-    rows = typed(star.completed(cur).withColumn("_income", F.col("income_annual")))
-    scored = fitted.predict(rows).withColumn("pd", F.col("probability"))
+    scored = fitted.predict(_conformed_applications(spark, tables_dir)).withColumn("pd", F.col("probability"))
     out = assess_with_pd(scored, "pd", "_income")
     return out.select("application_id", "pd", "risk_tier", "decision", "max_limit", "offered_rate")
 
 
+def forest_contributions(spark: SparkSession, tables_dir: str, seed: int = 42,
+                         settings: fr.ForestSettings | None = None) -> DataFrame:
+    """Why the forest gives each current application its probability of default: additive
+    shares of the twelve predictors, measured from the training population's baseline."""
+    return fitted_forest(spark, tables_dir, seed, settings).explain(_conformed_applications(spark, tables_dir))
+
+
+def backtest_forest(spark: SparkSession, tables_dir: str, test_months: int = 3,
+                    settings: fr.ForestSettings = fr.ForestSettings()) -> DataFrame:
+    """How the forest does on later months than it was trained on.
+
+    The last ``test_months`` months that hold labelled rows are tested, one row each; all
+    earlier rows train the forest, its class weights and its category levels.
+    """
+    work_root(spark)
+    rows = fx.labelled(views.star_join(*feeds.star(spark, tables_dir), (*views.TRAINING_COLUMNS, "application_date")))
+    rows = rows.where(F.col("application_date").isNotNull()).select(
+        "*", F.trunc("application_date", "month").alias("cohort_month"), F.col("is_default").cast("double").alias("label"))
+    rows = rows.checkpoint(eager=True)
+    latest = rows.select("cohort_month").distinct().orderBy(F.desc("cohort_month")).limit(test_months)
+    first = latest.agg(F.min("cohort_month")).first()[0]
+    train = rows.where(F.col("cohort_month") < F.lit(first))
+    if train.isEmpty():
+        raise ValueError(f"no labelled rows before the last {test_months} months to train on")
+    weights = fx.class_weights(train.groupBy("label").agg(F.count("*").alias("rows"))).select("label", "weight")
+    fitted = fr.fit(train.join(F.broadcast(weights), "label"), encoding_for(train), settings)
+    tested = fitted.predict(rows.where(F.col("cohort_month") >= F.lit(first))).select(
+        "cohort_month", "label", "probability", "prediction").checkpoint(eager=True)
+
+    hit = F.count_if((F.col("label") == 1) & (F.col("prediction") == 1))
+    quality = tested.groupBy("cohort_month").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("defaults"),
+        F.coalesce(F.try_divide(hit, F.count_if(F.col("label") == 1)), F.lit(0.0)).alias("recall_1"),
+        F.coalesce(F.try_divide(hit, F.count_if(F.col("prediction") == 1)), F.lit(0.0)).alias("precision_1"))
+    auc = metrics.roc_auc(tested, "probability", groups=("cohort_month",)).select("cohort_month", "auc")
+    return quality.join(auc, "cohort_month").select("cohort_month", "rows", "defaults", "auc", "recall_1", "precision_1")
+
+
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's applications have moved from the rows the default model is
     trained on, per predictor, to tell when to retrain."""

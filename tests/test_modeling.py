@@ -69,6 +69,28 @@ def test_portfolio_scoring_uses_forest_probability(spark, data_dir):
     assert bad.count() == 0
 
 
+def test_contributions_add_up_to_the_forests_probability(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    shares = modeling.forest_contributions(spark, folder, settings=SMALL).persist()
+    scored = modeling.forest_score_portfolio(spark, folder, settings=SMALL).select("application_id", F.col("pd").alias("scored"))
+    each = shares.groupBy("application_id").agg(
+        F.count_distinct("feature").alias("features"), F.min("pd").alias("pd"),
+        (F.sum("contribution") + F.min("baseline")).alias("total")).join(scored, "application_id")
+    assert each.count() == scored.count() > 0
+    off = (F.abs(F.col("total") - F.col("pd")) > 1e-9) | (F.abs(F.col("scored") - F.col("pd")) > 1e-12) | (F.col("features") != 12)
+    assert each.where(off).count() == 0
+    assert abs(shares.first().baseline - 0.5) < 0.02
+    strongest = shares.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("size")).orderBy(F.desc("size")).first()
+    assert strongest.feature == "past_due_days_max"
+
+
+def test_backtest_on_later_months(spark, data_dir):
+    months = modeling.backtest_forest(spark, os.path.join(data_dir, "sf0.01"), settings=SMALL).orderBy("cohort_month").collect()
+    assert len(months) == 3 and all(r.rows >= r.defaults > 0 for r in months)
+    assert 0.80 <= sum(r.auc for r in months) / 3 <= 0.95
+    assert all(0 < r.recall_1 <= 1 and 0 < r.precision_1 <= 1 for r in months)
+
+
 def test_train_and_evaluate_reports_consistent_metrics(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.1")
     metrics = {r["metric"]: r["value"] for r in
