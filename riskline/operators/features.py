@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskline.operators.ordering import ordinal
+from riskline.operators.ordering import numbered, ordinal
 
 NUMERIC_FEATURES = (
     "loan_amount", "interest_rate", "loan_term_months", "age", "income_annual",
@@ -40,18 +40,18 @@ def level_counts(rows: DataFrame) -> DataFrame:
 
 
 def one_hot_table(levels: DataFrame) -> DataFrame:
-    """Indicator name, dropped flag and 0-based position of every level.  The windows
-    run over the vocabulary (one row per level), not over data rows."""
-    by_col = Window.partitionBy("column_name").orderBy("level")
-    ranked = levels.withColumn("_rank", F.row_number().over(by_col))
-    kept = F.when(F.col("_rank") > 1, 1).otherwise(0)
-    overall = Window.orderBy("col_order", "level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("_kept_upto", F.sum(kept).over(overall))
+    """Indicator name, dropped flag and 0-based position of every level."""
+    first = levels.groupBy("column_name").agg(F.min("level").alias("_first"))
+    marked = levels.join(F.broadcast(first), "column_name").withColumn("dropped", F.col("level") == F.col("_first"))
+    # Each column before a level's own has one dropped level, and so has its own.
+    columns = Window.orderBy("col_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dropped = levels.groupBy("col_order").agg(F.lit(1).alias("_one")).select("col_order", F.sum("_one").over(columns).alias("_dropped"))
+    ranked = numbered(marked, ["col_order", "level"], "_place").join(F.broadcast(dropped), "col_order")
     return ranked.select(
         "column_name", "level",
         F.concat_ws("_", "column_name", "level").alias("indicator"),
-        (F.col("_rank") == 1).alias("dropped"),
-        F.when(F.col("_rank") > 1, F.col("_kept_upto") - 1).cast("int").alias("position"),
+        "dropped",
+        F.when(~F.col("dropped"), F.col("_place") - F.col("_dropped")).cast("int").alias("position"),
         "rows",
     )
 

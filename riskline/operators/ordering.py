@@ -104,3 +104,22 @@ def ordinal(
 ) -> DataFrame:
     """1-based position of each row in ``order_by`` order (within each group)."""
     return running_totals(df, order_by, {name: F.lit(1).cast("long")}, groups, buckets, materialize)
+
+
+def numbered(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add the 0-based position of each row in ``order_by`` order, for keys of any type.
+
+    Rows are sorted in ranges side by side.  Their places inside a range become positions
+    once the sizes of the ranges before it are known: one number for each range.
+    """
+    from riskline.session import work_root
+    work_root(df.sparkSession)
+    # The generated id holds the number of the range above 33 bits for the place in it.
+    ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    placed = ranges.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + place).drop("_id", "_range", "_start")

@@ -57,14 +57,15 @@ def income_loan_profile(view: DataFrame, income_bin_width=10_000_000, loan_bin_w
 
 def customer_concentration(fact: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` customers by total loan amount: (customer_id, applications, exposure,
-    share_of_exposure), largest first.  Per-customer totals aggregate map-side (a
+    share_of_exposure), largest first.  The share is of all loans, also those without a
+    known customer.  Per-customer totals aggregate map-side (a
     customer with a large share of all loans costs one partial row per task), and the
     top-k keeps ``top`` rows per partition before the final merge."""
     known = fact.where(F.col("customer_id").isNotNull())
     per_customer = known.groupBy("customer_id").agg(
         F.count("*").alias("applications"),
         F.sum(F.col("loan_amount").cast("decimal(38,2)")).alias("exposure"))
-    total = known.agg(F.sum(F.col("loan_amount").cast("decimal(38,2)")).alias("_total"))
+    total = fact.agg(F.sum(F.col("loan_amount").cast("decimal(38,2)")).alias("_total"))
     ranked = per_customer.orderBy(F.desc_nulls_last("exposure"), "customer_id").limit(top)
     return ranked.crossJoin(F.broadcast(total)).select(
         "customer_id", "applications", F.col("exposure").cast("double").alias("exposure"),

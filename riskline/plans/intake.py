@@ -10,9 +10,10 @@ from riskline.operators.cleaning import conform_fact, impute_constants, impute_w
 from riskline.operators.intake import current_versions, validate_rows
 from riskline.operators.privacy import anonymize
 from riskline.plans.reference_sql import APPS, CURRENT, mask_email as sql_mask_email, mask_name as sql_mask_name, pseudonym as sql_pseudonym, trim
-from riskline.session import resolve_salt
+from riskline.session import job_dir, resolve_salt
 from riskline.settings import DEFAULT_EMAIL_PLACEHOLDER
 from riskline.sources import feeds
+from riskline.sources.warehouse import TableStore
 
 
 def current_applications(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -33,12 +34,22 @@ FROM cur c JOIN (SELECT application_id, count(DISTINCT row_seq) AS versions
                  FROM loan_applications GROUP BY application_id) v USING (application_id)"""
 
 
-def validate_raw_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct received row, valid or quarantined, with all reasons that apply."""
+def validate_raw_applications(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every distinct received row, valid or quarantined, with all reasons that apply.
+    They are written to table ``validated_applications`` at ``target_dir``, the quarantined
+    rows (folder ``valid=false``) apart from the valid ones."""
     rows = validate_rows(feeds.distinct_rows(
         spark, tables_dir, "application_id", "nik", "age", "income_annual", "bureau_score",
         "number_of_existing_loans", "past_due_days_max", "loan_amount", "interest_rate", "loan_term_months"))
-    return rows.select("row_seq", "application_id", "valid", "reasons")
+    return written_apart(rows.select("row_seq", "application_id", "valid", "reasons"), "validated_applications", "valid",
+                         target_dir or job_dir(spark, "validate_raw_applications", tables_dir))
+
+
+def written_apart(rows: DataFrame, table: str, column: str, target_dir: str) -> DataFrame:
+    """``rows`` as published at ``target_dir``, with a folder for each value of ``column``."""
+    store = TableStore(rows.sparkSession, target_dir)
+    load_id = store.publish([(table, rows)], apart_by=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(store.path(table, load_id)).select(rows.columns)
 
 
 VALIDATE_RAW_APPLICATIONS_SQL = APPS + """,

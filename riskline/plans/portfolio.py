@@ -8,8 +8,9 @@ from riskline.operators import defaults
 from riskline.operators import portfolio as pf
 from riskline.operators import views
 from riskline.plans import reference_sql as q
-from riskline.plans.intake import current_applications
+from riskline.plans.intake import current_applications, written_apart
 from riskline.plans.scoring import APPLICATION_TIER_SQL, underwritten_applications
+from riskline.session import job_dir
 from riskline.sources import feeds
 
 
@@ -89,11 +90,14 @@ SELECT CAST(date_trunc('month', application_date) AS DATE) AS cohort_month, coun
 FROM cur GROUP BY 1"""
 
 
-def validate_default_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct default report as counted, superseded or rejected with a reason."""
+def validate_default_events(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every distinct default report as counted, superseded or rejected with a reason.  They
+    are written to table ``validated_reports`` at ``target_dir``, with a folder for each
+    status, so that rejected reports are kept apart."""
     classified = pf.classify_default_reports(
         feeds.defaults(spark, tables_dir), current_applications(spark, tables_dir, "application_date"))
-    return classified.select("application_id", "default_date", "reported_at", "status")
+    return written_apart(classified.select("application_id", "default_date", "reported_at", "status"), "validated_reports",
+                         "status", target_dir or job_dir(spark, "validate_default_events", tables_dir))
 
 
 _REPORTS = q.CURRENT + """,
@@ -228,8 +232,8 @@ def customer_concentration(spark: SparkSession, tables_dir: str, top: int = 20)
 
 
 CUSTOMER_CONCENTRATION_SQL = """
-WITH f AS (SELECT * FROM fact_loan_applications WHERE customer_id IS NOT NULL),
-c AS (SELECT customer_id, count(*) AS applications, sum(loan_amount) AS exposure FROM f GROUP BY customer_id)
+WITH f AS (SELECT * FROM fact_loan_applications),
+c AS (SELECT customer_id, count(*) AS applications, sum(loan_amount) AS exposure FROM f WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT customer_id, applications, CAST(exposure AS DOUBLE) AS exposure,
        CAST(exposure AS DOUBLE) / (SELECT CAST(sum(loan_amount) AS DOUBLE) FROM f) AS share_of_exposure
 FROM c ORDER BY exposure DESC NULLS LAST, customer_id LIMIT 20"""

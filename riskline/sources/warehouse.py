@@ -62,12 +62,14 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table, load))
 
-    def stage(self, tables: list[tuple[str, DataFrame]]) -> str:
+    def stage(self, tables: list[tuple[str, DataFrame]], apart_by: str | None = None) -> str:
         """Write ``tables`` in the given order into a new load that readers do not see
-        until it is committed."""
+        until it is committed.  Rows that differ in column ``apart_by`` go to folders of
+        their own, ``<apart_by>=<value>``."""
         load_id = new_load_id()
         for name, df in tables:
-            df.write.mode("errorifexists").parquet(self.path(name, load_id))
+            writer = df.write.mode("errorifexists")
+            (writer.partitionBy(apart_by) if apart_by else writer).parquet(self.path(name, load_id))
         return load_id
 
     def read_staged(self, table: str, load_id: str) -> DataFrame:
@@ -82,9 +84,9 @@ class TableStore:
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/{load_id}")
 
-    def publish(self, tables: list[tuple[str, DataFrame]]) -> str:
+    def publish(self, tables: list[tuple[str, DataFrame]], apart_by: str | None = None) -> str:
         """Write ``tables`` in the given order, then commit them together."""
-        load_id = self.stage(tables)
+        load_id = self.stage(tables, apart_by)
         self.commit(load_id, [name for name, _ in tables])
         return load_id
 

@@ -1,12 +1,14 @@
 """Current versions, row validation and imputation on small hand-built feeds."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from riskline import schemas
 from riskline.operators.cleaning import exact_median, impute_with_median, whole_age
 from riskline.operators.intake import current_versions, validate_rows
+from riskline.plans import intake, portfolio
 
 T = dt.datetime(2025, 1, 1)
 
@@ -53,3 +55,14 @@ def test_validation_reasons_are_alphabetical(spark):
     row = validate_rows(df).first()
     assert row["reasons"] == ["age_out_of_range", "amount_missing", "nik_missing"]
     assert row["valid"] is False
+
+
+def test_rejected_rows_are_written_apart(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    rows = intake.validate_raw_applications(spark, folder, os.path.join(scratch, "rows"))
+    quarantined = spark.read.parquet(os.path.join(scratch, "rows", "validated_applications", "*", "valid=false"))
+    assert quarantined.count() == rows.where("NOT valid").count() > 0
+    assert quarantined.where("size(reasons) = 0").count() == 0
+    reports = portfolio.validate_default_events(spark, folder, os.path.join(scratch, "reports"))
+    unknown = spark.read.parquet(os.path.join(scratch, "reports", "validated_reports", "*", "status=unknown_application"))
+    assert unknown.count() == reports.where("status = 'unknown_application'").count() > 0

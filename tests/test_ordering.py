@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskline.operators.ordering import ordinal, running_totals
+from riskline.operators.ordering import numbered, ordinal, running_totals
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 16])
@@ -34,3 +34,11 @@ def test_running_totals_with_heavy_ties(spark):
 def test_empty_input_gives_empty_result(spark):
     rows = spark.createDataFrame([], "id long, amount double")
     assert ordinal(rows, ["id"]).collect() == []
+
+
+def test_numbered_orders_texts_over_many_ranges(spark):
+    words = [f"w{(i * 7919) % 1000:03d}" for i in range(1000)]
+    df = spark.createDataFrame([(i % 2, w) for i, w in enumerate(words)], "part int, word string").repartition(5)
+    got = {(r.part, r.word): r.place for r in numbered(df, ["part", "word"], "place").collect()}
+    assert [got[key] for key in sorted(got)] == list(range(1000))
+    assert numbered(df.limit(0), ["word"], "place").count() == 0
