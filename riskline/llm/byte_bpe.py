@@ -174,15 +174,13 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + k): b for k, b in enumerate(rest)}
 
 
-@lru_cache(maxsize=2)
-def load_json(path: str) -> tuple[ByteBpe, dict[str, int]]:
-    """The byte-level BPE of a tokenizer's JSON file, and its special tokens."""
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The tokens of a byte-level BPE's JSON file, and its special tokens, with their ids."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     letters = _byte_letters()
-    vocab = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return ByteBpe(vocab), special
+    return {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}, special
 
 
 def encode_documents(documents: DataFrame, ranks_file: str) -> DataFrame:

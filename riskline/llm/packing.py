@@ -10,16 +10,20 @@ full, and what remains of it is the next seed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.byte_bpe import ByteBpe, load_json
+from riskline.llm.byte_bpe import ByteBpe, read_vocabulary
 from riskline.llm.lookup import materialized
+from riskline.llm.pieces import SPLIT_PATTERN
 from riskline.llm.work import blocks, ragged
 from riskline.session import work_root
 
@@ -169,26 +173,39 @@ def pack_shard(documents: Sequence[np.ndarray], length: int, weights: TermWeight
         yield out
 
 
-def _encode(bpe: ByteBpe, special: dict[str, int], texts: list[str], end_id: int) -> Iterator[np.ndarray]:
-    """Ids of each text with ``end_id`` behind them; special tokens that a text spells out get their own id."""
-    end = np.array([end_id], np.int32)
-    for text, ids in zip(texts, bpe.encode(texts), strict=True):
-        for token, own in special.items():
-            if token in text:
-                parts = list(bpe.encode(text.split(token)))
-                ids = np.concatenate([parts[0], *(x for part in parts[1:] for x in (np.array([own], np.int32), part))])
-        yield np.concatenate([ids, end])
+class _Encoder:
+    """Ids by a byte-level BPE; special tokens that a text spells out get their own id."""
+
+    def __init__(self, tokenizer_file: str):
+        self._ranks, self._special = read_vocabulary(tokenizer_file)
+        self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the pattern gives up on very long white space
+            parts = re.split("(" + "|".join(map(re.escape, self._special)) + ")", text) if self._special else [text]
+            special = [np.array([self._special[token]]) for token in parts[1::2]]
+            plain = list(self._own.encode(parts[::2]))
+            return np.concatenate([plain[0], *(ids for pair in zip(special, plain[1:], strict=True) for ids in pair)])
+
+    @cached_property
+    def _own(self) -> ByteBpe:
+        return ByteBpe(self._ranks)
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _encoded(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id``, ``doc_tokens`` and ``ids`` of every document, two bytes an id where that is enough."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, special = load_json(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for a, b in blocks(texts):
-                ids = list(_encode(bpe, special, texts[a:b], end_id))
+                ids = [np.append(encoder.encode(text), end_id) for text in texts[a:b]]
                 data = [x.astype("<u2" if x.max() < 1 << 16 else "<u4").tobytes() for x in ids]
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array, "doc_tokens": [len(x) for x in ids], "ids": data})
 

@@ -20,6 +20,9 @@ import numpy as np
 from riskline.llm.hashing import hash_pieces
 from riskline.llm.work import ragged
 
+# The first of these patterns.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 LETTER, NUMBER, SPACE, OTHER, EDGE = range(5)
 # Unicode's White_Space property.
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

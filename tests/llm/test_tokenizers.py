@@ -32,6 +32,13 @@ def test_packing_holds_every_id_once(spark):
         assert np.frombuffer(own, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_white_space_too_long_for_the_pattern():
+    text = "a<|endoftext|>b" + " " * 1_000_000 + "x<|endoftext|>"
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    ids = packing._Encoder(vocabulary("byte_bpe_50k.json")).encode(text)
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_brings_related_documents_together(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 2048)
     # Made-up texts on eight subjects, dealt so that neighbours never share one.
