@@ -194,7 +194,9 @@ class _Encoder:
         return ByteBpe(self._ranks)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> _Encoder:
+    return _Encoder(tokenizer_file)
 
 
 def _encoded(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
