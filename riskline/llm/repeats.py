@@ -51,9 +51,9 @@ class Parse:
         data, self.bounds = joined_bytes(texts)
         window = min(TRIGGER_BYTES, length)
         width = length - window + 1
-        self._spans = SpanHash(data)
-        self._length = length
-        hashes = self._spans.windows(window)
+        spans = SpanHash(data)
+        self._data, self._length = data, length
+        hashes = spans.windows(window)
         empty = np.zeros(0, np.int64)
         if len(data) < length:
             self.first = self.last = self.trigger = self.owner = empty
@@ -67,12 +67,16 @@ class Parse:
             ends = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True))
             self.last, self.trigger, self.owner = ends, at[self.first], owner[self.first]
         self.keys = hashes[self.trigger] if len(self.trigger) else np.zeros(0, np.uint64)
-        self.surroundings = mix(self._spans(self.first, self.last + length) + (self.trigger - self.first).astype(np.uint64))
+        self.surroundings = mix(spans(self.first, self.last + length) + (self.trigger - self.first).astype(np.uint64))
 
-    def strings(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of all strings of the phrases ``which``."""
-        starts = ragged(self.first[which], self.last[which] - self.first[which] + 1)
-        return starts, self._spans(starts, starts + self._length)
+    def starts(self, which: np.ndarray) -> np.ndarray:
+        """Where the strings of the phrases ``which`` start."""
+        return ragged(self.first[which], self.last[which] - self.first[which] + 1)
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the strings at ``starts``.  The sums behind them take eight times the
+        texts' size, so they are made anew instead of kept for a whole block."""
+        return SpanHash(self._data)(starts, starts + self._length) if len(starts) else np.zeros(0, np.uint64)
 
 
 class _Block:
@@ -111,9 +115,12 @@ class _Block:
 
     def strings(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and documents of the strings of all mixed phrases, in order."""
-        found = [(p.strings(np.flatnonzero(mixed))) for _, p, _, mixed in self.split(codes)]
-        owners = [a + np.searchsorted(p.bounds, starts, "right") - 1 for (a, p), (starts, _) in zip(self.parses, found, strict=True)]
-        return np.concatenate([h for _, h in found]), self.docs[np.concatenate(owners)]
+        hashes, docs = [], []
+        for a, parse, _, mixed in self.split(codes):
+            starts = parse.starts(np.flatnonzero(mixed))
+            hashes.append(parse.hashes(starts))
+            docs.append(self.docs[a + np.searchsorted(parse.bounds, starts, "right") - 1])
+        return np.concatenate(hashes), np.concatenate(docs)
 
     def repeats(self, codes: np.ndarray, later: np.ndarray) -> list[list[tuple[int, int]]]:
         """Byte ranges of each text that are covered by repeats."""
@@ -127,7 +134,7 @@ class _Block:
             edges = np.zeros(int(parse.bounds[-1]) + 1, np.int32)
             np.add.at(edges, parse.first[repeated], 1)
             np.add.at(edges, parse.last[repeated] + self.length, -1)
-            starts, _ = parse.strings(np.flatnonzero(mixed))
+            starts = parse.starts(np.flatnonzero(mixed))
             starts, done = starts[again[done : done + len(starts)]], done + len(starts)
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + self.length, -1)
