@@ -1,17 +1,24 @@
 """Score texts with a smoothed n-gram model that is walked as a weighted backoff automaton.
 
-The tokens of a text are its words and an end.  A state of the automaton is the last word.
-It has an arc for each word seen after it, and a failure arc to the state without a word,
-whose arcs are single tokens; unknown words share one arc there.  One pass from left to right
-carries the state and adds up the logarithms of the weights.
-
-The counts that give the weights come from all documents that may be learnt from.  They stay
-distributed: each block of documents asks for the counts of what it contains.
+The tokens of a text are its words and an end.  A state of the automaton is a sequence of up
+to ``context`` tokens that was learnt; the first token of a text follows an end.  A state has an
+arc for each token seen after it, and a failure arc to the state that forgets its oldest token.
+The state without tokens has an arc for every known token and one that all unknown words share.
+The walk goes on from the longest learnt sequence that ends at a token: it takes the next token's
+arc, or failure arcs until a state has one, and adds up the logarithms of the weights.
+
+An arc mixes how often its token followed the state with the weight of the same token one state
+further down.  The failure arc weighs as much as tokens that were seen once after states of
+about the same count, for so often something new is to be expected there.
+
+The counts come from all documents that may be learnt from.  They stay distributed: each block
+of documents asks for the counts of what it contains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,116 +26,221 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.hashing import mix
-from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, materialized, requests, runs, unpacked
+from riskline.llm.lookup import REQUESTS, answer, answers_of, deal_into_blocks, forward, materialized, requests, runs, unpacked
 from riskline.llm.words import Words
 from riskline.llm.work import blocks
 from riskline.session import work_root
 
-# Weight of a state's failure arc, in counts.
-FAILURE = 1000.0
 # Added to each count of a single token by the base score.
 ADDED = 0.1
 _END = np.uint64(0x5851F42D4C957F2D)
+# How often a sequence was learnt, whether several blocks hold it, and the size class of the
+# state that its last token follows (in answers: only in one of all answers on a sequence).
+_COUNT = np.dtype([("count", "<i8"), ("shared", "u1"), ("state", "u1")])
+_CLASSES = 64
+_SUMS = ["learnt", "kinds", "once", "twice"]
 
 
-class _Tokens:
-    """The tokens of a block's texts in a row, each text with its end: the distinct ones
-    (``tokens``, sorted), which one stands where (``places``) and in which text (``owners``)."""
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    """0 for 0, 1 for 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
+    return np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
 
-    def __init__(self, texts: list[str]):
-        parts = [Words(texts[a:b]) for a, b in blocks(texts)]
-        self.counts = np.concatenate([p.counts for p in parts]) + 1
-        ends = np.cumsum(self.counts) - 1
-        row = np.full(int(self.counts.sum()), _END, np.uint64)
-        word = np.ones(len(row), bool)
-        word[ends] = False
-        row[word] = np.concatenate([p.hashes for p in parts])
-        self.owners = np.repeat(np.arange(len(texts)), self.counts)
-        self.tokens, self.places = np.unique(row, return_inverse=True)
-        # The state before a text is that after an end.
-        self.before = np.concatenate([[_END], row[:-1]])
-        self.pairs = mix(self.before * np.uint64(3) + row)
 
-    def states(self) -> np.ndarray:
-        """Place of the token before each one."""
-        end = np.searchsorted(self.tokens, _END)
-        return np.concatenate([[end], self.places[:-1]])
+@dataclass
+class _Sequences:
+    """All sequences of one length in a block: those that end at the tokens ``at`` (as
+    ``places`` in the distinct ones, ``keys``), and what is known about the distinct ones."""
+
+    hashes: np.ndarray
+    at: np.ndarray
+    places: np.ndarray
+    keys: np.ndarray
+    known: np.ndarray
+    asked: np.ndarray
+    # Sizes of the states before the last tokens, and places of the sequences without their first.
+    states: np.ndarray
+    shorter: np.ndarray
 
 
-def _sums(keys: np.ndarray, counts: np.ndarray, _: np.ndarray) -> np.ndarray:
+class _Block:
+    """The tokens of a block's texts in a row, and their sequences from single tokens upwards."""
+
+    def __init__(self, rows: pd.DataFrame):
+        texts = rows["text"].tolist()
+        parts = [Words(texts[a:b]) for a, b in blocks(texts)]
+        self.counts = np.concatenate([p.counts for p in parts]) + 1
+        ends = np.cumsum(self.counts)
+        self._row = np.full(int(ends[-1]), _END, np.uint64)
+        word = np.ones(len(self._row), bool)
+        word[ends - 1] = False
+        self._row[word] = np.concatenate([p.hashes for p in parts])
+        self.owners = np.repeat(np.arange(len(texts)), self.counts)
+        self._before = np.arange(len(self._row)) - np.repeat(ends - self.counts, self.counts)
+        self._learnt = rows["learn"].to_numpy(bool)[self.owners]
+        self.levels: list[_Sequences] = []
+
+    def lengthen(self) -> _Sequences:
+        """Add the sequences that are longer by one token, with the counts of this block.
+
+        A sequence can occur in another block only if both its beginning and its end do;
+        all others need not be asked about.
+        """
+        size = len(self.levels)
+        if not size:
+            hashes, at = self._row, np.arange(len(self._row))
+        else:
+            # The last token of a block is an end, so the first one follows an end too.
+            hashes = mix(np.roll(self.levels[-1].hashes, 1) * np.uint64(3) + self._row)
+            at = np.flatnonzero(self._before >= size - 1)
+        keys, example, inverse = np.unique(hashes[at], return_index=True, return_inverse=True)
+        places = np.zeros(len(hashes), np.int32)
+        places[at] = inverse
+        known = np.zeros(len(keys), _COUNT)
+        known["count"] = np.bincount(inverse, self._learnt[at], len(keys))
+        known["state"], asked = 1, np.ones(len(keys), bool)
+        states = shorter = np.zeros(0, np.int64)
+        if size:
+            lower = self.levels[-1]
+            shorter = lower.places[at[example]]
+            state = lower.known[lower.places[at[example] - 1]]
+            states = state["count"]
+            known["state"] = _size_class(states)
+            asked = (state["shared"] & lower.known["shared"][shorter]) > 0
+        self.levels.append(_Sequences(hashes, at, places, keys, known, asked, states, shorter))
+        return self.levels[-1]
+
+    def learn(self, answers: pd.DataFrame) -> None:
+        """Add longer sequences for each level of ``answers``, with the counts of the whole corpus."""
+        for _, found in answers.groupby("level"):
+            level = self.lengthen()
+            level.known[level.asked] = answers_of(found[found["shard"] >= 0], _COUNT)
+
+    def walk(self, single: np.ndarray, failing: list[np.ndarray]) -> np.ndarray:
+        """Logarithm of each token's weight, given the weights of single tokens and, for each
+        length of states, those of failure arcs by size class."""
+        total = np.zeros(len(self._row))
+        arcs, fails = [single], [np.zeros(0)]
+        for level, weights in zip(self.levels[1:], failing, strict=True):
+            fail = weights[_size_class(level.states)]
+            seen = level.known["count"] / np.maximum(level.states, 1)
+            arcs.append((1 - fail) * seen + fail * arcs[-1][level.shorter])
+            fails.append(fail)
+        waiting = np.ones(len(total), bool)
+        for size in range(len(self.levels) - 1, 0, -1):
+            level = self.levels[size]
+            at = level.at[waiting[level.at]]
+            place = level.places[at]
+            has_arc = level.known["count"][place] > 0
+            total[at] += np.log10(np.where(has_arc, arcs[size][place], fails[size][place]))
+            waiting[at[has_arc]] = False
+        total[waiting] += np.log10(single[self.levels[0].places[waiting]])
+        return total
+
+
+def _count(keys: np.ndarray, notes: np.ndarray, _: np.ndarray) -> np.ndarray:
     first, run = runs(keys)
-    return np.add.reduceat(counts, first)[run]
+    found = np.zeros(len(keys), _COUNT)
+    found["count"] = np.add.reduceat(notes["count"], first)[run]
+    found["shared"] = (np.diff(first, append=len(keys)) > 1)[run]
+    found["state"][first] = notes["state"][first]
+    return found
 
 
-def _sums_told_once(keys: np.ndarray, counts: np.ndarray, blocks_of: np.ndarray) -> np.ndarray:
-    """The sum of a key's counts; negative except in one of its answers."""
-    sums = -_sums(keys, counts, blocks_of)
-    sums[runs(keys)[0]] *= -1
-    return sums
+def _sums(known: np.ndarray) -> np.ndarray:
+    """By size class of states: tokens learnt after them, and how many arcs these make, seen
+    at all, once and twice."""
+    known = known[(known["state"] > 0) & (known["count"] > 0)]
+    counts = known["count"]
+    parts = [counts, counts > 0, counts == 1, counts == 2]
+    return np.stack([np.bincount(known["state"], p, _CLASSES).astype(np.int64) for p in parts], axis=1)
 
 
-def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros((_CLASSES, len(_SUMS)), np.int64)
     for rows in batches:
-        told = [found[found > 0] for found in (unpacked(b, np.int64) for b in rows["answers"])]
-        yield pd.DataFrame({"n": [int(t.sum()) for t in told], "v": [len(t) for t in told], "once": [int((t == 1).sum()) for t in told], "twice": [int((t == 2).sum()) for t in told]})
+        for shard, data in zip(rows["shard"], rows["answers"], strict=True):
+            total += unpacked(data, np.int64).reshape(total.shape) if shard < 0 else _sums(unpacked(data, _COUNT))
+    yield pd.DataFrame(total, columns=_SUMS).assign(state=np.arange(_CLASSES))
 
 
-def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
+def _sums_of(answers: DataFrame) -> np.ndarray:
+    """``_sums`` of the whole corpus: one row for each size class."""
+    schema = ", ".join(f"{c} long" for c in [*_SUMS, "state"])
+    by_class = answers.select("shard", "answers").mapInPandas(_add_up, schema).groupBy("state").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    total = np.zeros((_CLASSES, len(_SUMS)), np.int64)
+    for row in by_class.collect():
+        total[row["state"]] = [row[c] for c in _SUMS]
+    return total
+
+
+def score_texts(documents: DataFrame, learn_from: Column, context: int = 2) -> DataFrame:
     """Score every text by a model of the rows where ``learn_from`` holds (null: not).
 
     Returns ``doc_id``, ``held_out`` (not learnt from), ``n_tokens`` (words and one end),
     ``n_known`` (tokens that were learnt), ``train_tokens``, ``base_score`` (log10 probability
-    by single tokens, 0.1 added to each count) and ``score`` (log10 probability by the model).
-    Both count all unknown words as one token.  Null and empty texts are an end alone.  With
-    nothing to learn from, every score is 0.
+    by single tokens, 0.1 added to each count) and ``score`` (log10 probability by the model,
+    which looks at ``context`` tokens before each one).  Both count all unknown words as one
+    token.  Null and empty texts are an end alone; texts of any length are scored as a whole.
+    Rows that repeat an id or a text are scored, and learnt, each for itself.  With nothing to
+    learn from, every score is 0.
     """
     work_root(documents.sparkSession)
     learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
     texts, shards = deal_into_blocks(documents.select("doc_id", "text", learn), "learn")
-
-    def ask_tokens(rows: pd.DataFrame) -> pd.DataFrame:
-        found = _Tokens(rows["text"].tolist())
-        counts = np.bincount(found.places, rows["learn"].to_numpy(bool)[found.owners], len(found.tokens))
-        return requests(int(rows["block"].iloc[0]), found.tokens, shards, counts.astype(np.int64))
-
-    def ask_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        found = _Tokens(rows["text"].tolist())
-        pairs, at = np.unique(found.pairs, return_inverse=True)
-        counts = np.bincount(at, rows["learn"].to_numpy(bool)[found.owners], len(pairs))
-        return requests(int(rows["block"].iloc[0]), pairs, shards, counts.astype(np.int64))
-
     by_block = texts.groupBy("block")
-    of_tokens = materialized(answer(by_block.applyInPandas(ask_tokens, REQUESTS), _sums_told_once, np.int64))
-    tallies = of_tokens.select("answers").mapInPandas(_tally, "n long, v long, once long, twice long")
-    n, v, once, twice = (int(x or 0) for x in tallies.agg(*map(F.sum, tallies.columns)).first())
+
+    def ask(rows: pd.DataFrame, answers: pd.DataFrame | None = None) -> pd.DataFrame:
+        block = _Block(rows)
+        if answers is not None:
+            block.learn(answers)
+        level, number = block.lengthen(), int(rows["block"].iloc[0])
+        own = forward(number, _sums(level.known[~level.asked]).ravel())
+        return pd.concat([own, requests(number, level.keys[level.asked], shards, level.known[level.asked])])
+
+    levels: list[DataFrame] = []
+    for size in range(context + 1):
+        if not levels:
+            asked = by_block.applyInPandas(lambda rows: ask(rows), REQUESTS)
+        else:
+            asked = by_block.cogroup(_together(levels).groupBy("block")).applyInPandas(ask, REQUESTS)
+        levels.append(materialized(answer(asked, _count, _COUNT).withColumn("level", F.lit(size))))
+    singles, *longer = [_sums_of(level) for level in levels]
+    n, v, once, twice = singles[1].tolist()
     # The share of counts that known tokens leave to unknown ones, by how many were seen once and twice.
     discount = min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.05
-
-    def score(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        found = _Tokens(rows["text"].tolist())
-        pairs = replies["pairs"].to_numpy(bool)
-        known = np.abs(answers_of(replies[~pairs], np.int64))
-        together = answers_of(replies[pairs], np.int64)[np.unique(found.pairs, return_inverse=True)[1]]
+    failing = [(sums[:, 2] + 0.5) / (sums[:, 0] + 1) for sums in longer]
+    for weights in failing:
+        weights[0] = 1  # a state that was never learnt has no other arc
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        block = _Block(rows)
+        block.learn(answers)
+        known = block.levels[0].known["count"]
+        places = block.levels[0].places
         base = np.log10((known + ADDED) / (n + ADDED * (v + 1)))
         single = np.where(known > 0, known - discount, discount * v) / n if n else np.ones(len(known))
-        arcs = np.log10((together + FAILURE * single[found.places]) / (known[found.states()] + FAILURE)) if n else 0 * found.places
 
         def add(weights: np.ndarray) -> np.ndarray:
-            return np.bincount(found.owners, weights, len(rows))
+            return np.bincount(block.owners, weights, len(rows))
 
         return pd.DataFrame(
             {
                 "doc_id": rows["doc_id"].astype("Int64"),
                 "held_out": ~rows["learn"].to_numpy(bool),
-                "n_tokens": found.counts,
-                "n_known": add((known > 0)[found.places]).astype(np.int64),
+                "n_tokens": block.counts,
+                "n_known": add((known > 0)[places]).astype(np.int64),
                 "train_tokens": n,
-                "base_score": add(base[found.places]),
-                "score": add(arcs),
+                "base_score": add(base[places]),
+                "score": add(block.walk(single, failing)),
             }
         )
 
-    of_pairs = answer(by_block.applyInPandas(ask_pairs, REQUESTS), _sums, np.int64)
-    replies = of_tokens.withColumn("pairs", F.lit(False)).unionAll(of_pairs.withColumn("pairs", F.lit(True)))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return by_block.cogroup(replies.groupBy("block")).applyInPandas(score, schema)
+    return by_block.cogroup(_together(levels).groupBy("block")).applyInPandas(score, schema)
+
+
+def _together(levels: list[DataFrame]) -> DataFrame:
+    first, *others = levels
+    for level in others:
+        first = first.unionAll(level)
+    return first

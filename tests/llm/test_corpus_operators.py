@@ -72,6 +72,52 @@ def test_language_model_base_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def automaton_score(own: list[list[str | None]], learn: list[bool], context: int) -> list[float]:
+    """The model's scores, token by token from plain dictionaries."""
+    seen = [Counter() for _ in range(context + 1)]
+    for tokens, used in zip(own, learn, strict=True):
+        padded = [None, *tokens]
+        for size in range(context + 1):
+            for i in range(max(size, 1), len(padded)):
+                seen[size][tuple(padded[i - size : i + 1])] += used
+    seen = [+counts for counts in seen]
+    total, kinds = sum(seen[0].values()), len(seen[0])
+    once, twice = (sum(c == k for c in seen[0].values()) for k in (1, 2))
+    discount = min(max(once / (once + 2 * twice), 0.05), 0.95)
+
+    def state_count(state: tuple) -> int:
+        return seen[len(state) - 1][state]
+
+    classes = [Counter() for _ in range(context + 1)]
+    for size in range(1, context + 1):
+        for sequence, count in seen[size].items():
+            kind = state_count(sequence[:-1]).bit_length()
+            classes[size][kind, "all"] += count
+            classes[size][kind, "once"] += count == 1
+
+    def weight(sequence: tuple) -> float:
+        size = len(sequence) - 1
+        if not size:
+            return (seen[0][sequence] - discount if seen[0][sequence] else discount * kinds) / total
+        state = state_count(sequence[:-1])
+        if not state:
+            return weight(sequence[1:])
+        kind = state.bit_length()
+        fail = (classes[size][kind, "once"] + 0.5) / (classes[size][kind, "all"] + 1)
+        return (1 - fail) * seen[size][sequence] / state + fail * weight(sequence[1:])
+
+    padded = [[None, *tokens] for tokens in own]
+    return [sum(math.log10(weight(tuple(p[max(i - context, 0) : i + 1]))) for i in range(1, len(p))) for p in padded]
+
+
+@pytest.mark.parametrize("context", [1, 2, 3])
+def test_language_model_equals_a_plain_one(spark, context):
+    own = [[*words(t), None] for t in texts()]
+    rows = score_texts(with_other_columns(documents(spark)), F.col("doc_id") % 4 != 1, context).collect()
+    expected = automaton_score(own, [k % 4 != 1 for k in range(len(own))], context)
+    assert {r.doc_id: r.score for r in rows} == {k: pytest.approx(s) for k, s in enumerate(expected)}
+
+
 def test_language_model_without_training_rows(spark):
     rows = score_texts(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert {(r.score, r.base_score, r.train_tokens) for r in rows} == {(0.0, 0.0, 0)}
