@@ -22,7 +22,7 @@ from riskline.llm.work import blocks, joined_bytes, ragged
 
 TRIGGER_BYTES = 32
 FIRST, LATER, MIXED = range(3)
-_NOTE = np.dtype([("surroundings", "<u4"), ("doc", "<i8")])
+_NOTE = np.dtype([("surroundings", "<u8"), ("doc", "<i8")])
 _NO_ID = -(1 << 63)
 
 
@@ -100,7 +100,7 @@ class _Block:
     def triggers(self) -> np.ndarray:
         """Notes on each distinct trigger: its surroundings (0: several) and first document."""
         notes = np.zeros(len(self.distinct), _NOTE)
-        short = (self.surroundings >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        short = self.surroundings | np.uint64(1)
         notes["surroundings"] = short[self._example]
         notes["surroundings"][self.at[short != notes["surroundings"][self.at]]] = 0
         notes["doc"] = self.docs[self.owner[self._example]]
