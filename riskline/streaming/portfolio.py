@@ -75,24 +75,24 @@ def stream_portfolio_kpis(spark: SparkSession, tables_dir: str, work_dir: str |
 def _versions_by(df: DataFrame, key: str, fields: dict) -> DataFrame:
     """Per key, the set of its version records, each tagged with the timestamp of the
     micro-batch it arrived in (``current_timestamp`` is constant within a batch and
-    recorded in the offset log, so a replayed batch gets the same tag).  Exact copies
-    arriving in one batch are one entry."""
+    recorded in the offset log, so a replayed batch gets the same tag), and as ``now``
+    the tag of the batch at hand.  Exact copies arriving in one batch are one entry."""
     tagged = df.select(key, F.struct(F.current_timestamp().alias("t"),
                                      *[c.alias(n) for n, c in fields.items()]).alias("_version"))
-    return tagged.groupBy(key).agg(F.collect_set("_version").alias("versions"))
+    return tagged.groupBy(key).agg(F.collect_set("_version").alias("versions")).withColumn("now", F.current_timestamp())
 
 
 def _changes(updated: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
     """(sign, version fields) rows: +1 for the version counted after this batch and -1
     for the one counted before it, for every key in ``updated`` whose counted version
-    changed."""
-    now = F.array_max(F.transform("versions", lambda v: v["t"]))
+    changed.  Versions of earlier batches are those with another tag, be it a later one:
+    clocks are set back at times."""
 
     def ranked(v):
         return F.struct(*[v[c].alias(c) for c in order + payload])
 
     new = F.array_max(F.transform("versions", ranked))
-    old = F.array_max(F.transform(F.filter("versions", lambda v: v["t"] < now), ranked))
+    old = F.array_max(F.transform(F.filter("versions", lambda v: v["t"] != F.col("now")), ranked))
     same = F.struct(*[old[c] for c in order]) == F.struct(*[new[c] for c in order])
     moves = F.array(
         F.struct(F.lit(1).alias("sign"), new.alias("v")),

@@ -96,6 +96,13 @@ def test_stream_kpis_restart(spark, tables, scratch):
     assert diff(got, want) is None
 
 
+def test_changes_when_the_clock_was_set_back(spark):
+    rows = spark.sql("""SELECT timestamp'2026-01-01 10:00:00' AS now, array(
+        named_struct('t', timestamp'2026-01-01 11:00:00', 'seq', 1, 'amount', 10),
+        named_struct('t', timestamp'2026-01-01 10:00:00', 'seq', 2, 'amount', 20)) AS versions""")
+    assert sorted(tuple(r) for r in sp._changes(rows, ["seq"], ["amount"]).collect()) == [(-1, 10), (1, 20)]
+
+
 def test_stream_load_star_matches_batch_counts(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     chunks = split_feed(spark, tables, "loan_applications", scratch, ["ingested_at", "row_seq"], parts=2)
