@@ -8,6 +8,7 @@ edit distance at a block size that both have.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,8 +24,12 @@ WINDOW = 7
 LEAST_CHUNKS = 32
 LEVELS = 24
 BLOCK_SIZES = 5
-# Letters that two signatures must share in one run to be compared at all.
-SHARED_RUN = 4
+# Share of letters that signatures of unrelated texts have in common by chance, 2 / (1 + sqrt(k))
+# for k equally frequent letters: chunks have 64, single bytes of prose are like 13.
+CHANCE, CHANCE_OF_BYTES = 0.22, 0.43
+# Longer signatures come from periodic texts.
+_USUAL_LETTERS = 256
+_PERIODIC = re.compile(r"(.{1,8}?)\1{3,}")
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 
@@ -74,18 +79,20 @@ def _common_subsequence(a: str, b: str) -> int:
     return len(a) - row.bit_count()
 
 
-def _likeness(a: str, b: str) -> float:
+def _likeness(a: str, b: str, chance: float) -> float:
     if a == b:
         return 1.0
-    run = min(SHARED_RUN, len(a), len(b))
-    if not run or not {a[i : i + run] for i in range(len(a) - run + 1)} & {b[i : i + run] for i in range(len(b) - run + 1)}:
-        return 0.0
-    return 2 * _common_subsequence(a, b) / (len(a) + len(b))
+    if max(len(a), len(b)) > _USUAL_LETTERS:
+        a, b = (_PERIODIC.sub(r"\1\1\1", letters) for letters in (a, b))
+    shared = 2 * _common_subsequence(a, b) / (len(a) + len(b))
+    return max(shared - chance, 0.0) / (1 - chance)
 
 
 def likeness(a: str, b: str) -> float:
-    """1 for equal fingerprints, 0 for unrelated ones or block sizes too far apart; else one
-    minus the edit distance (insertions and deletions) over the letters of both."""
+    """1 for equal fingerprints, 0 for block sizes too far apart; else one minus the edit
+    distance (insertions and deletions) over the letters of both, less what unrelated texts
+    reach by chance.  Of groups of up to eight letters that repeat in a row, as in periodic
+    texts, three count."""
     if a == b:
         return 1.0
     size_a, *parts_a = a.split(":")
@@ -94,7 +101,8 @@ def likeness(a: str, b: str) -> float:
     pairs = zip(parts_a[max(apart, 0) :], parts_b[max(-apart, 0) :], strict=False)
     x, y = next(pairs, ("", ""))
     # A finer level tells more; equal letters of different texts are not equal texts.
-    return min(_likeness(x, y), 0.999) if x and y else 0.0
+    chance = CHANCE if int(size_a) or int(size_b) else CHANCE_OF_BYTES
+    return min(_likeness(x, y, chance), 0.999) if x and y else 0.0
 
 
 def edited_text(text: str, following: str) -> str:
