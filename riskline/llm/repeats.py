@@ -113,20 +113,21 @@ class _Block:
         cuts = np.cumsum([0, *(len(p.keys) for _, p in self.parses)]).tolist()
         return [(a, p, repeated[i:j], mixed[i:j]) for (a, p), i, j in zip(self.parses, cuts[:-1], cuts[1:], strict=True)]
 
-    def strings(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and documents of the strings of all mixed phrases, in order."""
-        hashes, docs = [], []
-        for a, parse, _, mixed in self.split(codes):
-            starts = parse.starts(np.flatnonzero(mixed))
-            hashes.append(parse.hashes(starts))
-            docs.append(self.docs[a + np.searchsorted(parse.bounds, starts, "right") - 1])
-        return np.concatenate(hashes), np.concatenate(docs)
+    def strings(self, codes: np.ndarray) -> np.ndarray:
+        """Hashes of the strings of all mixed phrases, in order."""
+        return np.concatenate([p.hashes(p.starts(np.flatnonzero(mixed))) for _, p, _, mixed in self.split(codes)])
+
+    def documents_of_strings(self, codes: np.ndarray) -> np.ndarray:
+        """The documents of the same strings; apart, as the two together take much memory."""
+        sizes = [(a + p.owner[mixed], (p.last - p.first + 1)[mixed]) for a, p, _, mixed in self.split(codes)]
+        return np.concatenate([np.repeat(self.docs[rows], n) for rows, n in sizes])
 
     def repeats(self, codes: np.ndarray, later: np.ndarray) -> list[list[tuple[int, int]]]:
         """Byte ranges of each text that are covered by repeats."""
-        hashes, _ = self.strings(codes)
-        first = np.unique(hashes, return_index=True)[1]
-        again = np.ones(len(hashes), bool)
+        hashes = self.strings(codes)
+        first, size = np.unique(hashes, return_index=True)[1], len(hashes)
+        del hashes
+        again = np.ones(size, bool)
         again[first] = later != FIRST
         spans: list[list[tuple[int, int]]] = []
         done = 0
@@ -189,10 +190,10 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         return requests(int(rows["block"].iloc[0]), block.distinct, shards, block.triggers())
 
     def ask_strings(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        codes, block = answers_of(replies, np.uint8), int(rows["block"].iloc[0])
-        hashes, docs = _Block(rows, length).strings(codes)
-        distinct, first = np.unique(hashes, return_index=True)
-        return pd.concat([forward(block, codes), requests(block, distinct, shards, docs[first])])
+        codes, number = answers_of(replies, np.uint8), int(rows["block"].iloc[0])
+        block = _Block(rows, length)
+        distinct, first = np.unique(block.strings(codes), return_index=True)
+        return pd.concat([forward(number, codes), requests(number, distinct, shards, block.documents_of_strings(codes)[first])])
 
     def remove(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         block = _Block(rows, length)
