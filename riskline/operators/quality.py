@@ -63,14 +63,18 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
-    """(relation, key_value, child_rows) for non-null child keys without a parent."""
+    """(relation, key_value, child_rows) for non-null child keys without a parent.
+
+    Children and parents are counted per key in one aggregate: it holds each key once, where
+    a join would hold, and sort, the keys of both sides."""
     parts = []
     for relation, child, ccol, parent, pcol in schemas.FOREIGN_KEYS:
-        keys = tables[child].where(F.col(ccol).isNotNull()).groupBy(ccol).agg(F.count("*").alias("child_rows"))
-        parents = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull()).distinct()
-        orphans = keys.join(parents, ccol, "left_anti")
-        parts.append(orphans.select(F.lit(relation).alias("relation"),
-                                    F.col(ccol).cast("string").alias("key_value"), "child_rows"))
+        children = tables[child].select(F.col(ccol).alias("key"), F.lit(1).alias("child"))
+        parents = tables[parent].select(F.col(pcol).alias("key"), F.lit(0).alias("child"))
+        keys = children.unionAll(parents).where(F.col("key").isNotNull()).groupBy("key").agg(
+            F.sum("child").alias("child_rows"), F.min("child").alias("_least"))
+        parts.append(keys.where(F.col("_least") == 1).select(
+            F.lit(relation).alias("relation"), F.col("key").cast("string").alias("key_value"), "child_rows"))
     return _union(parts)
 
 
