@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from riskline.operators.ordering import bucketed_totals, with_buckets
+from riskline.operators.ordering import bucketed_totals, buckets_for, with_buckets
 from riskline.session import work_root
 from riskline.settings import UNKNOWN_EMPLOYMENT
 
@@ -58,10 +58,12 @@ def feature_drift(incoming: DataFrame, training: DataFrame, received: dict[str,
         F.sum(F.when(F.col("given"), F.col("n"))).alias("all_n"), F.sum("n").alias("rows"), F.sum("missing").alias("missing"))
     totals = totals.join(F.broadcast(all_trained), "feature", "left")   # one row per month and feature
 
-    upto = bucketed_totals(with_buckets(values.where("number IS NOT NULL").withColumn("own", F.col("trained")), F.col("number")),
-                           ["number"], ["trained"], ["feature"])
+    # The second total has a row for each month of a value.
+    n = buckets_for(incoming.sparkSession, values.agg(F.sum(F.size("months") + 1)).first()[0] or 0)
+    upto = with_buckets(values.where("number IS NOT NULL").withColumn("own", F.col("trained")), F.col("number"), n)
+    upto = bucketed_totals(upto, ["number"], ["trained"], n, ["feature"])
     upto = upto.select("*", F.inline("months")).drop("months", "missing", "text").withColumn("own_n", F.col("n"))
-    upto = bucketed_totals(upto, ["number"], ["n"], ["cohort_month", "feature"])
+    upto = bucketed_totals(upto, ["number"], ["n"], n, ["cohort_month", "feature"])
 
     def gap(n: Column, trained: Column) -> Column:
         return F.abs(n / F.col("all_n") - trained / F.col("all_trained"))

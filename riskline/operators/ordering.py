@@ -3,7 +3,8 @@
 An unpartitioned window (or one partitioned by a two-valued label) runs in one or two
 tasks.  Instead rows are cut into range buckets at approximate quantiles of the order
 key, each bucket is numbered by a window partitioned by the bucket, and the sizes of
-earlier buckets are added as an offset.  Only the bucket boundaries (at most
+earlier buckets are added as an offset.  Buckets grow in number with the rows, not in
+size, and so do the tasks that sort them.  Only the bucket boundaries (at most
 ``buckets`` numbers) reach the driver, and the offset table has one row per
 (group, bucket), so its broadcast is bounded by ``groups x buckets``.
 """
@@ -13,32 +14,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_order_bucket"
 _KEY = "_order_key"
+ROWS_PER_BUCKET = 100_000
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def buckets_for(spark: SparkSession, rows: int) -> int:
+    """How many buckets ``rows`` are cut into: one for each core at least."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_BUCKET + 1)
 
 
-def with_buckets(df: DataFrame, key: Column, buckets: int | None = None) -> DataFrame:
-    """Cut rows into range buckets of ``key`` for :func:`bucketed_totals`."""
-    n = _bucket_count(df, buckets)
+def with_buckets(df: DataFrame, key: Column, n: int) -> DataFrame:
+    """Cut rows into ``n`` range buckets of ``key`` for :func:`bucketed_totals`."""
     keyed = df.withColumn(_KEY, F.coalesce(key.cast("double"), F.lit(float("-inf"))))
     if n == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0.0))
+        return keyed.withColumn(_BUCKET, F.lit(0))
     probs = [i / n for i in range(1, n)]
     cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * n))
     splits = [float("-inf")] + sorted(set(c for c in cuts if c == c)) + [float("inf")]
     if len(splits) < 3:  # no rows, or no key to cut at
-        return keyed.withColumn(_BUCKET, F.lit(0.0))
+        return keyed.withColumn(_BUCKET, F.lit(0))
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
-    return bucketizer.transform(keyed)
+    # A window deals whole numbers as repartition does, and need not shuffle the rows again.
+    return bucketizer.transform(keyed).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
 
 
 def running_totals(
@@ -56,7 +57,7 @@ def running_totals(
     Rows with equal order keys are summed in an arbitrary but complete order, so use a
     unique key when the running total must be the same on every run.
 
-    The input is read three times (quantiles, bucket sizes, numbering); unless it is
+    The input is read four times (count, quantiles, bucket sizes, numbering); unless it is
     already materialized, it is checkpointed once to the shared checkpoint folder so
     that an expensive upstream plan runs only once.
     """
@@ -66,15 +67,16 @@ def running_totals(
         from riskline.session import work_root
         work_root(df.sparkSession)
         source = source.checkpoint(eager=True)
-    staged = with_buckets(source, F.col(order_by[0]), buckets)
-    return bucketed_totals(staged, order_by, list(totals), groups).drop(_BUCKET, _KEY)
+    n = buckets or buckets_for(df.sparkSession, source.count())
+    staged = with_buckets(source, F.col(order_by[0]), n)
+    return bucketed_totals(staged, order_by, list(totals), n, groups).drop(_BUCKET, _KEY)
 
 
-def bucketed_totals(staged: DataFrame, order_by: Sequence[str], totals: Sequence[str],
+def bucketed_totals(staged: DataFrame, order_by: Sequence[str], totals: Sequence[str], tasks: int,
                     groups: Sequence[str] = ()) -> DataFrame:
     """Replace each column of ``totals`` by its running sum, over rows that
-    :func:`with_buckets` has cut by the first ``order_by`` column.  The buckets stay, so
-    that further totals can use them."""
+    :func:`with_buckets` has cut by the first ``order_by`` column.  The buckets are dealt
+    to ``tasks`` tasks; they stay, so that further totals can use them."""
     sizes = staged.groupBy(*groups, _BUCKET).agg(
         *[F.sum(name).alias(f"_size_{name}") for name in totals]
     )
@@ -88,7 +90,7 @@ def bucketed_totals(staged: DataFrame, order_by: Sequence[str], totals: Sequence
     inside = Window.partitionBy(*groups, _BUCKET).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = staged.join(F.broadcast(offsets), [*groups, _BUCKET])
+    joined = staged.join(F.broadcast(offsets), [*groups, _BUCKET]).repartition(tasks, *groups, _BUCKET)
     return joined.withColumns(
         {name: F.col(f"_offset_{name}") + F.sum(name).over(inside) for name in totals}
     ).drop(*[f"_offset_{name}" for name in totals])

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from riskline.operators import ordering
 from riskline.operators.ordering import numbered, ordinal, running_totals
 
 
@@ -42,3 +43,11 @@ def test_numbered_orders_texts_over_many_ranges(spark):
     got = {(r.part, r.word): r.place for r in numbered(df, ["part", "word"], "place").collect()}
     assert [got[key] for key in sorted(got)] == list(range(1000))
     assert numbered(df.limit(0), ["word"], "place").count() == 0
+
+
+def test_more_rows_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 50)
+    rows = ordinal(spark.range(4000), ["id"], "pos").withColumn("task", F.spark_partition_id())
+    found = rows.groupBy("task").agg(F.count("*").alias("rows"), F.count_if(F.col("pos") != F.col("id") + 1).alias("wrong")).collect()
+    assert sum(r["rows"] for r in found) == 4000 and not any(r["wrong"] for r in found)
+    assert max(r["rows"] for r in found) <= 500
