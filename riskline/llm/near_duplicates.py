@@ -6,8 +6,8 @@ parts are then equal in both sets.  So every choice of all parts of a group but
 signature, and similar sets share one.  Signatures only propose pairs: a sketch rejects most
 of the wrong ones, and the sets themselves decide.
 
-Groups of copies are not expanded into pairs.  First each document is compared with one other
-that shares its signature.  Then only those that are still in different components are.
+Groups of copies are not expanded into pairs.  Of equal sets only one is compared with others:
+first with one that shares its signature, then only with those still in different components.
 """
 
 from __future__ import annotations
@@ -166,6 +166,24 @@ def _described(documents: DataFrame) -> DataFrame:
     return materialized(by_block.cogroup(answer(asked, _shared).groupBy("block")).applyInPandas(describe, schema))
 
 
+def _equal_sets(full: DataFrame) -> DataFrame:
+    """Rows (``a``) with the shingle set of another row (``b``), which is compared with other sets on behalf of all."""
+    signed = F.min(F.when(F.size("signatures") > 0, F.col("row")))
+    heads = full.groupBy("digest").agg(F.coalesce(signed, F.min("row")).alias("b"), F.min("row").alias("least"), F.max("row").alias("most"))
+    equal = full.join(heads.where("least < most"), "digest").where("row != b")
+    return materialized(equal.select(F.col("row").alias("a"), "b"))
+
+
+def _sharing_signatures(full: DataFrame, equal: DataFrame) -> DataFrame:
+    """Groups of rows with different sets that share signatures: ``group``, ``leader`` and ``row``."""
+    members = full.select("row", "signatures").join(equal.select(F.col("a").alias("row")), "row", "left_anti")
+    members = members.select("row", F.explode("signatures").alias("signature"))
+    # Most signatures of a document are shared by the same others: each such group counts once.
+    identity = F.bit_xor(F.xxhash64("row")).alias("group")
+    groups = members.groupBy("signature").agg(F.min("row").alias("leader"), F.max("row").alias("last"), identity).where("leader < last")
+    return materialized(members.join(groups, "signature").select("group", "leader", "row").distinct())
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.8.
 
@@ -179,15 +197,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     described = _described(documents)
     full = described.where("size > 0")
 
-    # Equal sets: all with the first of them.
-    heads = full.groupBy("digest").agg(F.min("row").alias("b"), F.max("row").alias("other")).where("b < other")
-    equal = full.join(heads, "digest").where("row != b").select(F.col("row").alias("a"), "b")
-
-    # Most signatures of a document are shared by the same others: each such group counts once.
-    members = full.select("row", F.explode("signatures").alias("signature"))
-    identity = F.bit_xor(F.xxhash64("row")).alias("group")
-    groups = members.groupBy("signature").agg(F.min("row").alias("leader"), F.max("row").alias("last"), identity).where("leader < last")
-    members = materialized(members.join(groups, "signature").select("group", "leader", "row").distinct())
+    equal = _equal_sets(full)
+    members = _sharing_signatures(full, equal)
 
     tried = members.where("row != leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
     links = materialized(equal.unionAll(_similar(tried, full)))

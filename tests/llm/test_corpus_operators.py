@@ -10,12 +10,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskline.llm import lookup
+from riskline.llm import lookup, near_duplicates as near
 from riskline.llm.exact_dedup import CuckooIndex, Group, exact_duplicates
 from riskline.llm.language_model import score_texts
 from riskline.llm.near_duplicates import near_duplicates
 from riskline.llm.repeats import remove_repeats
-from tests.llm.rows import documents, texts, with_other_columns
+from tests.llm.rows import documents, prose, texts, with_other_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -151,6 +151,19 @@ def test_near_duplicates_lose_no_link(spark):
     assert found == linked(own)
 
 
+def test_copies_in_many_blocks_are_compared_once(spark):
+    text = prose(1, 200)
+    alike = text.replace(text.split()[30], "changed", 1)
+    # Equal words, but each row's white space differs.
+    own = [t.replace(" ", " " * k, k) for t in (text, alike) for k in range(1, 41)]
+    near.work_root(spark)
+    full = near._described(documents(spark, own))
+    equal = near._equal_sets(full)
+    assert (equal.count(), equal.select("b").distinct().count()) == (78, 2)
+    assert near._sharing_signatures(full, equal).select("row").distinct().count() == 2
+    assert {r.component_id for r in near.near_duplicates(documents(spark, own)).collect()} == {0}
+
+
 def test_exact_duplicates(spark):
     own = texts()
     groups: dict[str, list[int]] = {}
