@@ -66,7 +66,8 @@ class Parse:
             self.first = np.flatnonzero(new & whole)
             ends = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True))
             self.last, self.trigger, self.owner = ends, at[self.first], owner[self.first]
-        self.keys = hashes[self.trigger] if len(self.trigger) else np.zeros(0, np.uint64)
+        # Triggers are minima and so lie close to zero: mixed again, they spread evenly over the shards.
+        self.keys = mix(hashes[self.trigger]) if len(self.trigger) else np.zeros(0, np.uint64)
         self.surroundings = mix(spans(self.first, self.last + length) + (self.trigger - self.first).astype(np.uint64))
 
     def starts(self, which: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from riskline.llm import lookup, near_duplicates as near
 from riskline.llm.exact_dedup import CuckooIndex, Group, exact_duplicates
 from riskline.llm.language_model import score_texts
 from riskline.llm.near_duplicates import near_duplicates
-from riskline.llm.repeats import remove_repeats
+from riskline.llm.repeats import Parse, remove_repeats
 from tests.llm.rows import documents, prose, texts, with_other_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +56,13 @@ def test_repeats_in_rows_with_one_id(spark):
     assert removed == [(-1, 0), (3, size), (3, size), (5, size)]
 
 
+def test_phrase_keys_spread_evenly():
+    keys = Parse([prose(k, 2000) for k in range(5)], 100).keys
+    assert len(keys) > 500
+    quarters = Counter((keys >> 62).tolist())
+    assert all(0.15 < quarters[k] / len(keys) < 0.35 for k in range(4))
+
+
 def test_language_model_base_and_gain(spark):
     learn = F.col("doc_id") % 4 != 1
     rows = {r.doc_id: r for r in score_texts(with_other_columns(documents(spark)), learn).collect()}
