@@ -11,6 +11,7 @@ from riskline import schemas
 from riskline.functions.money import to_money, to_rate
 from riskline.operators import star
 from riskline.operators.ordering import ordinal
+from riskline.session import work_root
 
 # A current application cannot be loaded when one of these is missing.
 REQUIRED = (
@@ -133,20 +134,23 @@ def merge_star(base: dict[str, DataFrame], current: DataFrame, load_time: Column
         F.min("application_id").alias("application_id"), F.max("application_id").alias("_last"))
     owned = owners.where(F.col("application_id") == F.col("_last")).groupBy("application_id").agg(
         F.min("credit_history_id").alias("credit_history_id"))
-    matched = loadable.join(owned, "application_id", "left")
+    # Keys are found on two columns, so that whole applications are shuffled only once.
+    work_root(current.sparkSession)
+    matched = loadable.select("application_id", "row_seq").join(owned, "application_id", "left").checkpoint(eager=True)
 
     keys = credit.select("credit_history_id").unionByName(facts.select("credit_history_id"))
     highest = keys.agg(F.max("credit_history_id")).first()[0] or 0
-    added = ordinal(matched.where(F.col("credit_history_id").isNull()), ["row_seq"], name="_position")
+    added = ordinal(matched.where(F.col("credit_history_id").isNull()), ["row_seq"], name="_position", materialize=False)
     added = added.withColumn("credit_history_id", F.col("_position") + highest).drop("_position")
-    keyed = matched.where(F.col("credit_history_id").isNotNull()).unionByName(added)
+    own_keys = matched.where(F.col("credit_history_id").isNotNull()).unionByName(added).drop("row_seq")
+    keyed = loadable.join(own_keys, "application_id").checkpoint(eager=True)
 
     arrived = new_customers(current, load_time).join(customers, "customer_id", "left_anti")
     return [
         ("dim_customers", customers.unionByName(arrived)),
         ("dim_credit_history", credit.join(keyed, "credit_history_id", "left_anti")
             .unionByName(credit_table(keyed, load_time))),
-        ("fact_loan_applications", facts.join(loadable, "application_id", "left_anti")
+        ("fact_loan_applications", facts.join(keyed, "application_id", "left_anti")
             .unionByName(fact_table(keyed, load_time))),
     ]
 

@@ -11,7 +11,7 @@ from riskline.functions.text import blank_to_null
 from riskline.operators.intake import current_versions
 from riskline.plans import reference_sql as _q
 from riskline.plans import star as _sql_star
-from riskline.session import job_dir, resolve_salt, work_root
+from riskline.session import job_dir, resolve_salt, size_shuffles, work_root
 from riskline.sources import feeds
 from riskline.sources.warehouse import TableStore
 
@@ -22,6 +22,7 @@ def current_for_load(spark: SparkSession, tables_dir: str, salt: str | None) ->
     """Pseudonymised current applications, written once to the shared checkpoint folder:
     the median age, the load time, validation and every table read them from there."""
     feed = feeds.applications(spark, tables_dir)
+    size_shuffles(spark, feed.count())
     current = current_versions(feed, *star.SOURCE_COLUMNS, "ingested_at")
     work_root(spark)
     return star.pseudonymised(current, resolve_salt(salt)).checkpoint(eager=True)

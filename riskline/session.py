@@ -37,6 +37,19 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+ROWS_PER_PART = 100_000
+FIRST_PARTS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def size_shuffles(spark: SparkSession, rows: int) -> None:
+    """Let the session's shuffles start from so many parts that large tables give more
+    tasks, not larger ones.  Adaptive execution puts small parts together again.  A
+    setting that asks for more parts stays."""
+    before = spark.conf.get(FIRST_PARTS_KEY, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if rows // ROWS_PER_PART >= int(before):
+        spark.conf.set(FIRST_PARTS_KEY, rows // ROWS_PER_PART + 1)
+
+
 NAMESPACE_KEY = "spark.riskline.namespace"
 
 

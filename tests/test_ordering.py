@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskline.operators import ordering
 from riskline.operators.ordering import numbered, ordinal, running_totals
+from riskline.session import FIRST_PARTS_KEY, size_shuffles
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 16])
@@ -51,3 +52,13 @@ def test_more_rows_give_more_tasks_not_larger_ones(spark, monkeypatch):
     found = rows.groupBy("task").agg(F.count("*").alias("rows"), F.count_if(F.col("pos") != F.col("id") + 1).alias("wrong")).collect()
     assert sum(r["rows"] for r in found) == 4000 and not any(r["wrong"] for r in found)
     assert max(r["rows"] for r in found) <= 500
+
+
+def test_large_tables_start_with_more_shuffle_parts(spark):
+    own = spark.newSession()
+    size_shuffles(own, 1_000)
+    assert own.conf.get(FIRST_PARTS_KEY, None) is None
+    size_shuffles(own, 5_000_000)
+    assert own.conf.get(FIRST_PARTS_KEY) == "51"
+    size_shuffles(own, 2_000_000)
+    assert own.conf.get(FIRST_PARTS_KEY) == "51"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskline import schemas
 from riskline.operators import loading
 from riskline.plans import quality, warehouse
+from riskline.sources import feeds
 from riskline.sources.warehouse import TableStore
 from tests.conftest import SALT
 
@@ -99,6 +100,15 @@ def test_merge_twice_equals_once(spark, data_dir, scratch):
     assert tables == {t: snapshot(store, t) for t in schemas.STAR_TABLES}
 
 
+def test_merge_joins_whole_applications_once(spark, data_dir):
+    base = dict(zip(schemas.STAR_TABLES, feeds.star(spark, os.path.join(data_dir, "odd"))))
+    current = warehouse.current_for_load(spark, os.path.join(data_dir, "odd"), SALT)
+    tables = dict(loading.merge_star(base, current, warehouse.load_time_of(current)))
+    for name in ("dim_credit_history", "fact_loan_applications"):
+        plan = tables[name]._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 1   # leaves out replaced rows; keys are known by then
+
+
 def test_merge_into_a_loaded_warehouse(spark, scratch):
     target = os.path.join(scratch, "wh")
     first = write_feed(spark, os.path.join(scratch, "first"), [application(1, "A", 10.0), application(2, "B", 20.0)])
