@@ -15,7 +15,7 @@ from riskline import schemas
 from riskline.operators import loading
 from riskline.operators.intake import current_versions
 from riskline.operators.ordering import ordinal
-from riskline.session import work_root
+from riskline.session import size_shuffles, work_root
 from riskline.sources.buckets import BucketStore, Version
 
 FACTS, CUSTOMERS, CREDIT, QUARANTINE = "fact_loan_applications", "dim_customers", "dim_credit_history", "quarantine"
@@ -66,6 +66,8 @@ def merge_applications(store: BucketStore, received: DataFrame, batch_id: int) -
     work_root(store.spark)
     rows = loading.checked(received).persist()
     try:
+        for session in (store.spark, received.sparkSession):   # a stream's batches have their own
+            size_shuffles(session, rows.count())
         loadable = rows.where(F.size("reasons") == 0)
         load_time = F.lit(rows.agg(F.max("ingested_at")).first()[0]).cast("timestamp_ntz")
         _merge_facts(store, version, loadable, load_time)
@@ -80,8 +82,10 @@ def merge_applications(store: BucketStore, received: DataFrame, batch_id: int) -
 
 
 def _merge_facts(store: BucketStore, version: Version, loadable: DataFrame, load_time) -> None:
-    newest = current_versions(loadable, *[c for c in loadable.columns if c not in ("application_id", "reasons")])
-    newest = newest.withColumn("bucket", store.bucket_of(F.col("application_id"), version.buckets))
+    # Which applications are new, and their keys, is found on three columns.  Whole versions
+    # are then shuffled only once, by application.
+    newest = current_versions(loadable, "row_seq", "ingested_at")
+    newest = newest.withColumn("bucket", store.bucket_of(F.col("application_id"), version.buckets)).checkpoint(eager=True)
     known = store.read(FACTS, version, _buckets_of(newest)).groupBy("application_id").agg(
         F.max(F.struct(*_HELD.names)).alias("_held"))
     newer = F.col("_held").isNull() | (F.struct("ingested_at", "row_seq") > F.col("_held"))
@@ -91,9 +95,11 @@ def _merge_facts(store: BucketStore, version: Version, loadable: DataFrame, load
         return
 
     last_key = version.notes["last_credit_key"]
-    keyed = ordinal(fresh, ["row_seq"], name="_place", materialize=False).withColumns({
-        "credit_history_id": F.col("_place") + last_key, "held_since": F.col("ingested_at"), "held_seq": F.col("row_seq"),
-    }).checkpoint(eager=True)
+    keys = ordinal(fresh, ["row_seq"], name="_place", materialize=False).select(
+        "application_id", "bucket", (F.col("_place") + last_key).alias("credit_history_id"))
+    versions = current_versions(loadable, *[c for c in loadable.columns if c not in ("application_id", "reasons")])
+    keyed = versions.join(keys, "application_id").withColumns({
+        "held_since": F.col("ingested_at"), "held_seq": F.col("row_seq")}).checkpoint(eager=True)
     replaced = keyed.select("application_id")
     kept = store.read(FACTS, version, touched).join(replaced, "application_id", "left_anti")
     kept = kept.withColumn("bucket", store.bucket_of(F.col("application_id"), version.buckets))

@@ -52,6 +52,14 @@ def test_merge_equals_newest_loadable_versions(spark, data_dir, scratch, scale):
     assert diff(stream_merge_star(spark, tables, SALT, scratch).collect(), facts.collect()) is None
 
 
+def test_new_keys_are_numbered_without_whole_applications(spark, data_dir, scratch, monkeypatch):
+    numbered = []
+    ordinal = merging.ordinal
+    monkeypatch.setattr(merging, "ordinal", lambda rows, *a, **k: numbered.append(rows.columns) or ordinal(rows, *a, **k))
+    stream_merge_star(spark, os.path.join(data_dir, "odd"), SALT, scratch, buckets=4)
+    assert numbered and all("loan_amount" not in columns for columns in numbered)
+
+
 def test_pieces_in_any_order_repeats_and_stops(spark, data_dir, scratch, monkeypatch):
     tables, inbox = os.path.join(data_dir, "odd"), os.path.join(scratch, "in")
     monkeypatch.setattr(bk, "MAX_PIECES", 2)
