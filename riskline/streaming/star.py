@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.operators import loading, star
 from riskline.operators.intake import current_versions
 from riskline.plans.warehouse import LOAD_TABLES, load_time_of, publish_validated
-from riskline.session import job_dir, resolve_salt, work_root
+from riskline.session import job_dir, resolve_salt, size_shuffles, work_root
 from riskline.sources.warehouse import TableStore
 from riskline.streaming.common import feed_stream, finish, with_trigger
 
@@ -28,6 +28,7 @@ def rebuild_star(spark: SparkSession, log_dir: str) -> loading.StarLoad:
     columns = ["customer_id" if c == "nik" else c for c in star.SOURCE_COLUMNS]
     logged = spark.read.parquet(f"{log_dir}/*")
     work_root(spark)
+    size_shuffles(spark, logged.count())
     current = current_versions(logged, *columns, "ingested_at").checkpoint(eager=True)
     return loading.split_star(current, load_time_of(current))
 
