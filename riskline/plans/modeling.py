@@ -20,7 +20,7 @@ from riskline.operators.intake import current_versions
 from riskline.operators.loading import typed
 from riskline.operators.underwriting import assess_with_pd
 from riskline.plans import reference_sql as _q
-from riskline.session import job_dir, work_root
+from riskline.session import job_dir, size_shuffles, work_root
 from riskline.sources import feeds
 from riskline.sources.warehouse import TableStore
 
@@ -289,7 +289,9 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's applications have moved from the rows the default model is
     trained on, per predictor, to tell when to retrain."""
     columns = [*fx.NUMERIC_FEATURES, *fx.CATEGORICAL_FEATURES]
-    cur = current_versions(feeds.applications(spark, tables_dir), "application_date", *columns)
+    feed = feeds.applications(spark, tables_dir)
+    size_shuffles(spark, feed.count())
+    cur = current_versions(feed, "application_date", *columns)
     money = ["income_annual", "total_debt", "loan_amount", "interest_rate"]
     incoming = typed(cur.withColumns({f"received_{c}": F.col(c) for c in money})).withColumn(
         "cohort_month", F.trunc("application_date", "month"))
