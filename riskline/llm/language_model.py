@@ -92,20 +92,27 @@ class _Block:
             # The last token of a block is an end, so the first one follows an end too.
             hashes = mix(np.roll(self.levels[-1].hashes, 1) * np.uint64(3) + self._row)
             at = np.flatnonzero(self._before >= size - 1)
-        keys, example, inverse = np.unique(hashes[at], return_index=True, return_inverse=True)
+        own = hashes[at] if size > 1 else hashes
+        # Any occurrence of a sequence will do as its example, so the order of equal hashes doesn't matter.
+        order = np.argsort(own)
+        own = own[order]
+        first, run = runs(own)
+        keys, ends = own[first], at[order]
+        example = ends[first]
         places = np.zeros(len(hashes), np.int32)
-        places[at] = inverse
+        places[ends] = run
         known = np.zeros(len(keys), _COUNT)
-        known["count"] = np.bincount(inverse, self._learnt[at], len(keys))
+        known["count"] = np.add.reduceat(self._learnt[ends], first, dtype=np.int64) if len(first) else 0
         known["state"], asked = 1, np.ones(len(keys), bool)
         states = shorter = np.zeros(0, np.int64)
         if size:
             lower = self.levels[-1]
-            shorter = lower.places[at[example]]
-            state = lower.known[lower.places[at[example] - 1]]
-            states = state["count"]
+            shorter = lower.places[example]
+            before = lower.places[example - 1]
+            states = lower.known["count"][before]
             known["state"] = _size_class(states)
-            asked = (state["shared"] & lower.known["shared"][shorter]) > 0
+            shared = lower.known["shared"] > 0
+            asked = shared[before] & shared[shorter]
         self.levels.append(_Sequences(hashes, at, places, keys, known, asked, states, shorter))
         return self.levels[-1]
 
@@ -128,20 +135,23 @@ class _Block:
         waiting = np.ones(len(total), bool)
         for size in range(len(self.levels) - 1, 0, -1):
             level = self.levels[size]
-            at = level.at[waiting[level.at]]
+            has_arc = level.known["count"] > 0
+            weights = np.log10(np.where(has_arc, arcs[size], fails[size]))
+            at = level.at if waiting.all() else level.at[waiting[level.at]]
             place = level.places[at]
-            has_arc = level.known["count"][place] > 0
-            total[at] += np.log10(np.where(has_arc, arcs[size][place], fails[size][place]))
-            waiting[at[has_arc]] = False
-        total[waiting] += np.log10(single[self.levels[0].places[waiting]])
+            total[at] += weights[place]
+            waiting[at] = ~has_arc[place]
+        total[waiting] += np.log10(single)[self.levels[0].places[waiting]]
         return total
 
 
 def _count(keys: np.ndarray, notes: np.ndarray, _: np.ndarray) -> np.ndarray:
-    first, run = runs(keys)
-    found = np.zeros(len(keys), _COUNT)
-    found["count"] = np.add.reduceat(notes["count"], first)[run]
-    found["shared"] = (np.diff(first, append=len(keys)) > 1)[run]
+    first, _ = runs(keys)
+    times = np.diff(first, append=len(keys))
+    each = np.zeros(len(first), _COUNT)
+    each["count"] = np.add.reduceat(notes["count"], first)
+    each["shared"] = times > 1
+    found = np.repeat(each, times)
     found["state"][first] = notes["state"][first]
     return found
 

@@ -82,7 +82,8 @@ def forward(block: int, answers: np.ndarray) -> pd.DataFrame:
 
 
 def answer(asked: DataFrame, decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], notes: np.dtype | str = "u1") -> DataFrame:
-    """``decide(keys, notes, blocks)`` gets all keys of a shard, sorted by key, and gives an answer for each."""
+    """``decide(keys, notes, blocks)`` gets all keys of a shard, sorted by key, and gives an answer for each.
+    Equal keys come in any order."""
 
     def decide_shard(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["shard"].iloc[0] < 0:
@@ -90,7 +91,7 @@ def answer(asked: DataFrame, decide: Callable[[np.ndarray, np.ndarray, np.ndarra
         sizes = rows["keys"].map(len).to_numpy() // 8
         keys = np.concatenate([unpacked(k, np.uint64) for k in rows["keys"]])
         noted = np.concatenate([unpacked(n, notes) for n in rows["notes"]])
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         found = decide(keys[order], noted[order] if len(noted) else noted, np.repeat(rows["block"].to_numpy(), sizes)[order])
         answers = np.empty_like(found)
         answers[order] = found
