@@ -12,12 +12,9 @@ first with one that shares its signature, then only with those still in differen
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.llm.components import connected_components
@@ -31,7 +28,7 @@ WORDS = 5
 # Ways to deal the shingles into parts; a set tries the next one while too many parts are empty.
 _DEALS = 24
 _PARTS = 3  # of a group
-_SKETCH_WORDS = 8
+_SKETCH_WORDS = 8  # at least
 _LOW, _HIGH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -84,8 +81,10 @@ def signatures(shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
 
 def _sketch(shingles: np.ndarray) -> list[int]:
     """One bit per group of hashes: whether it has an odd number of elements.  Sets differ in
-    at least as many elements as their sketches do in bits."""
-    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (64 * _SKETCH_WORDS - 1), minlength=64 * _SKETCH_WORDS) & 1
+    at least as many elements as their sketches do in bits.  Larger sets have more groups;
+    both halves of a sketch, one xor the other, are the sketch with half as many."""
+    words = max(_SKETCH_WORDS, 1 << (len(shingles) // 64).bit_length())
+    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (64 * words - 1), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -120,7 +119,15 @@ def _shared(keys: np.ndarray, _: np.ndarray, __: np.ndarray) -> np.ndarray:
 def _similar_enough(a: str, b: str) -> Column:
     """What sizes and sketches tell about two rows; true for all similar ones."""
     small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
-    bits = reduce(add, [F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(_SKETCH_WORDS)])
+    words = F.least(F.size(f"{a}.sketch"), F.size(f"{b}.sketch"))
+
+    def halved(sketch: str) -> Column:
+        """The sketch with ``words`` words; those of similar sets have at most twice as many."""
+        halves = F.zip_with(F.slice(sketch, F.lit(1), words), F.slice(sketch, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) == words, F.col(sketch)).otherwise(halves)
+
+    differing = F.zip_with(halved(f"{a}.sketch"), halved(f"{b}.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
     return (small * 100 >= large * SIMILARITY) & (bits * (100 + SIMILARITY) <= (small + large) * (100 - SIMILARITY))
 
 
@@ -184,6 +191,21 @@ def _sharing_signatures(full: DataFrame, equal: DataFrame) -> DataFrame:
     return materialized(members.join(groups, "signature").select("group", "leader", "row").distinct())
 
 
+def _across(members: DataFrame) -> DataFrame:
+    """Likely pairs (``a``, ``b``) of rows that share a group, of so many ``members``, but no component.
+
+    The same rows meet in many groups.  Each row is at home in its largest one; two rows with
+    the same home are compared there and nowhere else.
+    """
+    home = F.max(F.struct("members", "group", "leader")).over(Window.partitionBy("row"))
+    placed = members.withColumn("home", home)
+    at_home = (F.col("home.group") == F.col("group")) & (F.col("home.leader") == F.col("leader"))
+    placed = materialized(placed.withColumn("at_home", at_home).drop("members"))
+    once = F.col("l.at_home") | (F.col("l.home") != F.col("r.home"))
+    both = placed.alias("l").join(placed.alias("r"), ["group", "leader"]).where("l.component < r.component").where(once & _similar_enough("l", "r"))
+    return both.select(F.greatest("l.row", "r.row").alias("a"), F.least("l.row", "r.row").alias("b"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Link documents whose sets of word 5-grams have a Jaccard similarity of at least 0.8.
 
@@ -206,11 +228,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # Where a group is still in several components, compare across these.
     placed = members.join(component, F.col("row") == F.col("node"), "left").withColumn("component", F.coalesce("component", "row"))
-    split = placed.groupBy("group", "leader").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    split = placed.groupBy("group", "leader").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members")).where("least < most")
     open_ = placed.join(split, ["group", "leader"]).join(full.select("row", "size", "sketch"), "row")
-    open_ = materialized(open_.select("group", "leader", "row", "component", "size", "sketch"))
-    across = open_.alias("l").join(open_.alias("r"), ["group", "leader"]).where("l.component < r.component").where(_similar_enough("l", "r"))
-    pairs = across.select(F.greatest("l.row", "r.row").alias("a"), F.least("l.row", "r.row").alias("b")).distinct()
+    pairs = _across(open_.select("group", "leader", "members", "row", "component", "size", "sketch")).distinct()
     more = _similar(pairs.join(tried, ["a", "b"], "left_anti"), full)
     component = connected_components(links.unionAll(more))
 

@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +172,25 @@ def test_copies_in_many_blocks_are_compared_once(spark):
     assert {r.component_id for r in near.near_duplicates(documents(spark, own)).collect()} == {0}
 
 
+def test_sets_that_meet_in_many_groups_are_compared_once(spark):
+    near.work_root(spark)
+    sketch = near._sketch(np.arange(100, dtype=np.uint64))
+    rows = [(group, 1, 3, row, row, 100, sketch) for group in range(50) for row in (1, 2, 3)]
+    members = spark.createDataFrame(rows, "group long, leader long, members long, row long, component long, size long, sketch array<long>")
+    assert sorted(map(tuple, near._across(members).collect())) == [(2, 1), (3, 1), (3, 2)]
+
+
+def test_sketches_tell_large_sets_apart_and_keep_similar_ones(spark):
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 12_000, dtype=np.uint64)
+    # The second set is similar to the first and has a longer sketch; the third shares half of the first.
+    sets = [hashes[:4000], hashes[:4500], hashes[2000:6000]]
+    rows = [(k, len(s), near._sketch(s)) for k, s in enumerate(sets)]
+    assert len(rows[0][2]) < len(rows[1][2])
+    table = spark.createDataFrame(rows, "row long, size long, sketch array<long>")
+    both = table.alias("l").join(table.alias("r"), F.col("l.row") < F.col("r.row")).where(near._similar_enough("l", "r"))
+    assert [tuple(r) for r in both.select("l.row", "r.row").collect()] == [(0, 1)]
+
+
 def test_exact_duplicates(spark):
     own = texts()
     groups: dict[str, list[int]] = {}
