@@ -38,7 +38,7 @@ def take_over(store: BucketStore, tables: dict[str, DataFrame], buckets: int) ->
         if table == FACTS:
             rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in _HELD.fields})
         rows = rows.withColumn("bucket", store.bucket_of(F.col(key), buckets))
-        store.replace(table, version, rows, _buckets_of(rows))
+        store.replace(table, version, rows, range(buckets))
     # Facts may name credit rows that do not exist; a new key must not meet those either.
     keys = tables[CREDIT].select("credit_history_id").unionByName(tables[FACTS].select("credit_history_id"))
     version.notes = {"last_credit_key": keys.agg(F.max("credit_history_id")).first()[0] or 0, "last_batch": -1}
@@ -66,15 +66,17 @@ def merge_applications(store: BucketStore, received: DataFrame, batch_id: int) -
     work_root(store.spark)
     rows = loading.checked(received).persist()
     try:
+        count, newest, rejected = rows.agg(
+            F.count("*"), F.max("ingested_at"), F.count_if(F.size("reasons") > 0)).first()
         for session in (store.spark, received.sparkSession):   # a stream's batches have their own
-            size_shuffles(session, rows.count())
+            size_shuffles(session, count)
         loadable = rows.where(F.size("reasons") == 0)
-        load_time = F.lit(rows.agg(F.max("ingested_at")).first()[0]).cast("timestamp_ntz")
+        load_time = F.lit(newest).cast("timestamp_ntz")
         _merge_facts(store, version, loadable, load_time)
         _add_customers(store, version, rows.drop("reasons"), load_time)
-        rejected = rows.where(F.size("reasons") > 0).select("row_seq", "application_id", "reasons").distinct()
-        if not rejected.isEmpty():
-            store.append(QUARANTINE, version, rejected.withColumn("bucket", F.lit(0)), [0])
+        if rejected:
+            reasons = rows.where(F.size("reasons") > 0).select("row_seq", "application_id", "reasons").distinct()
+            store.append(QUARANTINE, version, reasons.withColumn("bucket", F.lit(0)), [0])
     finally:
         rows.unpersist()
     version.notes["last_batch"] = batch_id
@@ -90,7 +92,7 @@ def _merge_facts(store: BucketStore, version: Version, loadable: DataFrame, load
         F.max(F.struct(*_HELD.names)).alias("_held"))
     newer = F.col("_held").isNull() | (F.struct("ingested_at", "row_seq") > F.col("_held"))
     fresh = newest.join(known, "application_id", "left").where(newer).drop("_held").checkpoint(eager=True)
-    touched = _buckets_of(fresh)
+    touched = {row["bucket"]: row["count"] for row in fresh.groupBy("bucket").count().collect()}
     if not touched:
         return
 
@@ -105,14 +107,13 @@ def _merge_facts(store: BucketStore, version: Version, loadable: DataFrame, load
     kept = kept.withColumn("bucket", store.bucket_of(F.col("application_id"), version.buckets))
     store.replace(FACTS, version, kept.unionByName(loading.fact_table(keyed, load_time, *_HELD.names, "bucket")), touched)
     store.append(CREDIT, version, loading.credit_table(keyed, load_time, "bucket"), touched)
-    version.notes["last_credit_key"] = last_key + keyed.count()
+    version.notes["last_credit_key"] = last_key + sum(touched.values())
 
 
 def _add_customers(store: BucketStore, version: Version, received: DataFrame, load_time) -> None:
     arrived = loading.new_customers(received, load_time).withColumn(
         "bucket", store.bucket_of(F.col("customer_id"), version.buckets)).checkpoint(eager=True)
-    known = store.read(CUSTOMERS, version, _buckets_of(arrived)).select("customer_id")
-    missing = arrived.join(known, "customer_id", "left_anti")
-    buckets = _buckets_of(missing)
+    buckets = _buckets_of(arrived)
+    known = store.read(CUSTOMERS, version, buckets).select("customer_id")
     if buckets:
-        store.append(CUSTOMERS, version, missing, buckets)
+        store.append(CUSTOMERS, version, arrived.join(known, "customer_id", "left_anti"), buckets)

@@ -8,6 +8,7 @@ as much as the buckets it touches.  Replaced folders stay on storage as history.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -64,27 +65,32 @@ class BucketStore:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def replace(self, table: str, version: Version, rows: DataFrame, buckets: Iterable[int]) -> None:
-        """Let ``rows``, which carry their ``bucket``, be all there is of ``buckets``."""
-        load = self._write(table, rows)
-        version.pieces |= {(table, bucket): [load] for bucket in buckets}
+        """Let ``rows``, which carry their ``bucket`` (one of ``buckets``), be all there is of
+        ``buckets``."""
+        load, filled = self._write(table, rows)
+        version.pieces |= {(table, bucket): [load] * (bucket in filled) for bucket in buckets}
 
     def append(self, table: str, version: Version, rows: DataFrame, buckets: Iterable[int]) -> None:
-        """Add ``rows``, which carry their ``bucket`` (one of ``buckets``).  Buckets in many
-        pieces are written anew as one."""
+        """Add ``rows``, which carry their ``bucket`` (one of ``buckets``, some of which may get
+        none).  Buckets in many pieces are written anew as one."""
         full = {b for b in buckets if len(version.pieces.get((table, b), [])) >= MAX_PIECES}
         for bucket in full:
             rows = rows.unionByName(self.read(table, version, [bucket]).withColumn("bucket", F.lit(bucket)))
-        load = self._write(table, rows)
+        load, filled = self._write(table, rows)
         for bucket in buckets:
             kept = [] if bucket in full else version.pieces.get((table, bucket), [])
-            version.pieces[table, bucket] = [*kept, load]
+            version.pieces[table, bucket] = [*kept, *[load] * (bucket in filled)]
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, set[int]]:
+        """Write ``rows`` once; return their load and, from the names of its files, the buckets
+        that got any."""
         load = new_load_id()
         columns = [*self.schemas[table].names, "bucket"]
         # One file a bucket, or several where a bucket is large.
-        rows.select(columns).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{self.root}/{table}/{load}")
-        return load
+        folder = f"{self.root}/{table}/{load}"
+        rows.select(columns).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
+        files = self.spark.read.schema(self.schemas[table]).parquet(folder).inputFiles()
+        return load, {int(re.search(r"/bucket=(\d+)/[^/]+$", file)[1]) for file in files}
 
     def commit(self, version: Version) -> None:
         """Make ``version`` the current one, in one small file."""

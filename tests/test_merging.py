@@ -116,3 +116,30 @@ def test_a_batch_writes_only_its_buckets(spark, data_dir, scratch):
     assert len([key for key in after.pieces if key[0] == merging.FACTS and after.pieces[key] != before.pieces.get(key)]) == 1
     merging.merge_applications(store, pseudonymised(one, SALT), 10**6 + 1)   # the same version again
     assert store.current().pieces == after.pieces
+
+
+def test_taking_over_a_star_reads_its_rows_once(spark, data_dir, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        read.add(1)
+        return key
+
+    given = dict(zip(schemas.STAR_TABLES, feeds.star(spark, os.path.join(data_dir, "odd"))))
+    customers = given["dim_customers"]
+    given["dim_customers"] = customers.withColumn("customer_id", counted("customer_id"))
+    store = bk.BucketStore(spark, os.path.join(scratch, "warehouse"), merging.TABLES)
+    version = merging.take_over(store, given, 4)
+    assert read.value == customers.count() > 0
+    assert diff(store.read(merging.CUSTOMERS, version).collect(), customers.collect()) is None
+
+
+def test_buckets_without_rows_get_no_folder(spark, scratch):
+    store = bk.BucketStore(spark, scratch, {"t": spark.range(0).schema})
+    version = bk.Version(4)
+    store.replace("t", version, spark.range(0).withColumn("bucket", F.lit(0)), range(4))
+    assert store.read("t", version).count() == 0
+    store.append("t", version, spark.range(6).withColumn("bucket", (F.col("id") % 2).cast("int")), range(4))
+    assert sorted(b for (_, b), loads in version.pieces.items() if loads) == [0, 1]
+    assert sorted(r.id for r in store.read("t", version).collect()) == [*range(6)]
