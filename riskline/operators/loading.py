Star loads: check applications once and give keys to the columns that need them (stream_load_star)

Symptom: stream_load_star typed and checked every current application again in each pass over them: for the number of rows, the ranges of keys, the keys, the customers and the quarantine.
Evidence: these passes took about a third of the job's CPU time on 1,127,500 applications, although all read the same checkpoint. The shuffle that numbers credit rows also carried ages, jobs, housing and reasons, which neither credit rows nor facts have.
Fix: The rebuild checkpoints applications together with the outcome of their checks, and rows that carry it are not checked again; merges use this too (stream_merge_star). Credit keys are given to rows with only the columns of the two tables that use them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1311 -> 1086 s, shuffle 4.54 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 7.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6442 -> 4718 s, shuffle 29.83 -> 27.30 GB, spill 0.00 -> 0.00 GB, read 46.84 -> 42.44 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1385 -> 1047 s, shuffle 4.27 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 6.41 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -77,7 +77,10 @@ def quarantine_reasons() -> Column:
 
 
 def checked(rows: DataFrame) -> DataFrame:
-    """Pseudonymised current applications, typed, with the ``reasons`` not to load them."""
+    """Pseudonymised current applications, typed, with the ``reasons`` not to load them.
+    Rows that carry their reasons already are not checked again."""
+    if "reasons" in rows.columns:
+        return rows
     return typed(rows).withColumn("reasons", quarantine_reasons())
 
 
@@ -86,13 +89,17 @@ def split_star(current: DataFrame, load_time: Column) -> StarLoad:
 
     Credit keys are numbered 1..n over the loadable rows in row_seq order; facts take
     the key of the credit row built from the same application.  ``current`` should be
-    materialized (the load checkpoints it), as it is read several times.
+    materialized (the load checkpoints it), best after :func:`checked`, as it is read
+    several times.
     """
     marked = checked(current)
     loadable = marked.where(F.size("reasons") == 0)
     quarantine = marked.where(F.size("reasons") > 0).select("row_seq", "application_id", "reasons")
-    # Credit rows and facts both read the keyed rows: keep them for the load.
-    keyed = ordinal(loadable, ["row_seq"], name="credit_history_id", materialize=False).persist()
+    # Credit rows and facts both read the keyed rows: keep them for the load.  Rows are
+    # shuffled and kept as they are, so only with the columns of these two tables.
+    used = {"row_seq", *schemas.DIM_CREDIT_HISTORY.names, *schemas.FACT_LOAN_APPLICATIONS.names}
+    keyed = ordinal(loadable.select([c for c in loadable.columns if c in used]), ["row_seq"],
+                    name="credit_history_id", materialize=False).persist()
     return StarLoad(new_customers(current, load_time), credit_table(keyed, load_time),
                     fact_table(keyed, load_time), quarantine, [keyed])
 

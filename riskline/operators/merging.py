@@ -73,7 +73,7 @@ def merge_applications(store: BucketStore, received: DataFrame, batch_id: int) -
         loadable = rows.where(F.size("reasons") == 0)
         load_time = F.lit(newest).cast("timestamp_ntz")
         _merge_facts(store, version, loadable, load_time)
-        _add_customers(store, version, rows.drop("reasons"), load_time)
+        _add_customers(store, version, rows, load_time)
         if rejected:
             reasons = rows.where(F.size("reasons") > 0).select("row_seq", "application_id", "reasons").distinct()
             store.append(QUARANTINE, version, reasons.withColumn("bucket", F.lit(0)), [0])

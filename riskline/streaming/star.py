@@ -29,7 +29,7 @@ def rebuild_star(spark: SparkSession, log_dir: str) -> loading.StarLoad:
     logged = spark.read.parquet(f"{log_dir}/*")
     work_root(spark)
     size_shuffles(spark, logged.count())
-    current = current_versions(logged, *columns, "ingested_at").checkpoint(eager=True)
+    current = loading.checked(current_versions(logged, *columns, "ingested_at")).checkpoint(eager=True)
     return loading.split_star(current, load_time_of(current))
 
 

@@ -180,3 +180,20 @@ def test_load_of_an_invalid_star_is_not_committed(spark, scratch):
     with pytest.raises(ValueError, match="unique"):
         warehouse.publish_validated(store, load)
     assert store.current_load() == before
+
+
+def test_checked_applications_load_the_same_without_a_second_check(spark, data_dir, monkeypatch):
+    current = warehouse.current_for_load(spark, os.path.join(data_dir, "odd"), SALT)
+    load_time = warehouse.load_time_of(current)
+    plain = loading.split_star(current, load_time)
+    marked = loading.checked(current)
+    monkeypatch.setattr(loading, "quarantine_reasons", lambda: pytest.fail("checked again"))
+    for (name, want), (_, got) in zip(plain.tables(), loading.split_star(marked, load_time).tables()):
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
+
+
+def test_keys_are_given_to_rows_without_customer_details(spark, data_dir):
+    current = warehouse.current_for_load(spark, os.path.join(data_dir, "odd"), SALT)
+    (keyed,) = loading.split_star(current, warehouse.load_time_of(current)).cached
+    assert not {"age", "employment_type", "housing_status", "reasons"} & set(keyed.columns)
