Feature drift: order counts as they are instead of gathering them by value first (feature_drift)

Symptom: feature_drift shuffled its counts per value and month five times: to count them, to gather the months of each value in a list, and three times to order them.
Evidence: the plan deals the values out by range twice for the first running total, once only to learn the sizes of the ranges for the second one. The lists of months were unpacked again right after they had been built.
Fix: Training counts are ordered among the months' counts, as rows without a month, so no lists are built. The second running total takes the sizes of its ranges from the rows as they were before the first one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 1108 s, shuffle 3.60 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8057 -> 5061 s, shuffle 21.88 -> 17.56 GB, spill 7.56 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 2019 -> 1099 s, shuffle 3.57 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from riskline.operators.ordering import bucketed_totals, buckets_for, with_buckets
+from riskline.operators.ordering import BUCKET, bucketed_totals, buckets_for, with_buckets
 from riskline.session import work_root
 from riskline.settings import UNKNOWN_EMPLOYMENT
 
@@ -32,38 +32,39 @@ def feature_drift(incoming: DataFrame, training: DataFrame, received: dict[str,
     the greatest gap between the two cumulative distributions for numbers, half the summed
     differences for texts.  It is null when either side has no value.
 
-    Rows are counted per distinct value before anything is ordered.  All months and
-    features then share one set of value ranges: a first running total over the training
-    counts, a second over each month's own.  A gap can only be greatest at one of the
-    month's values, or just below it.
+    Rows are counted per distinct value before anything is ordered.  The counts of all
+    months and of the training rows then share one set of value ranges: a first running
+    total covers the training counts, a second each month's own.  A gap can only be greatest at one of the month's values, or just below it.
     """
     keys = ["feature", "number", "text"]
     months = incoming.where(F.col("cohort_month").isNotNull()).select("cohort_month", F.inline(_feature_values(received or {})))
     months = months.groupBy("cohort_month", *keys).agg(F.count("*").alias("n"), F.sum("missing").alias("missing"))
     trained = training.select(F.inline(_feature_values({}))).groupBy(keys).agg(F.count("*").alias("n"))
 
-    # One row per value: its training rows, and its rows in each month that has any.
-    both = months.select(*keys, "cohort_month", "n", "missing").unionByName(
-        trained.select(*keys, F.lit(None).cast("date").alias("cohort_month"), "n", F.lit(0).cast("long").alias("missing")))
-    in_month = F.when(F.col("cohort_month").isNotNull(), F.struct("cohort_month", "n", "missing"))
+    # One row per value and month that has it, and one without a month per training value.
     work_root(incoming.sparkSession)
-    values = both.groupBy(keys).agg(
-        F.coalesce(F.sum(F.when(F.col("cohort_month").isNull(), F.col("n"))), F.lit(0)).alias("trained"),
-        F.collect_list(in_month).alias("months")).checkpoint(eager=True)
+    of_month, given = F.col("cohort_month").isNotNull(), F.col("number").isNotNull() | F.col("text").isNotNull()
+    counts = months.unionByName(trained.withColumns({
+        "cohort_month": F.lit(None).cast("date"), "missing": F.lit(0).cast("long")})).checkpoint(eager=True)
 
-    given = F.col("number").isNotNull() | F.col("text").isNotNull()
-    all_trained = values.where(given).groupBy("feature").agg(F.sum("trained").alias("all_trained"))
-    cells = values.select("feature", given.alias("given"), F.inline("months"))
-    totals = cells.groupBy("cohort_month", "feature").agg(
-        F.sum(F.when(F.col("given"), F.col("n"))).alias("all_n"), F.sum("n").alias("rows"), F.sum("missing").alias("missing"))
+    all_trained = counts.where(~of_month & given).groupBy("feature").agg(F.sum("n").alias("all_trained"))
+    totals = counts.where(of_month).groupBy("cohort_month", "feature").agg(
+        F.sum(F.when(given, F.col("n"))).alias("all_n"), F.sum("n").alias("rows"), F.sum("missing").alias("missing"))
     totals = totals.join(F.broadcast(all_trained), "feature", "left")   # one row per month and feature
 
-    # The second total has a row for each month of a value.
-    n = buckets_for(incoming.sparkSession, values.agg(F.sum(F.size("months") + 1)).first()[0] or 0)
-    upto = with_buckets(values.where("number IS NOT NULL").withColumn("own", F.col("trained")), F.col("number"), n)
-    upto = bucketed_totals(upto, ["number"], ["trained"], n, ["feature"])
-    upto = upto.select("*", F.inline("months")).drop("months", "missing", "text").withColumn("own_n", F.col("n"))
-    upto = bucketed_totals(upto, ["number"], ["n"], n, ["cohort_month", "feature"])
+    # Several ranges can meet in one task, so they hold half as many rows as usual.
+    n = buckets_for(incoming.sparkSession, 2 * counts.count())
+    numbers = counts.where("number IS NOT NULL").select("feature", "number", "cohort_month", "n").withColumn(
+        "trained", F.when(of_month, 0).otherwise(F.col("n")))
+    ranges = with_buckets(numbers, F.col("number"), n).select(*numbers.columns, BUCKET)
+    # A value's training rows have no month and so come before its months.
+    order = ["number", "cohort_month"]
+    upto = bucketed_totals(ranges, order, ["trained"], n, ["feature"])
+    latest = F.last(F.when(~of_month, F.struct("number", "n")), ignorenulls=True).over(
+        Window.partitionBy("feature", BUCKET).orderBy(*order))
+    own = F.when(F.col("_latest.number") == F.col("number"), F.col("_latest.n")).otherwise(0)
+    upto = upto.withColumn("_latest", latest).withColumns({"own": own, "own_n": F.col("n")}).drop("_latest").where(of_month)
+    upto = bucketed_totals(upto, ["number"], ["n"], n, ["cohort_month", "feature"], sizes_of=ranges.where(of_month))
 
     def gap(n: Column, trained: Column) -> Column:
         return F.abs(n / F.col("all_n") - trained / F.col("all_trained"))
@@ -73,7 +74,9 @@ def feature_drift(incoming: DataFrame, training: DataFrame, received: dict[str,
         F.max(F.greatest(gap(F.col("n"), F.col("trained")),
                          gap(F.col("n") - F.col("own_n"), F.col("trained") - F.col("own")))).alias("drift"))
     # Values the month lacks differ by their whole training share: 1 less that of the values it has.
-    texts = values.where("text IS NOT NULL").select("feature", "trained", F.inline("months")).join(sized, ["cohort_month", "feature"])
+    texts = counts.where("text IS NOT NULL").select("feature", "text", "cohort_month", "n")
+    known = texts.where(~of_month).select("feature", "text", F.col("n").alias("trained"))
+    texts = texts.where(of_month).join(known, ["feature", "text"], "left").fillna({"trained": 0}).join(sized, ["cohort_month", "feature"])
     texts = texts.groupBy("cohort_month", "feature").agg(
         ((1 + F.sum(gap(F.col("n"), F.col("trained")) - F.col("trained") / F.col("all_trained"))) / 2).alias("drift"))
     drift = numbers.unionByName(texts)

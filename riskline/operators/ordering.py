@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_order_bucket"
+BUCKET = "_order_bucket"
 _KEY = "_order_key"
 ROWS_PER_BUCKET = 100_000
 
@@ -31,15 +31,15 @@ def with_buckets(df: DataFrame, key: Column, n: int) -> DataFrame:
     """Cut rows into ``n`` range buckets of ``key`` for :func:`bucketed_totals`."""
     keyed = df.withColumn(_KEY, F.coalesce(key.cast("double"), F.lit(float("-inf"))))
     if n == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0))
+        return keyed.withColumn(BUCKET, F.lit(0))
     probs = [i / n for i in range(1, n)]
     cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * n))
     splits = [float("-inf")] + sorted(set(c for c in cuts if c == c)) + [float("inf")]
     if len(splits) < 3:  # no rows, or no key to cut at
-        return keyed.withColumn(_BUCKET, F.lit(0))
-    bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
+        return keyed.withColumn(BUCKET, F.lit(0))
+    bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=BUCKET, handleInvalid="keep")
     # A window deals whole numbers as repartition does, and need not shuffle the rows again.
-    return bucketizer.transform(keyed).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    return bucketizer.transform(keyed).withColumn(BUCKET, F.col(BUCKET).cast("int"))
 
 
 def running_totals(
@@ -69,28 +69,31 @@ def running_totals(
         source = source.checkpoint(eager=True)
     n = buckets or buckets_for(df.sparkSession, source.count())
     staged = with_buckets(source, F.col(order_by[0]), n)
-    return bucketed_totals(staged, order_by, list(totals), n, groups).drop(_BUCKET, _KEY)
+    return bucketed_totals(staged, order_by, list(totals), n, groups).drop(BUCKET, _KEY)
 
 
 def bucketed_totals(staged: DataFrame, order_by: Sequence[str], totals: Sequence[str], tasks: int,
-                    groups: Sequence[str] = ()) -> DataFrame:
+                    groups: Sequence[str] = (), sizes_of: DataFrame | None = None) -> DataFrame:
     """Replace each column of ``totals`` by its running sum, over rows that
     :func:`with_buckets` has cut by the first ``order_by`` column.  The buckets are dealt
-    to ``tasks`` tasks; they stay, so that further totals can use them."""
-    sizes = staged.groupBy(*groups, _BUCKET).agg(
+    to ``tasks`` tasks; they stay, so that further totals can use them.
+
+    The rows are read twice, first for the sizes of the buckets.  Where that is costly, as
+    after another total, ``sizes_of`` names the same rows in an earlier, cheaper state."""
+    sizes = (staged if sizes_of is None else sizes_of).groupBy(*groups, BUCKET).agg(
         *[F.sum(name).alias(f"_size_{name}") for name in totals]
     )
-    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *groups,
-        _BUCKET,
+        BUCKET,
         *[F.coalesce(F.sum(f"_size_{name}").over(before), F.lit(0)).alias(f"_offset_{name}")
           for name in totals],
     )
-    inside = Window.partitionBy(*groups, _BUCKET).orderBy(*order_by).rowsBetween(
+    inside = Window.partitionBy(*groups, BUCKET).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = staged.join(F.broadcast(offsets), [*groups, _BUCKET]).repartition(tasks, *groups, _BUCKET)
+    joined = staged.join(F.broadcast(offsets), [*groups, BUCKET]).repartition(tasks, *groups, BUCKET)
     return joined.withColumns(
         {name: F.col(f"_offset_{name}") + F.sum(name).over(inside) for name in totals}
     ).drop(*[f"_offset_{name}" for name in totals])

@@ -88,3 +88,28 @@ def test_drift_of_missing_and_disjoint_values(spark):
     assert got[day(1), "employment_type"] == (0.0, 1.0)
     assert got[day(2), "age"] == (None, 1.0)            # the month has no value
     assert got[day(2), "bureau_score"] == (None, 0.0)   # the training rows have none
+
+
+def test_drift_equals_its_definition_and_deals_values_once_a_total(spark):
+    names = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    schema = ", ".join(f"{c} {'string' if c in CATEGORICAL_FEATURES else 'double'}" for c in names)
+    draw = random.Random(5)
+
+    def rows(count, top):
+        ages, purposes = [None, -0.0, *map(float, range(top))], [None, "", *"abc"[:top]]
+        return [tuple(draw.choice(ages if c == "age" else purposes) if c in ("age", "loan_purpose") else None for c in names)
+                for _ in range(count)]
+
+    training, months = rows(60, 9), {day(d): rows(25, top) for d, top in ((1, 12), (2, 3), (3, 1))}
+    found = feature_drift(spark.createDataFrame([(m, *r) for m, rs in months.items() for r in rs], "cohort_month date, " + schema),
+                          spark.createDataFrame(training, schema))
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    got = {(r.cohort_month, r.feature): r.drift for r in found.collect()}
+    for month, received in months.items():
+        for feature in ("age", "loan_purpose"):
+            old, new = ([r[names.index(feature)] for r in x if r[names.index(feature)] is not None] for x in (training, received))
+            if feature == "age":
+                want = max(abs(sum(v <= x for v in old) / len(old) - sum(v <= x for v in new) / len(new)) for x in {*old, *new})
+            else:
+                want = sum(abs(old.count(x) / len(old) - new.count(x) / len(new)) for x in {*old, *new}) / 2
+            assert math.isclose(got[month, feature], want, abs_tol=1e-12)
